@@ -11,4 +11,12 @@ Layout:
   streaming/  Structured Streaming forms of the file-arrival jobs
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions of this package that run inside Python workers (grouped pandas functions) travel with the task,
+# so executors need no separate installation of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
