@@ -327,3 +327,58 @@ def coverage(clean: DataFrame, daily: DataFrame) -> DataFrame:
         F.median("unique_ships").cast("double").alias("median_daily"),
     )
     return pings_part.join(daily_part, "location", "left")
+
+
+# A vessel's reports at one location belong to the same visit while consecutive reports are at most this far apart.
+VISIT_GAP_HOURS = 6
+
+
+def visits(clean: DataFrame, gap_hours: int = VISIT_GAP_HOURS) -> DataFrame:
+    """Visits of each vessel at each location: runs of reports with gaps of at most ``gap_hours``.
+
+    Reports are first reduced to one row per vessel and hour (first and last report of the hour), which is exact
+    for gaps longer than an hour and bounds every vessel's window partition by the hours it was seen, however many
+    reports a hot vessel sends.
+    """
+    from pyspark.sql import Window
+
+    hours = clean.groupBy("location", "mmsi", F.date_trunc("hour", "ts").alias("hour")).agg(
+        F.min("ts").alias("t0"), F.max("ts").alias("t1")
+    )
+    w = Window.partitionBy("location", "mmsi").orderBy("hour")
+    gap = F.col("t0").cast("long") - F.lag("t1").over(w).cast("long")
+    new_visit = F.when(gap.isNull() | (gap > gap_hours * 3600), 1).otherwise(0)
+    v = hours.withColumn("_new", new_visit).withColumn(
+        "visit", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return v.groupBy("location", "mmsi", "visit").agg(F.min("t0").alias("start"), F.max("t1").alias("end")).select(
+        "location", "mmsi", "start", "end",
+        ((F.col("end").cast("long") - F.col("start").cast("long")) / 3600.0).alias("dwell_hours"),
+    )
+
+
+def mean_relative_scores(daily: DataFrame, visit_rows: DataFrame) -> DataFrame:
+    """Daily congestion and activity scores relative to each location's mean day.
+
+    congestion_index = 100 * dwell / mean dwell; activity_score = 100 * (0.4 * ships / mean ships + 0.3 *
+    arrivals / mean arrivals). Arrivals are visits starting that day and dwell their mean length in hours.
+    """
+    from pyspark.sql import Window
+
+    arr = visit_rows.groupBy("location", F.to_date("start").alias("date")).agg(
+        F.count(F.lit(1)).alias("arrivals"), F.avg("dwell_hours").alias("dwell_hours")
+    )
+    d = daily.select("location", "date", "unique_ships").join(arr, ["location", "date"], "left").withColumn(
+        "arrivals", F.coalesce(F.col("arrivals"), F.lit(0)).cast("bigint")
+    )
+    loc = Window.partitionBy("location")
+
+    def rel(c: str):
+        return F.try_divide(F.col(c).cast("double"), F.avg(c).over(loc))
+
+    return d.select(
+        "location", "date", "unique_ships", "arrivals", "dwell_hours",
+        (F.lit(100.0) * rel("dwell_hours")).alias("congestion_index"),
+        (F.lit(100.0) * (F.lit(0.4) * F.coalesce(rel("unique_ships"), F.lit(0.0))
+                         + F.lit(0.3) * F.coalesce(rel("arrivals"), F.lit(0.0)))).alias("activity_score"),
+    )

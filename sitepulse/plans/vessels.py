@@ -427,3 +427,32 @@ names AS (
 SELECT top.location, top.rank::INT AS rank, top.mmsi, top.pings, top.share_pct, names.vessel_name
 FROM top LEFT JOIN names USING (mmsi)
 """
+
+
+def mean_relative_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Daily congestion (dwell) and activity (ships, arrivals) scores relative to each location's mean day."""
+    clean = _clean(spark, root).cache()
+    return vessels.mean_relative_scores(vessels.daily_vessel_counts(clean), vessels.visits(clean))
+
+
+MEAN_RELATIVE_SCORES_SQL = f"""
+WITH {CLEAN_PINGS_CTE},
+h AS (SELECT location, mmsi, date_trunc('hour', ts) AS hour, min(ts) AS t0, max(ts) AS t1 FROM clean GROUP BY ALL),
+g AS (
+  SELECT *, CASE WHEN lag(t1) OVER w IS NULL OR epoch(t0) - epoch(lag(t1) OVER w) > {vessels.VISIT_GAP_HOURS * 3600}
+                 THEN 1 ELSE 0 END AS nv
+  FROM h WINDOW w AS (PARTITION BY location, mmsi ORDER BY hour)
+),
+s AS (SELECT *, sum(nv) OVER (PARTITION BY location, mmsi ORDER BY hour ROWS UNBOUNDED PRECEDING) AS visit FROM g),
+vis AS (SELECT location, mmsi, visit, min(t0) AS st, (epoch(max(t1)) - epoch(min(t0))) / 3600.0 AS dwell FROM s GROUP BY ALL),
+arr AS (SELECT location, CAST(st AS DATE) AS date, count(*) AS arrivals, avg(dwell) AS dwell_hours FROM vis GROUP BY ALL),
+d AS (
+  SELECT daily.location, daily.date, daily.unique_ships, coalesce(arr.arrivals, 0)::BIGINT AS arrivals, arr.dwell_hours
+  FROM daily LEFT JOIN arr USING (location, date)
+)
+SELECT location, date, unique_ships, arrivals, dwell_hours,
+  100.0 * dwell_hours / nullif(avg(dwell_hours) OVER (PARTITION BY location), 0) AS congestion_index,
+  100.0 * (0.4 * coalesce(unique_ships / nullif(avg(unique_ships) OVER (PARTITION BY location), 0), 0)
+         + 0.3 * coalesce(arrivals / nullif(avg(arrivals) OVER (PARTITION BY location), 0), 0)) AS activity_score
+FROM d
+"""
