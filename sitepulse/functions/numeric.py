@@ -35,3 +35,18 @@ def weighted_sum(weights: dict[str, float], columns: dict[str, Column] | None =
         c = F.col(name) if columns is None else columns.get(name, F.lit(0.0))
         total = total + F.lit(float(w)) * F.coalesce(c.cast("double"), F.lit(0.0))
     return total
+
+
+def exact_ratio_half_even(numerator: Column, denominator: Column, places: int) -> Column:
+    """numerator / denominator rounded half to even at ``places`` decimals, computed exactly.
+
+    Both arguments must be exact integers (whole-number decimals or longs). The quotient is formed by integer
+    division with remainder, so ties are detected exactly whatever the size of the group.
+    """
+    p = (F.abs(numerator).cast("decimal(38,0)") * F.lit(10**places).cast("decimal(38,0)"))
+    q = denominator.cast("decimal(38,0)")
+    div = F.floor(p / q).cast("decimal(38,0)")
+    rem = p - div * q
+    up = F.when(rem * 2 > q, 1).when((rem * 2 == q) & (F.pmod(div, F.lit(2)) == 1), 1).otherwise(0)
+    mag = (div + up).cast("double") / F.lit(10.0**places)
+    return F.when(q == 0, F.lit(None).cast("double")).otherwise(F.when(numerator < 0, -mag).otherwise(mag))

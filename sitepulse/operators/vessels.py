@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.functions.codes import CATEGORIES, vessel_category
-from sitepulse.functions.numeric import round_half_even
+from sitepulse.functions.numeric import exact_ratio_half_even, round_half_even
 
 PING_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
@@ -216,9 +216,9 @@ def ping_file_profile(pings: DataFrame) -> DataFrame:
         F.sum("n").alias("total_rows"),
         F.count("mmsi").alias("unique_vessels"),
         *[F.coalesce(F.sum(F.when(has_id, F.col(c))), F.lit(0)).cast("bigint").alias(f"{c}_vessels") for c in CATEGORIES],
-        (F.sum("sog_sum") / F.sum("sog_n")).alias("avg_speed"),
+        exact_ratio_half_even(F.sum("sog_sum") * F.lit(10**6), F.sum("sog_n") * F.lit(10**6), 2).alias("avg_speed"),
         F.max("sog_max").alias("max_speed"),
-        ((F.sum("still") * 100).cast("decimal(38,0)") / F.sum("n").cast("decimal(38,0)")).alias("stationary_pct"),
+        exact_ratio_half_even(F.sum("still") * F.lit(100), F.sum("n"), 2).alias("stationary_pct"),
         F.min("t0").alias("first_time"),
         F.max("t1").alias("last_time"),
     )
@@ -227,9 +227,9 @@ def ping_file_profile(pings: DataFrame) -> DataFrame:
         F.col("total_rows").cast("bigint").alias("total_rows"),
         "unique_vessels",
         *[f"{c}_vessels" for c in CATEGORIES],
-        F.bround("avg_speed", 2).cast("double").alias("avg_speed"),
+        "avg_speed",
         round_half_even("max_speed", 2).alias("max_speed"),
-        F.bround("stationary_pct", 2).cast("double").alias("stationary_pct"),
+        "stationary_pct",
         "first_time",
         "last_time",
     )

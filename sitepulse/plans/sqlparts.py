@@ -45,3 +45,14 @@ daily AS (
     count(DISTINCT CASE WHEN category = 'tug' THEN mmsi END)::BIGINT AS tug_ships
   FROM clean GROUP BY location, date
 )"""
+
+
+def exact_half_even(numerator: str, denominator: str, places: int) -> str:
+    """numerator / denominator (exact integers) rounded half to even at ``places`` decimals, in integer arithmetic."""
+    p = f"(abs({numerator})::HUGEINT * {10 ** places})"
+    q = f"({denominator})::HUGEINT"
+    d = f"({p} // {q})"
+    r = f"({p} - {d} * {q})"
+    up = f"(CASE WHEN 2 * {r} > {q} THEN 1 WHEN 2 * {r} = {q} AND {d} % 2 = 1 THEN 1 ELSE 0 END)"
+    mag = f"(({d} + {up})::DOUBLE / {10.0 ** places})"
+    return f"(CASE WHEN {q} = 0 THEN NULL WHEN {numerator} < 0 THEN -{mag} ELSE {mag} END)"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.operators import series, vessels
-from sitepulse.plans.sqlparts import CLEAN_PINGS_CTE, PING_TIME, category_case
+from sitepulse.plans.sqlparts import CLEAN_PINGS_CTE, PING_TIME, category_case, exact_half_even
 from sitepulse.session import new_work_dir
 from sitepulse.sources.sinks import write_partitioned
 from sitepulse.sources.tables import read_table
@@ -133,9 +133,9 @@ WITH p AS (SELECT *, {PING_TIME} AS ts, {category_case('vessel_type', 'broad')}
 SELECT source_file, count(*)::BIGINT AS total_rows, count(DISTINCT mmsi)::BIGINT AS unique_vessels,
   {_broad_count('cargo')}, {_broad_count('tanker')}, {_broad_count('passenger')}, {_broad_count('fishing')},
   {_broad_count('tug')},
-  round_even(avg(sog) * 100, 0) / 100 AS avg_speed,
+  {exact_half_even("sum(sog::DECIMAL(24,6)) * 1000000", "count(sog) * 1000000", 2)} AS avg_speed,
   round_even(max(sog) * 100, 0) / 100 AS max_speed,
-  round_even(100.0 * count(*) FILTER (WHERE sog < 0.5) / count(*) * 100, 0) / 100 AS stationary_pct,
+  {exact_half_even("count(*) FILTER (WHERE sog < 0.5) * 100", "count(*)", 2)} AS stationary_pct,
   min(ts) AS first_time, max(ts) AS last_time
 FROM p GROUP BY source_file
 """

@@ -13,8 +13,8 @@ import pytest
 import sitepulse.plans as plans
 from compare import assert_same, data_root, duckdb_query
 
-# Columns rounded to 2 places from a mean may differ by one last-place unit between float summation orders.
-TOLERANCE = {"ping_file_profile": 0.0100001}
+# Absolute tolerance per job where a result is rounded from floats (none needed so far).
+TOLERANCE: dict[str, float] = {}
 
 
 def _pairs():
