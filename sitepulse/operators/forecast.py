@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EXCLUDED = {"date", "location", "year", "month"}
-# Histogram memory per training task: several tasks run at once in one executor, so keep each share small.
-TREE_MEMORY_MB = 32
+# Histogram memory per training task. Training runs on a coalesced copy of the daily table (days x locations,
+# small at any scale) so only TREE_TASKS tasks hold histograms at once.
+TREE_MEMORY_MB = 128
+TREE_TASKS = 2
 NUMERIC = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType)
 
 
@@ -136,6 +138,15 @@ def tree_pipeline(features: list[str], target: str, kind: str, seed: int = 42) -
     return Pipeline(stages=[indexer, assembler, model])
 
 
+def fit_trees(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """Fit a tree pipeline on a cached, coalesced copy of the training rows."""
+    data = train.coalesce(TREE_TASKS).cache()
+    try:
+        return pipeline.fit(data)
+    finally:
+        data.unpersist()
+
+
 def tree_predictions(model: PipelineModel, scaled: DataFrame, target: str, model_name: str) -> DataFrame:
     out = model.transform(scaled.where(F.col("split") == "test"))
     return out.select(

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitepulse.operators import forecast, series, vessels
-from sitepulse.session import new_work_dir
-from sitepulse.sources.tables import read_table
+from sitepulse.session import checkpoint_root, input_fingerprint
+from sitepulse.sources.tables import read_table, table_path
 
 TARGET = "unique_ships"
 RIDGE_ALPHA = 1.0
@@ -74,7 +74,7 @@ def exclusion_sensitivity(spark: SparkSession, root: str) -> DataFrame:
 
 def _forest(spark: SparkSession, root: str):
     features, split, stats, scaled = _prepared(spark, root)
-    model = forecast.tree_pipeline(features, TARGET, "forest").fit(scaled.where(F.col("split") == "train"))
+    model = forecast.fit_trees(forecast.tree_pipeline(features, TARGET, "forest"), scaled.where(F.col("split") == "train"))
     return features, split, stats, scaled, model
 
 
@@ -91,16 +91,35 @@ def run_train_forecaster(spark: SparkSession, root: str, bundle_path: str) -> Da
     return spark.read.parquet(f"{bundle_path}/metrics").drop("run_time")
 
 
+def bundle_path(spark: SparkSession, root: str) -> str:
+    """Where the forest bundle trained on the current input tables is stored."""
+    tables = [table_path(root, "vessel_pings"), table_path(root, "sites")]
+    return f"{checkpoint_root(spark)}/forecaster-bundles/{input_fingerprint(spark, tables)}"
+
+
+def trained_bundle(spark: SparkSession, root: str) -> forecast.Bundle:
+    """The stored forest bundle for these inputs, trained first if there is none yet."""
+    path = bundle_path(spark, root)
+    if not _complete(spark, path):
+        run_train_forecaster(spark, root, path)
+    return forecast.Bundle(spark, path)
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/meta/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def train_forecaster(spark: SparkSession, root: str) -> DataFrame:
-    """The whole training job; returns the stored holdout metrics per location."""
-    return run_train_forecaster(spark, root, f"{new_work_dir(spark, 'forecaster')}/bundle")
+    """The whole training job; stores the bundle for these inputs and returns its holdout metrics per location."""
+    return run_train_forecaster(spark, root, bundle_path(spark, root))
 
 
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Feature importances of the trained forest, largest first."""
-    features, _, _, _, model = _forest(spark, root)
-    names = [*features, "location_index"]
-    imp = model.stages[-1].featureImportances.toArray().tolist()
+    bundle = trained_bundle(spark, root)
+    names = [*bundle.features, "location_index"]
+    imp = bundle.model.stages[-1].featureImportances.toArray().tolist()
     df = spark.createDataFrame(list(zip(names, [float(v) for v in imp])), "feature string, importance double")
     w = Window.orderBy(F.desc("importance"), F.asc("feature"))
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -114,7 +133,7 @@ def select_best_model(spark: SparkSession, root: str) -> DataFrame:
         forecast.fit_least_squares(scaled, features, TARGET, ridge_alpha=RIDGE_ALPHA, model_name="ridge")
     )
     for kind, name in (("forest", "forest"), ("boosting", "boosting")):
-        model = forecast.tree_pipeline(features, TARGET, kind).fit(train)
+        model = forecast.fit_trees(forecast.tree_pipeline(features, TARGET, kind), train)
         preds = preds.unionByName(forecast.tree_predictions(model, scaled, TARGET, name))
     m = forecast.metrics(preds, ["location", "model"])
     order = F.array_position(F.array(*[F.lit(x) for x in MODEL_ORDER]), F.col("model"))
@@ -126,9 +145,7 @@ def select_best_model(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_next_period(spark: SparkSession, root: str) -> DataFrame:
     """Score each location's latest forecasting row with the stored forest bundle."""
-    path = f"{new_work_dir(spark, 'forecaster')}/bundle"
-    run_train_forecaster(spark, root, path)
-    bundle = forecast.Bundle(spark, path)
+    bundle = trained_bundle(spark, root)
     data = forecasting_rows(spark, root)
     w = Window.partitionBy("location").orderBy(F.desc("date"))
     latest = data.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

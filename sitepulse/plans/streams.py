@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.operators import forecast as forecast_ops
 from sitepulse.operators import vessels
 from sitepulse.plans import forecast
 from sitepulse.session import new_work_dir
@@ -60,8 +59,7 @@ def stream_detection_summary(spark: SparkSession, root: str) -> DataFrame:
 def stream_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Newly arrived forecasting rows scored once with the stored forest bundle."""
     work = new_work_dir(spark, "stream_predictions")
-    forecast.run_train_forecaster(spark, root, f"{work}/bundle")
-    bundle = forecast_ops.Bundle(spark, f"{work}/bundle")
+    bundle = forecast.trained_bundle(spark, root)
     rows = forecast.forecasting_rows(spark, root)
     rows.write.mode("overwrite").parquet(f"{work}/incoming")
     incoming = spark.readStream.schema(spark.read.parquet(f"{work}/incoming").schema).parquet(f"{work}/incoming")

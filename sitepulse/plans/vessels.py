@@ -43,18 +43,15 @@ SELECT location, mmsi, ts, minute, date, lat, lon, sog, cog, category, source_fi
 """
 
 
-# Files written per date of cleaned pings: one day of a busy port is far too large for one task.
-CLEAN_FILES_PER_DATE = 4
-
-
-def write_clean_pings(clean: DataFrame, path: str, files_per_date: int = CLEAN_FILES_PER_DATE) -> None:
+def write_clean_pings(clean: DataFrame, path: str) -> None:
     """Store cleaned pings partitioned by date; a re-run replaces the dates it covers.
 
-    Rows are spread over ``files_per_date`` writers per date by a hash of vessel and minute, so a hot day or
-    vessel is split across tasks instead of landing in one.
+    Rows are range-partitioned on (date, mmsi) before the write: sampled boundaries give tasks of similar
+    size, so a busy day is split across several writers while quiet days share one, and the file count
+    follows the data volume rather than the number of days.
     """
-    salt = F.pmod(F.xxhash64("mmsi", "minute"), F.lit(files_per_date))
-    write_partitioned(clean.repartition("date", salt), path, ["date"])
+    n = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    write_partitioned(clean.repartitionByRange(n, "date", "mmsi"), path, ["date"])
 
 
 def ping_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -63,3 +63,23 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     elif path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the files under ``paths`` (names, sizes, modification times).
+
+    Stored artefacts such as trained models are keyed by it, so they are reused only for unchanged inputs.
+    """
+    import hashlib
+
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    parts = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:16]
