@@ -136,35 +136,41 @@ CLEAN_PING_COLUMNS = [
 ]
 
 
-def clean_pings(pings: DataFrame, sites: DataFrame, code_table: str = "standard") -> DataFrame:
+def clean_pings(
+    pings: DataFrame, sites: DataFrame, code_table: str = "standard", columns: list[str] | None = None
+) -> DataFrame:
     """Validated, fenced pings, one per (location, mmsi, minute): the first by source_file, then row_no.
 
-    The first row is chosen with ``min`` over a struct led by the order keys, a plain hash aggregate that
-    combines map-side, so repeated reports of one minute shrink before the shuffle.
+    The first row is chosen with ``min`` over a struct led by the order keys, an aggregate that combines
+    map-side, so repeated reports of one minute shrink before the shuffle. ``columns`` limits the output (and so
+    the struct carried through the shuffle) to what the caller needs; location, mmsi, minute, date and
+    category are always present.
     """
+    wanted = CLEAN_PING_COLUMNS if columns is None else columns
+    carried = [c for c in ("lat", "lon", "sog", "cog") if c in wanted]
     fenced = assign_fences(valid_pings(pings), port_fences(sites))
     fenced = fenced.withColumn("minute", F.date_trunc("minute", F.col("ts")))
     first = fenced.groupBy("location", "mmsi", "minute").agg(
-        F.min(
-            F.struct(
-                "source_file", "row_no", "ts", "lat", "lon", "sog", "cog", F.col("vessel_type")
-            )
-        ).alias("first")
-    )
-    return first.select(
-        "location",
-        "mmsi",
-        F.col("first.ts").alias("ts"),
-        "minute",
-        F.to_date(F.col("first.ts")).alias("date"),
-        F.col("first.lat").alias("lat"),
-        F.col("first.lon").alias("lon"),
-        F.col("first.sog").alias("sog"),
-        F.col("first.cog").alias("cog"),
-        vessel_category(F.col("first.vessel_type"), code_table).alias("category"),
-        F.col("first.source_file").alias("source_file"),
-        F.col("first.row_no").alias("row_no"),
+        F.min(F.struct("source_file", "row_no", "ts", F.col("vessel_type"), *carried)).alias("first")
     )
+    out = {
+        "location": F.col("location"),
+        "mmsi": F.col("mmsi"),
+        "ts": F.col("first.ts"),
+        "minute": F.col("minute"),
+        "date": F.to_date(F.col("first.ts")),
+        **{c: F.col(f"first.{c}") for c in carried},
+        "category": vessel_category(F.col("first.vessel_type"), code_table),
+        "source_file": F.col("first.source_file"),
+        "row_no": F.col("first.row_no"),
+    }
+    keep = [c for c in CLEAN_PING_COLUMNS if c in out and (c in wanted or c in {"location", "mmsi", "minute", "date", "category"})]
+    return first.select(*[out[c].alias(c) for c in keep])
+
+
+def daily_counts_from_pings(pings: DataFrame, sites: DataFrame) -> DataFrame:
+    """Daily distinct-vessel counts straight from raw pings, carrying only what the counts need."""
+    return daily_vessel_counts(clean_pings(pings, sites, columns=["ts"]))
 
 
 DAILY_COUNT_COLUMNS = [

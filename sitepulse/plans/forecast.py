@@ -18,7 +18,7 @@ MODEL_ORDER = ["linear", "ridge", "forest", "boosting"]
 
 def forecasting_rows(spark: SparkSession, root: str) -> DataFrame:
     pings = read_table(spark, root, "vessel_pings")
-    daily = vessels.daily_vessel_counts(vessels.clean_pings(pings, read_table(spark, root, "sites")))
+    daily = vessels.daily_counts_from_pings(pings, read_table(spark, root, "sites"))
     return series.forecasting_table(series.vessel_features(daily))
 
 

@@ -19,7 +19,7 @@ FUSED_NUMERIC_COLUMNS = ["ship_count", "avg_daily_ships", "unified_ship_count",
 
 def _daily(spark: SparkSession, root: str) -> DataFrame:
     pings = read_table(spark, root, "vessel_pings")
-    return vessels.daily_vessel_counts(vessels.clean_pings(pings, read_table(spark, root, "sites")))
+    return vessels.daily_counts_from_pings(pings, read_table(spark, root, "sites"))
 
 
 def _fused_yearly(spark: SparkSession, root: str) -> DataFrame:

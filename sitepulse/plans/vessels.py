@@ -25,7 +25,7 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _daily(spark: SparkSession, root: str) -> DataFrame:
-    return vessels.daily_vessel_counts(_clean(spark, root))
+    return vessels.daily_counts_from_pings(_pings(spark, root), read_table(spark, root, "sites"))
 
 
 # ---------------------------------------------------------------------------------------------------------------
