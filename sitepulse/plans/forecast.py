@@ -132,8 +132,10 @@ def select_best_model(spark: SparkSession, root: str) -> DataFrame:
     preds = forecast.fit_least_squares(scaled, features, TARGET, model_name="linear").unionByName(
         forecast.fit_least_squares(scaled, features, TARGET, ridge_alpha=RIDGE_ALPHA, model_name="ridge")
     )
-    for kind, name in (("forest", "forest"), ("boosting", "boosting")):
-        model = forecast.fit_trees(forecast.tree_pipeline(features, TARGET, kind), train)
+    # The forest candidate is the stored forecaster itself (same split, scaling and parameters).
+    forest = trained_bundle(spark, root).model
+    boosting = forecast.fit_trees(forecast.tree_pipeline(features, TARGET, "boosting"), train)
+    for model, name in ((forest, "forest"), (boosting, "boosting")):
         preds = preds.unionByName(forecast.tree_predictions(model, scaled, TARGET, name))
     m = forecast.metrics(preds, ["location", "model"])
     order = F.array_position(F.array(*[F.lit(x) for x in MODEL_ORDER]), F.col("model"))
