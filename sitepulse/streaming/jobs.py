@@ -115,7 +115,8 @@ def daily_counts(pings: DataFrame, sites: DataFrame, out: str, work: str, availa
         spark = batch.sparkSession
         fenced = vessels.assign_fences(vessels.valid_pings(batch), fences).withColumn("date", F.to_date("ts"))
         fenced = fenced.withColumn("batch_id", F.lit(batch_id))
-        write_partitioned(fenced.repartition("date"), staging, ["date", "batch_id"])
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        write_partitioned(fenced.repartitionByRange(n, "date", "mmsi"), staging, ["date", "batch_id"])
         newest = batch.select(F.max(vessels.parse_ping_time()).alias("newest"), F.lit(batch_id).alias("batch_id"))
         write_partitioned(newest, progress, ["batch_id"])
         cut = spark.read.parquet(progress).agg(F.max("newest")).first()[0]
