@@ -336,3 +336,8 @@ SELECT location, year, per_image,
   lag(per_image) OVER w AS lag1, trade_volume, retail_sales
 FROM j WINDOW w AS (PARTITION BY location ORDER BY year)
 """
+
+COUNTRY_PANEL_PIVOT_SQL = """
+PIVOT (SELECT t.year, lower(s.country) AS code, t.trade_volume FROM site_targets t JOIN sites s USING (location))
+ON code USING avg(trade_volume) GROUP BY year
+"""

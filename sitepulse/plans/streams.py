@@ -67,3 +67,28 @@ def stream_predictions(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(
         "location string, date date, prediction double, model_type string, run_id string"
     ).json(f"{work}/predictions").select("location", "date", "model_type", "prediction")
+
+
+def _routed_sql() -> str:
+    from sitepulse.plans.catalog import ROUTED_CTE
+
+    return ROUTED_CTE
+
+
+STREAM_ROUTE_FILES_SQL = f"""
+WITH {_routed_sql()}
+SELECT event_id, bucket, key, size, event_time, file_type, action, trigger, location FROM routed2
+QUALIFY row_number() OVER (PARTITION BY bucket, key, event_time ORDER BY event_id) = 1
+"""
+
+
+def _summary_sql() -> str:
+    from sitepulse.plans.imagery import SUMMARY_CTE
+
+    return SUMMARY_CTE
+
+
+STREAM_DETECTION_SUMMARY_SQL = f"""
+WITH {_summary_sql()}
+SELECT dataset, location, year, total_images, total_detections, avg_detections_per_image FROM summary
+"""
