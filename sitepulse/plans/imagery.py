@@ -36,8 +36,14 @@ def annotation_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def yearly_detection_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Per site and year: images, detections, mean per image and totals per class of the current records."""
-    return _summary(spark, root)
+    """Per site and year: images, detections, mean per image and totals per class of the current records,
+    stored with one summary folder per location and returned from the store."""
+    from sitepulse.session import new_work_dir
+
+    path = f"{new_work_dir(spark, 'yearly_summary')}/summary"
+    summary = _summary(spark, root)
+    write_yearly_summary(summary, path)
+    return spark.read.parquet(path).select(*summary.columns)
 
 
 def write_yearly_summary(summary: DataFrame, path: str) -> None:

@@ -33,8 +33,11 @@ def _daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_pings(spark: SparkSession, root: str) -> DataFrame:
-    """Validated, fenced, de-duplicated pings with location, parsed time, minute, date and vessel category."""
-    return _clean(spark, root).select(*vessels.CLEAN_PING_COLUMNS)
+    """Validated, fenced, de-duplicated pings with location, parsed time, minute, date and vessel category,
+    stored partitioned by date (a re-run replaces the dates it covers) and returned from the store."""
+    path = f"{new_work_dir(spark, 'clean_pings')}/clean_pings"
+    write_clean_pings(_clean(spark, root), path)
+    return spark.read.parquet(path).select(*vessels.CLEAN_PING_COLUMNS)
 
 
 CLEAN_PINGS_SQL = f"""
@@ -155,8 +158,11 @@ FROM vessel_pings GROUP BY vessel_type
 
 
 def vessel_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    """Daily feature table per location: moving averages, growth, volatility, ratios, trend, calendar."""
-    return series.vessel_features(_daily(spark, root))
+    """Daily feature table per location (moving averages, growth, volatility, ratios, trend, calendar), stored
+    with one folder per location and returned from the store."""
+    path = f"{new_work_dir(spark, 'vessel_features')}/features"
+    write_feature_table(series.vessel_features(_daily(spark, root)), path)
+    return spark.read.parquet(path).select(*series.VESSEL_FEATURE_COLUMNS)
 
 
 def write_feature_table(features: DataFrame, path: str) -> None:
@@ -215,8 +221,12 @@ SELECT * FROM features
 
 
 def forecasting_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """Model-ready daily table: features plus target lags and full-frame rolling statistics, complete rows only."""
-    return series.forecasting_table(series.vessel_features(_daily(spark, root)))
+    """Model-ready daily table (features plus target lags and full-frame rolling statistics, complete rows only),
+    stored as the training table and returned from the store."""
+    table = series.forecasting_table(series.vessel_features(_daily(spark, root)))
+    path = f"{new_work_dir(spark, 'training_table')}/training"
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 FORECASTING_CTE = f"""
