@@ -1,6 +1,6 @@
 """Vessel position reports: validation, geofencing, de-duplication and distinct-vessel counts.
 
-The pings table is the largest input. Every step here is either a narrow projection, a hash aggregate with
+The pings table is the largest input. Every step here is either a narrow projection, an aggregate with
 map-side combining, or an equi-join against the (small, size-checked) fence table, so the plan has one wide
 shuffle for de-duplication and one much smaller one for the per-day counts.
 """

@@ -103,7 +103,7 @@ LATE_TOLERANCE = "3 days"
 def daily_counts(pings: DataFrame, sites: DataFrame, out: str, work: str, available_now: bool = True):
     """Incremental daily distinct-vessel counts; a day is appended once, after it closes.
 
-    Each batch's fenced, valid pings are stored in a staging table partitioned by date, with the batch's
+    Each batch's fenced, valid pings are stored in a staging table partitioned by month and batch, with the batch's
     newest report time in a progress table. Days whose end lies ``LATE_TOLERANCE`` before the newest report
     are closed: their counts are computed from all staged rows of the day (so the first report per vessel and
     minute is chosen across files) and appended to ``out`` unless already there.
@@ -114,9 +114,9 @@ def daily_counts(pings: DataFrame, sites: DataFrame, out: str, work: str, availa
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fenced = vessels.assign_fences(vessels.valid_pings(batch), fences).withColumn("date", F.to_date("ts"))
-        fenced = fenced.withColumn("batch_id", F.lit(batch_id))
+        fenced = fenced.withColumns({"batch_id": F.lit(batch_id), "month": F.date_format("date", "yyyy-MM")})
         n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        write_partitioned(fenced.repartitionByRange(n, "date", "mmsi"), staging, ["date", "batch_id"])
+        write_partitioned(fenced.repartitionByRange(n, "date", "mmsi"), staging, ["month", "batch_id"])
         newest = batch.select(F.max(vessels.parse_ping_time()).alias("newest"), F.lit(batch_id).alias("batch_id"))
         write_partitioned(newest, progress, ["batch_id"])
         cut = spark.read.parquet(progress).agg(F.max("newest")).first()[0]
@@ -136,7 +136,7 @@ def close_days(spark: SparkSession, staging: str, out: str, before) -> None:
     if _exists(spark, out):
         done = spark.read.parquet(out).select("location", "date").distinct()
         staged = staged.join(done, ["location", "date"], "left_anti")
-    raw = staged.drop("batch_id", "date").withColumn("minute", F.date_trunc("minute", F.col("ts")))
+    raw = staged.drop("batch_id", "date", "month").withColumn("minute", F.date_trunc("minute", F.col("ts")))
     first = raw.groupBy("location", "mmsi", "minute").agg(
         F.min(F.struct("source_file", "row_no", "ts", "vessel_type")).alias("f")
     ).select(
