@@ -1,13 +1,14 @@
 """Tiled object detection on site photos: tile layout, box clean-up, per-image counts and batch scoring.
 
-Only box rows shuffle. Suppression works per (image, class): a detector reports at most ``max_det`` boxes per tile
-and an image has a fixed number of tiles, so every suppression group is bounded by tiles x max_det and the fold
-runs inside one task without spilling.
+Only box rows shuffle. Suppression works per (image, class): groups of bounded size are folded inside one task,
+and larger groups are resolved by rounds over the graph of overlapping box pairs, so no image, however many boxes
+it holds, is gathered into one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -94,22 +95,23 @@ def iou(a: Column, b: Column) -> Column:
 BOX_COLUMNS = ["det_id", "image_id", "class_name", "confidence", "x1", "y1", "x2", "y2"]
 
 
-def suppress_duplicates(
-    boxes: DataFrame, confidence: float = CONFIDENCE, iou_limit: float = IOU_LIMIT, group: tuple = ("image_id", "class_name")
-) -> DataFrame:
-    """Greedy non-maximum suppression per image and class, after the confidence cut.
+# Groups up to this many boxes are suppressed by an ordered fold inside one task; larger ones by graph rounds.
+FOLD_GROUP_ROWS = 4096
+# Grid cell side (pixels) for finding overlapping box pairs, and the most cells one box may cover there.
+PAIR_CELL = 256.0
+MAX_BOX_CELLS = 1024
+# Most large-group keys sent to every task as a broadcast; beyond it the routing join shuffles (AQE splits skew).
+ROUTE_BROADCAST_KEYS = 200_000
 
-    Boxes are taken by falling confidence (ties by smaller det_id); a box is kept unless its IoU with a box
-    already kept exceeds ``iou_limit``. A suppressed box suppresses nothing. The ordered boxes of a group are
-    folded with ``aggregate``, whose accumulator is the list of kept boxes.
-    """
-    cut = boxes.where(F.col("confidence") >= confidence)
+
+def _fold_suppress(cut: DataFrame, rest: list[str], iou_limit: float, group: list[str]) -> DataFrame:
+    """Exact greedy suppression of each (bounded) group by folding its ordered boxes with ``aggregate``."""
     item = F.struct(
         (-F.col("confidence")).alias("neg_conf"),
         F.col("det_id"),
         F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2"),
         F.col("confidence"),
-        *[F.col(c) for c in boxes.columns if c not in {"det_id", "x1", "y1", "x2", "y2", "confidence", *group}],
+        *[F.col(c) for c in rest],
     )
     grouped = cut.groupBy(*group).agg(F.array_sort(F.collect_list(item)).alias("_boxes"))
     empty = F.filter(F.col("_boxes"), lambda b: F.lit(False))
@@ -120,8 +122,136 @@ def suppress_duplicates(
             F.concat(acc, F.array(b))
         ),
     )
-    out = grouped.select(*group, F.explode(kept).alias("_b")).select(*group, "_b.*").drop("neg_conf")
-    return out
+    return grouped.select(*group, F.explode(kept).alias("_b")).select(*group, "_b.*").drop("neg_conf")
+
+
+def _span(lo: str, hi: str) -> Column:
+    return F.floor(F.col(hi) / F.lit(PAIR_CELL)) - F.floor(F.col(lo) / F.lit(PAIR_CELL)) + 1
+
+
+def _placeable() -> Column:
+    """Boxes the graph rounds can handle: finite corners covering at most MAX_BOX_CELLS grid cells.
+
+    A box with a missing corner has no area, so its IoU with any box is NULL: it is always kept and suppresses
+    nothing, and it needs no cell.
+    """
+    corners = [F.col(k) for k in ("x1", "y1", "x2", "y2")]
+    missing = corners[0].isNull() | corners[1].isNull() | corners[2].isNull() | corners[3].isNull()
+    finite = F.lit(True)
+    for v in corners:
+        finite = finite & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf")))
+    small = F.abs(_span("x1", "x2")) * F.abs(_span("y1", "y2")) <= F.lit(MAX_BOX_CELLS)
+    return missing | (finite & small)
+
+
+def _cell_side(cells: DataFrame, group: list[str], tag: str) -> DataFrame:
+    return cells.select(
+        *group, "_cx", "_cy", F.col("_key").alias(f"{tag}_key"), F.struct("x1", "y1", "x2", "y2").alias(tag)
+    )
+
+
+def overlap_edges(nodes: DataFrame, iou_limit: float, group: list[str]) -> DataFrame:
+    """Directed pairs (hi, lo) of one group with IoU above the limit, hi ahead of lo in suppression order.
+
+    Boxes are exploded onto the PAIR_CELL grid cells they cover and joined on (group, cell); a pair is kept only
+    in the cell holding the top-left corner of its intersection, so each pair is produced once, and only boxes
+    sharing a cell are ever compared.
+    """
+    cells = nodes.withColumn(
+        "_cx", F.explode(F.sequence(F.floor(F.col("x1") / PAIR_CELL), F.floor(F.col("x2") / PAIR_CELL)))
+    ).withColumn("_cy", F.explode(F.sequence(F.floor(F.col("y1") / PAIR_CELL), F.floor(F.col("y2") / PAIR_CELL))))
+    a, b = _cell_side(cells, group, "a"), _cell_side(cells, group, "b")
+    corner_x = F.floor(F.greatest(F.col("a.x1"), F.col("b.x1")) / PAIR_CELL)
+    corner_y = F.floor(F.greatest(F.col("a.y1"), F.col("b.y1")) / PAIR_CELL)
+    j = a.join(b, [*group, "_cx", "_cy"]).where(
+        (F.col("a_key") < F.col("b_key"))
+        & (F.col("_cx") == corner_x)
+        & (F.col("_cy") == corner_y)
+        & (iou(F.col("a"), F.col("b")) > iou_limit)
+    )
+    return j.select(F.struct(*group, "a_key").alias("hi"), F.struct(*group, "b_key").alias("lo"))
+
+
+def _graph_suppress(cut: DataFrame, rest: list[str], iou_limit: float, group: list[str]) -> DataFrame:
+    """Exact greedy suppression of large groups without gathering a group in one task.
+
+    Greedy suppression keeps a box exactly when no kept box ahead of it overlaps it above the limit. Over the
+    graph of overlapping pairs this resolves in rounds: boxes with no remaining overlapping box ahead of them are
+    kept, every box they overlap is suppressed, and edges touching suppressed boxes are dropped. Each round is a
+    few joins over the remaining edges, with a reliable checkpoint in between, and the number of rounds is the
+    longest chain of boxes that would each suppress the next. Identical rows are counted once: a copy of a box
+    with positive area is suppressed by its kept twin, while copies whose self-IoU is not above the limit share
+    their twin's fate.
+    """
+    from sitepulse.session import checkpoint_root
+
+    spark = cut.sparkSession
+    checkpoint_root(spark)
+    box_cols = ["det_id", "x1", "y1", "x2", "y2", "confidence", *rest]
+    nodes = (
+        cut.groupBy(*group, *box_cols)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("_key", F.struct((-F.col("confidence")).alias("neg_conf"), *box_cols))
+        .checkpoint(eager=True)
+    )
+    edges = overlap_edges(nodes, iou_limit, group).checkpoint(eager=True)
+    suppressed = []
+    while not edges.isEmpty():
+        his = edges.select(F.col("hi").alias("id")).distinct()
+        los = edges.select(F.col("lo").alias("id")).distinct()
+        roots = his.join(los, "id", "left_anti")
+        gone = (
+            edges.join(roots.withColumnRenamed("id", "hi"), "hi", "left_semi")
+            .select(F.col("lo").alias("id"))
+            .distinct()
+            .checkpoint(eager=True)
+        )
+        suppressed.append(gone)
+        edges = (
+            edges.join(roots.withColumnRenamed("id", "hi"), "hi", "left_anti")
+            .join(gone.withColumnRenamed("id", "hi"), "hi", "left_anti")
+            .join(gone.withColumnRenamed("id", "lo"), "lo", "left_anti")
+            .checkpoint(eager=True)
+        )
+    kept = nodes.withColumn("id", F.struct(*group, "_key"))
+    if suppressed:
+        kept = kept.join(reduce(DataFrame.unionByName, suppressed), "id", "left_anti")
+    self_iou = iou(F.struct("x1", "y1", "x2", "y2"), F.struct("x1", "y1", "x2", "y2"))
+    copies = F.when(self_iou > iou_limit, F.lit(1)).otherwise(F.col("_copies"))
+    return kept.withColumn("_rep", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select(
+        *group, *box_cols
+    )
+
+
+def suppress_duplicates(
+    boxes: DataFrame,
+    confidence: float = CONFIDENCE,
+    iou_limit: float = IOU_LIMIT,
+    group: tuple = ("image_id", "class_name"),
+    fold_rows: int = FOLD_GROUP_ROWS,
+) -> DataFrame:
+    """Greedy non-maximum suppression per image and class, after the confidence cut.
+
+    Boxes are taken by falling confidence (ties by smaller det_id); a box is kept unless its IoU with a box
+    already kept exceeds ``iou_limit``. A suppressed box suppresses nothing. Box counts per group are taken with
+    a map-side combined aggregate first: groups of at most ``fold_rows`` boxes are folded in one task each, and
+    larger groups (one image may hold any share of all boxes) go through graph rounds over overlapping pairs,
+    which give the same answer. Groups holding a box the cell grid cannot place (non-finite or huge) are folded.
+    """
+    group = list(group)
+    cut = boxes.where(F.col("confidence") >= confidence)
+    rest = [c for c in boxes.columns if c not in {"det_id", "x1", "y1", "x2", "y2", "confidence", *group}]
+    sizes = cut.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(_placeable().cast("int")).alias("_placeable")
+    )
+    large = sizes.where((F.col("_n") > fold_rows) & (F.col("_placeable") == 1)).select(*group)
+    n_large = large.count()
+    if n_large == 0:
+        return _fold_suppress(cut, rest, iou_limit, group)
+    keys = F.broadcast(large) if n_large <= ROUTE_BROADCAST_KEYS else large
+    small = _fold_suppress(cut.join(keys, group, "left_anti"), rest, iou_limit, group)
+    big = _graph_suppress(cut.join(keys, group, "left_semi"), rest, iou_limit, group)
+    return small.unionByName(big)
 
 
 def image_counts(kept: DataFrame, images: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,6 +123,48 @@ def test_greedy_suppression_keeps_boxes_whose_suppressor_was_suppressed(spark):
     assert kept == [1, 3]
 
 
+BOX_SCHEMA = (
+    "image_id string, det_id bigint, class_id int, class_name string, confidence double, x1 double, y1 double, "
+    "x2 double, y2 double, tile_row int, tile_col int"
+)
+
+
+def _null_last(row):
+    return tuple((v is None, v) for v in row)
+
+
+def test_graph_suppression_matches_fold_on_edge_cases(spark):
+    # Made-up boxes: a suppression chain, exact copies, zero-area copies, a missing corner, an inverted box, and
+    # two near-identical boxes that straddle a grid cell border.
+    rows = [
+        ("i", 1, 0, "ship", 0.9, 0.0, 0.0, 10.0, 10.0, 0, 0),
+        ("i", 2, 0, "ship", 0.8, 3.0, 0.0, 13.0, 10.0, 0, 0),
+        ("i", 3, 0, "ship", 0.7, 6.0, 0.0, 16.0, 10.0, 0, 0),
+        ("i", 3, 0, "ship", 0.7, 6.0, 0.0, 16.0, 10.0, 0, 0),
+        ("i", 5, 0, "ship", 0.5, 300.0, 300.0, 300.0, 310.0, 0, 0),
+        ("i", 5, 0, "ship", 0.5, 300.0, 300.0, 300.0, 310.0, 0, 0),
+        ("i", 6, 0, "ship", 0.6, None, 1.0, 5.0, 5.0, 0, 0),
+        ("i", 6, 0, "ship", 0.6, None, 1.0, 5.0, 5.0, 0, 0),
+        ("i", 7, 0, "ship", 0.95, 250.0, 250.0, 262.0, 262.0, 0, 0),
+        ("i", 8, 0, "ship", 0.93, 251.0, 251.0, 263.0, 263.0, 0, 0),
+        ("i", 9, 0, "ship", 0.9, 20.0, 20.0, 10.0, 10.0, 0, 0),
+        ("j", 1, 0, "ship", 0.9, 0.0, 0.0, 10.0, 10.0, 0, 0),
+    ]
+    boxes = spark.createDataFrame(rows, BOX_SCHEMA)
+    folded = sorted(detection.suppress_duplicates(boxes).collect(), key=_null_last)
+    rounds = sorted(detection.suppress_duplicates(boxes, fold_rows=0).collect(), key=_null_last)
+    assert rounds == folded
+    assert [r["det_id"] for r in folded] == [1, 3, 5, 5, 6, 6, 7, 9, 1]
+
+
+def test_graph_suppression_matches_fold_on_tables(spark):
+    boxes = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "detections.parquet"))
+    folded = sorted(tuple(r) for r in detection.suppress_duplicates(boxes).collect())
+    mixed = sorted(tuple(r) for r in detection.suppress_duplicates(boxes, fold_rows=15).collect())
+    rounds = sorted(tuple(r) for r in detection.suppress_duplicates(boxes, fold_rows=0).collect())
+    assert folded == mixed == rounds and len(folded) > 0
+
+
 def test_label_box_clipped_and_normalised(spark):
     # The oriented box has the upright envelope (1000, 100) - (1040, 140).
     lines = spark.createDataFrame(
