@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sitepulse.functions.joins import broadcast_if_small
+
 EXCLUDED = {"date", "location", "year", "month"}
 # Histogram memory per training task. Training runs on a coalesced copy of the daily table (days x locations,
 # small at any scale) so only TREE_TASKS tasks hold histograms at once.
@@ -59,7 +61,7 @@ def standardise(split: DataFrame, stats: DataFrame, features: list[str], key: st
     scaling is a narrow projection after one small join.
     """
     wide = stats.groupBy(key).pivot("feature", features).agg(F.first("mean").alias("m"), F.first("sd").alias("s"))
-    j = split.join(F.broadcast(wide) if len(features) else wide, key, "left")
+    j = split.join(broadcast_if_small(wide) if len(features) else wide, key, "left")
     cols = {}
     for c in features:
         x = F.col(c).cast("double")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitepulse.functions.joins import broadcast_if_small
 from sitepulse.functions.numeric import pct_change, ratio_or, round_half_even, weighted_sum
 
 # Detection classes reported in yearly summaries, in column order (map keys use hyphens, columns underscores).
@@ -160,7 +161,7 @@ def imagery_features(summary: DataFrame) -> DataFrame:
 
 def activity_indices(summary: DataFrame, sites: DataFrame) -> DataFrame:
     """Long table of the category-specific indices of each site and year."""
-    t = _site_year_totals(summary).join(F.broadcast(sites.select("location", "category")), "location")
+    t = _site_year_totals(summary).join(broadcast_if_small(sites.select("location", "category")), "location")
     cat = F.col("category")
     expr = None
     for category, indices in CATEGORY_INDICES.items():

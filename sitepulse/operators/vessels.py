@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.functions.codes import CATEGORIES, vessel_category
+from sitepulse.functions.joins import broadcast_if_small
 from sitepulse.functions.numeric import exact_ratio_half_even, round_half_even
 
 PING_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
@@ -295,14 +296,14 @@ def hot_vessels(clean: DataFrame, raw_pings: DataFrame, k: int = 10) -> DataFram
     top = (
         counts.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
-        .join(F.broadcast(totals), "location")
+        .join(broadcast_if_small(totals), "location")
         .withColumn("share_pct", F.lit(100.0) * F.col("pings") / F.col("_rows"))
         .cache()
     )
     ids = top.select("mmsi").distinct()
     names = (
         raw_pings.where(F.col("vessel_name").isNotNull())
-        .join(F.broadcast(ids), "mmsi", "left_semi")
+        .join(broadcast_if_small(ids), "mmsi", "left_semi")
         .groupBy("mmsi", "vessel_name")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("mmsi")

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitepulse.functions.joins import broadcast_if_small
 from sitepulse.operators import imagery
 from sitepulse.operators.imagery import CLASSES
 from sitepulse.sources.sinks import append_partitioned, write_partitioned
@@ -149,7 +150,7 @@ def yearly_target_model(spark: SparkSession, root: str) -> DataFrame:
     j = (
         _features(spark, root)
         .join(_targets(spark, root), ["location", "year"])
-        .join(F.broadcast(sites), "location")
+        .join(broadcast_if_small(sites), "location")
         .withColumn("target", imagery.target_for_category(F.col("category")))
         .where(F.col("target").isNotNull())
         .select("category", "location", "year", "port_activity_index", "per_image", "target")
@@ -168,7 +169,7 @@ def country_panel_pivot(spark: SparkSession, root: str) -> DataFrame:
         r["code"]
         for r in sites.groupBy(F.lower("country").alias("code")).agg(F.min("_pos").alias("p")).orderBy("p").collect()
     ]
-    j = _targets(spark, root).join(F.broadcast(sites.select("location", F.lower("country").alias("code"))), "location")
+    j = _targets(spark, root).join(broadcast_if_small(sites.select("location", F.lower("country").alias("code"))), "location")
     return j.groupBy("year").pivot("code", codes).agg(F.avg("trade_volume"))
 
 
