@@ -343,6 +343,8 @@ VISIT_GAP_HOURS = 6
 def visits(clean: DataFrame, gap_hours: int = VISIT_GAP_HOURS) -> DataFrame:
     """Visits of each vessel at each location: runs of reports with gaps of at most ``gap_hours``.
 
+    One row per visit: location, mmsi, start, end, dwell_hours and the number of cleaned reports in it.
+
     Reports are first reduced to one row per vessel and hour (first and last report of the hour), which is exact
     for gaps longer than an hour and bounds every vessel's window partition by the hours it was seen, however many
     reports a hot vessel sends.
@@ -350,7 +352,7 @@ def visits(clean: DataFrame, gap_hours: int = VISIT_GAP_HOURS) -> DataFrame:
     from pyspark.sql import Window
 
     hours = clean.groupBy("location", "mmsi", F.date_trunc("hour", "ts").alias("hour")).agg(
-        F.min("ts").alias("t0"), F.max("ts").alias("t1")
+        F.min("ts").alias("t0"), F.max("ts").alias("t1"), F.count(F.lit(1)).alias("n")
     )
     w = Window.partitionBy("location", "mmsi").orderBy("hour")
     gap = F.col("t0").cast("long") - F.lag("t1").over(w).cast("long")
@@ -358,9 +360,13 @@ def visits(clean: DataFrame, gap_hours: int = VISIT_GAP_HOURS) -> DataFrame:
     v = hours.withColumn("_new", new_visit).withColumn(
         "visit", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    return v.groupBy("location", "mmsi", "visit").agg(F.min("t0").alias("start"), F.max("t1").alias("end")).select(
+    per_visit = v.groupBy("location", "mmsi", "visit").agg(
+        F.min("t0").alias("start"), F.max("t1").alias("end"), F.sum("n").cast("bigint").alias("reports")
+    )
+    return per_visit.select(
         "location", "mmsi", "start", "end",
         ((F.col("end").cast("long") - F.col("start").cast("long")) / 3600.0).alias("dwell_hours"),
+        "reports",
     )
 
 

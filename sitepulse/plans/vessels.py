@@ -436,6 +436,30 @@ FROM top LEFT JOIN names USING (mmsi)
 """
 
 
+def vessel_visits(spark: SparkSession, root: str) -> DataFrame:
+    """One row per vessel visit at a fenced location, from the cleaned pings.
+
+    A visit is a run of a vessel's reports at one location whose consecutive reports are at most six hours apart;
+    its dwell is end minus start in hours. These rows feed the arrival and dwell statistics.
+    """
+    return vessels.visits(_clean(spark, root))
+
+
+VESSEL_VISITS_SQL = f"""
+WITH {CLEAN_PINGS_CTE},
+o AS (
+  SELECT location, mmsi, ts,
+    CASE WHEN lag(ts) OVER w IS NULL OR epoch(ts) - epoch(lag(ts) OVER w) > {vessels.VISIT_GAP_HOURS * 3600}
+         THEN 1 ELSE 0 END AS nv
+  FROM clean WINDOW w AS (PARTITION BY location, mmsi ORDER BY ts)
+),
+s AS (SELECT *, sum(nv) OVER (PARTITION BY location, mmsi ORDER BY ts ROWS UNBOUNDED PRECEDING) AS visit FROM o)
+SELECT location, mmsi, min(ts) AS start, max(ts) AS "end", (epoch(max(ts)) - epoch(min(ts))) / 3600.0 AS dwell_hours,
+  count(*)::BIGINT AS reports
+FROM s GROUP BY location, mmsi, visit
+"""
+
+
 def mean_relative_scores(spark: SparkSession, root: str) -> DataFrame:
     """Daily congestion (dwell) and activity (ships, arrivals) scores relative to each location's mean day."""
     clean = _clean(spark, root).cache()
