@@ -69,6 +69,19 @@ def stream_predictions(spark: SparkSession, root: str) -> DataFrame:
     ).json(f"{work}/predictions").select("location", "date", "model_type", "prediction")
 
 
+ALERT_SCHEMA = "window_start timestamp, metric string, value double"
+
+
+def stream_upload_rate_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Upload threshold alerts from the notice stream: each five-minute window alerts once, when the watermark
+    closes it; once the input is processed the windows still open are closed too."""
+    work = new_work_dir(spark, "stream_upload_rate_alerts")
+    out = f"{work}/alerts"
+    query = jobs.upload_alert_log(stream_table(spark, root, "file_events"), out, f"{work}/checkpoint")
+    jobs.close_alert_windows(read_table(spark, root, "file_events"), out, jobs.emitted_watermark(query))
+    return spark.read.schema(ALERT_SCHEMA).parquet(out)
+
+
 def _routed_sql() -> str:
     from sitepulse.plans.catalog import ROUTED_CTE
 
@@ -92,3 +105,12 @@ STREAM_DETECTION_SUMMARY_SQL = f"""
 WITH {_summary_sql()}
 SELECT dataset, location, year, total_images, total_detections, avg_detections_per_image FROM summary
 """
+
+
+def _alerts_sql() -> str:
+    from sitepulse.plans.catalog import UPLOAD_RATE_ALERTS_SQL
+
+    return UPLOAD_RATE_ALERTS_SQL
+
+
+STREAM_UPLOAD_RATE_ALERTS_SQL = _alerts_sql()

@@ -83,6 +83,34 @@ def upload_alerts(events: DataFrame, delay: str = "0 seconds") -> DataFrame:
     )
 
 
+def upload_alert_log(events: DataFrame, out: str, checkpoint: str, delay: str = "0 seconds", available_now: bool = True):
+    """Log the alerts of every window the watermark closes, once per (window_start, metric)."""
+
+    def batch_fn(batch: DataFrame, batch_id: int) -> None:
+        _append_new(batch, out, ["window_start", "metric"])
+
+    return run_stream(upload_alerts(events, delay), batch_fn, checkpoint, available_now)
+
+
+def emitted_watermark(query) -> str | None:
+    """The highest event-time watermark a finished query applied; windows ending at or before it were emitted."""
+    marks = [p.get("eventTime", {}).get("watermark") for p in (query.recentProgress or [])]
+    marks = [m for m in marks if m]
+    return max(marks) if marks else None
+
+
+def close_alert_windows(events: DataFrame, out: str, watermark: str | None) -> None:
+    """At the end of input, log the alerts of windows still open under ``watermark`` (all windows when None).
+
+    Rows of an open window are never dropped as late, so its counts over the whole input equal what the stream
+    would have emitted when the watermark passed it.
+    """
+    windows = catalog.upload_windows(catalog.route_records(events))
+    if watermark is not None:
+        windows = windows.where(F.col("window.end") > F.to_timestamp(F.lit(watermark)))
+    _append_new(catalog.window_alerts(windows), out, ["window_start", "metric"])
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # Ping files
 

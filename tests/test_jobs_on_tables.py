@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, data_root
+from sitepulse.operators import catalog as catalog_ops
 from sitepulse.operators import forecast as forecast_ops
 from sitepulse.operators import rasters
 from sitepulse.plans import catalog, forecast, fusion, imagery, labels, rasters as raster_jobs, streams, vessels
-from sitepulse.sources.tables import SCHEMAS, read_table
+from sitepulse.sources.tables import SCHEMAS, TIME_COLUMNS, read_table, with_session_times
 from sitepulse.streaming import jobs
 
 SMALL = data_root("sf0.01")
@@ -272,6 +273,43 @@ def test_upload_alerts_stream_closes_windows(spark, scratch):
     assert [(r["metric"], r["value"]) for r in got] == [("uploads", 12.0)]
 
 
+def test_upload_alert_log_over_several_batches_equals_batch(spark, scratch):
+    # Made-up upload notices for the test: one burst of twelve uploads per hour, one file per burst, and one
+    # oversized upload in the third burst.
+    import datetime as dt
+
+    schema = SCHEMAS["file_events"].replace("timestamp_ntz", "timestamp")
+    inbox = os.path.join(scratch, "inbox")
+    base = dt.datetime(2024, 5, 1, 10, 0, 0)
+    everything = None
+    for burst in range(4):
+        rows = []
+        for i in range(12):
+            t = base + dt.timedelta(hours=burst, seconds=10 * i)
+            size = 6_000_000_000 if (burst, i) == (2, 0) else 10
+            key = f"raw/ais/b{burst}_{i}.csv"
+            rec = [{"eventTime": t.isoformat() + "Z", "s3": {"bucket": {"name": "b"}, "object": {"key": key, "size": size}}}]
+            rows.append((burst * 100 + i, t, rec))
+        part = spark.createDataFrame(rows, schema)
+        part.coalesce(1).write.parquet(os.path.join(inbox, f"burst{burst}"))
+        everything = part if everything is None else everything.unionByName(part)
+    stream = (
+        spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+        .option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").parquet(inbox)
+    )
+    out = os.path.join(scratch, "alerts")
+    query = jobs.upload_alert_log(stream, out, os.path.join(scratch, "ck"))
+    watermark = jobs.emitted_watermark(query)
+    logged = spark.read.schema(streams.ALERT_SCHEMA).parquet(out)
+    assert watermark is not None and 0 < logged.count() < 5
+    jobs.close_alert_windows(everything, out, watermark)
+    jobs.close_alert_windows(everything, out, watermark)
+    got = spark.read.schema(streams.ALERT_SCHEMA).parquet(out)
+    expected = catalog_ops.window_alerts(catalog_ops.upload_windows(catalog_ops.route_records(everything)))
+    assert got.count() == 5
+    assert_same(got, expected.toPandas())
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # Stored outputs
 
