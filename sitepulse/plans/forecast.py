@@ -115,6 +115,29 @@ def train_forecaster(spark: SparkSession, root: str) -> DataFrame:
     return run_train_forecaster(spark, root, bundle_path(spark, root))
 
 
+BUNDLE_META_SCHEMA = "features string, target string, model_type string, saved_at timestamp"
+
+
+def forecast_bundle_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """What the stored forecaster for these inputs is: per-location holdout metrics and run time, with the
+    feature list, target, model type and save time of the bundle (trained first if there is none yet)."""
+    path = bundle_path(spark, root)
+    trained_bundle(spark, root)
+    meta = spark.read.schema(BUNDLE_META_SCHEMA).json(f"{path}/meta").select(
+        F.from_json("features", "array<string>").alias("features"), "target", "model_type", "saved_at",
+        F.lit(1).alias("_one"),
+    )
+    return (
+        spark.read.parquet(f"{path}/metrics")
+        .withColumn("_one", F.lit(1))
+        .join(F.broadcast(meta), "_one")
+        .select(
+            "location", "model_type", "target", "features", "rows_train", "rows_test", "mae", "rmse", "r2", "mape",
+            "run_time", "saved_at",
+        )
+    )
+
+
 def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     """Feature importances of the trained forest, largest first."""
     bundle = trained_bundle(spark, root)

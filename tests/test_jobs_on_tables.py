@@ -310,6 +310,17 @@ def test_upload_alert_log_over_several_batches_equals_batch(spark, scratch):
     assert_same(got, expected.toPandas())
 
 
+def test_bundle_metadata_describes_the_stored_forecaster(spark):
+    meta = forecast.forecast_bundle_metadata(spark, SMALL)
+    bundle = forecast.trained_bundle(spark, SMALL)
+    rows = meta.collect()
+    assert rows and {r["model_type"] for r in rows} == {"forest"}
+    assert all(r["features"] == bundle.features and r["target"] == forecast.TARGET for r in rows)
+    assert all(r["saved_at"] is not None and r["run_time"] is not None for r in rows)
+    stored = bundle.metrics.drop("run_time")
+    assert_same(meta.select(*stored.columns), stored.toPandas())
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # Stored outputs
 
