@@ -1,6 +1,7 @@
 """Agreement between two count sources on matched pairs: correlation, errors, paired t test, verdicts.
 
-Statistics are one aggregate per group. The two-sided p value of the paired t test uses the regularised
+Statistics are one aggregate per group; rank correlation ranks distinct values, not rows, so the overall group
+never passes through one ordered window. The two-sided p value of the paired t test uses the regularised
 incomplete beta function shipped with Spark (Apache Commons Math), evaluated once per aggregated row.
 """
 
@@ -9,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitepulse.functions.joins import broadcast_if_small
+
 ALL = "__all__"
 
 
@@ -36,18 +39,33 @@ def with_groups(pairs: DataFrame, key: str) -> DataFrame:
     return pairs.withColumn("_grp", F.col(key)).unionByName(pairs.withColumn("_grp", F.lit(ALL)))
 
 
-def average_rank(c: str, part: str) -> Column:
-    """Rank with ties sharing their average rank."""
-    w = Window.partitionBy(part).orderBy(c)
-    ties = F.count(F.lit(1)).over(Window.partitionBy(part, c))
-    return F.rank().over(w) + (ties - 1) / 2.0
+def average_ranks(values: DataFrame, c: str, part: str, out: str) -> DataFrame:
+    """Rank of every distinct value of ``c`` within ``part``, ties sharing their average rank, as (part, c, out).
+
+    Values are counted per group first (a map-side combined aggregate), so the ordered window runs over distinct
+    values only, never over all rows of a group: average rank = values below + (copies + 1) / 2. Missing values
+    rank lowest, as they sort first.
+    """
+    counts = values.groupBy(part, c).agg(F.count(F.lit(1)).alias("_k"))
+    below = Window.partitionBy(part).orderBy(F.col(c).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.select(
+        part, c, (F.coalesce(F.sum("_k").over(below), F.lit(0)) + (F.col("_k") + 1) / 2.0).alias(out)
+    )
+
+
+def with_average_ranks(g: DataFrame, part: str, columns: dict[str, str]) -> DataFrame:
+    """``g`` with the average rank of each column (``columns`` maps column to rank column) within ``part``."""
+    for c, out in columns.items():
+        ranks = broadcast_if_small(average_ranks(g, c, part, out).withColumnsRenamed({part: "_rp", c: "_rv"}).cache())
+        g = g.join(ranks, (g[part] == ranks["_rp"]) & g[c].eqNullSafe(ranks["_rv"])).drop("_rp", "_rv")
+    return g
 
 
 def statistics(pairs: DataFrame, left_rows: DataFrame, key: str = "location", a: str = "a", b: str = "b") -> DataFrame:
     """Per key and overall (key NULL): n, Pearson, Spearman, MAE, RMSE, MAPE, mean and median difference, t, p,
     and match rate against the left rows before matching."""
     g = with_groups(pairs.select(key, F.col(a).cast("double").alias("a"), F.col(b).cast("double").alias("b")), key)
-    g = g.withColumns({"d": F.col("a") - F.col("b"), "ra": average_rank("a", "_grp"), "rb": average_rank("b", "_grp")})
+    g = with_average_ranks(g, "_grp", {"a": "ra", "b": "rb"}).withColumn("d", F.col("a") - F.col("b"))
     s = g.groupBy("_grp").agg(
         F.count(F.lit(1)).alias("n"),
         pearson(F.col("a"), F.col("b")).alias("pearson"),

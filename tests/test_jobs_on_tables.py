@@ -321,6 +321,18 @@ def test_bundle_metadata_describes_the_stored_forecaster(spark):
     assert_same(meta.select(*stored.columns), stored.toPandas())
 
 
+def test_rank_correlation_equals_pandas_ranks(spark):
+    stats = fusion.agreement_statistics(spark, data_root("sf0.1")).toPandas()
+    pairs = fusion.asof_image_match(spark, data_root("sf0.1")).toPandas()
+    a, b = pairs["image_ships"].astype(float), pairs["unique_ships"].astype(float)
+    overall = stats[stats["location"].isna()].iloc[0]
+    assert abs(overall["spearman"] - a.rank().corr(b.rank())) < 1e-9
+    for loc, grp in pairs.groupby("location"):
+        row = stats[stats["location"] == loc].iloc[0]
+        expected = grp["image_ships"].astype(float).rank().corr(grp["unique_ships"].astype(float).rank())
+        assert (np.isnan(expected) and pd.isna(row["spearman"])) or abs(row["spearman"] - expected) < 1e-9
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # Stored outputs
 
