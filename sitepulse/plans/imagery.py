@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitepulse.functions import names
 from sitepulse.functions.joins import broadcast_if_small
 from sitepulse.operators import imagery
 from sitepulse.operators.imagery import CLASSES
@@ -158,6 +159,31 @@ def yearly_target_model(spark: SparkSession, root: str) -> DataFrame:
     return j.groupBy("category").applyInPandas(_fit_latest_year, YEARLY_TARGET_SCHEMA)
 
 
+def image_name_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Per image: the year, sequence number, date and quarter carried by its file name (site photos only)."""
+    images = read_table(spark, root, "images")
+    return images.select(
+        "image_id", "dataset", "location", "year", "image_name", names.image_name_fields(F.col("image_name")).alias("f")
+    ).select("image_id", "dataset", "location", "year", "image_name", "f.*")
+
+
+IMAGE_NAME_FIELDS_SQL = r"""
+WITH p AS (
+  SELECT *, TRY_CAST(NULLIF(regexp_extract(image_name, '^\s*(\d{4})', 1), '') AS INTEGER) AS name_year,
+    regexp_extract(image_name, '^\s*\d{4}\s*-\s*(\d+)', 1) AS seq_text
+  FROM images
+), q AS (
+  SELECT *, CASE WHEN name_year IS NULL THEN NULL WHEN seq_text = '' THEN 1 ELSE TRY_CAST(seq_text AS INTEGER) END AS sequence
+  FROM p
+)
+SELECT image_id, dataset, location, year, image_name, name_year, sequence,
+  make_date(name_year, 1, 1) AS image_date,
+  CASE WHEN sequence IN (1, 2) THEN 1 WHEN sequence IN (3, 4) THEN 2 WHEN sequence = 5 THEN 3 WHEN sequence = 6 THEN 4 END
+    AS quarter
+FROM q
+"""
+
+
 def country_panel_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Year by country table of the mean non-null trade volume of each country's sites.
 

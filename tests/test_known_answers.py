@@ -165,6 +165,22 @@ def test_graph_suppression_matches_fold_on_tables(spark):
     assert folded == mixed == rounds and len(folded) > 0
 
 
+def test_image_name_fields(spark):
+    from sitepulse.functions.names import image_name_fields
+
+    names = ["2017-1.jpg", "2018 -4.png", "2019-1003.jpg", "P0000123.png", "2020.jpg", " 2021 - 6.tif", None,
+             "harbor_2019_chip1.tif"]
+    df = spark.createDataFrame([(n,) for n in names], "n string").select("n", image_name_fields(F.col("n")).alias("f"))
+    got = {r["n"]: (r["f"]["name_year"], r["f"]["sequence"], r["f"]["image_date"], r["f"]["quarter"]) for r in df.collect()}
+    assert got["2017-1.jpg"] == (2017, 1, dt.date(2017, 1, 1), 1)
+    assert got["2018 -4.png"] == (2018, 4, dt.date(2018, 1, 1), 2)
+    assert got["2019-1003.jpg"] == (2019, 1003, dt.date(2019, 1, 1), None)
+    assert got["2020.jpg"] == (2020, 1, dt.date(2020, 1, 1), 1)
+    assert got[" 2021 - 6.tif"] == (2021, 6, dt.date(2021, 1, 1), 4)
+    for n in ("P0000123.png", None, "harbor_2019_chip1.tif"):
+        assert got[n] == (None, None, None, None)
+
+
 def test_label_box_clipped_and_normalised(spark):
     # The oriented box has the upright envelope (1000, 100) - (1040, 140).
     lines = spark.createDataFrame(
