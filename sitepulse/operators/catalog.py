@@ -161,6 +161,40 @@ def pending_images(routed: DataFrame, sites: DataFrame, first_year: int = 2017,
     return expected.join(present, ["location", "year"], "left_anti")
 
 
+# Daily ping files are named AIS_<year>_<month>_<day> with a .csv or .zip suffix (any case); a day's file counts as
+# complete only when it is larger than 10 MiB.
+DAILY_PING_FILE = r"(?i)(^|/)AIS_(\d{4}_\d{2}_\d{2})\.(csv|zip)$"
+DAILY_PING_MIN_BYTES = 10 * 1024 * 1024
+
+
+def pending_ping_days(routed: DataFrame) -> DataFrame:
+    """Days between the first and the last daily ping file named in the notices whose file is missing or undersized.
+
+    Notices are reduced to one row per named day (files, largest size) with a map-side combined aggregate; the
+    calendar is generated from that day range, so its size follows the span of days, not the notice count.
+    """
+    day = F.try_to_timestamp(F.regexp_extract("key", DAILY_PING_FILE, 2), F.lit("yyyy_MM_dd")).cast("date")
+    named = (
+        routed.select(day.alias("date"), "size")
+        .where(F.col("date").isNotNull())
+        .groupBy("date")
+        .agg(F.count(F.lit(1)).alias("files"), F.max("size").alias("largest_bytes"))
+    )
+    span = named.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    calendar = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("date"))
+    j = calendar.join(named, "date", "left")
+    status = (
+        F.when(F.col("files").isNull(), F.lit("missing"))
+        .when(F.coalesce(F.col("largest_bytes"), F.lit(0)) <= DAILY_PING_MIN_BYTES, F.lit("undersized"))
+    )
+    return j.select(
+        "date",
+        F.coalesce(F.col("files"), F.lit(0)).cast("bigint").alias("files"),
+        F.col("largest_bytes").cast("bigint").alias("largest_bytes"),
+        status.alias("status"),
+    ).where(F.col("status").isNotNull())
+
+
 # Alert rules over the upload stream: metric, aggregate, threshold and whether equality alerts.
 ALERT_RULES = [
     ("uploads", "count", 10.0, True),

@@ -36,6 +36,11 @@ def _routed(spark: SparkSession, root: str) -> DataFrame:
     return catalog.route_records(read_table(spark, root, "file_events"))
 
 
+def pending_ping_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days in the span of the daily ping files named in upload notices that still lack a complete file."""
+    return catalog.pending_ping_days(_routed(spark, root))
+
+
 def route_file_events(spark: SparkSession, root: str) -> DataFrame:
     """Upload notices flattened to one row per object and routed by key."""
     return _routed(spark, root).select(*catalog.ROUTED_COLUMNS)
@@ -205,3 +210,22 @@ w AS (SELECT time_bucket(INTERVAL 300 SECOND, received_at) AS window_start, coun
 SELECT window_start, 'uploads' AS metric, uploads::DOUBLE AS value FROM w WHERE uploads >= 10
 UNION ALL SELECT window_start, 'bytes', bytes::DOUBLE FROM w WHERE bytes > 5e9
 """
+
+
+PENDING_PING_DAYS_SQL = f"""
+WITH {ROUTED_CTE},
+named AS (
+  SELECT CAST(try_strptime(regexp_extract(key, '(^|/)AIS_(\\d{{4}}_\\d{{2}}_\\d{{2}})\\.(csv|zip)$', 2, 'i'), '%Y_%m_%d') AS DATE)
+           AS date, size
+  FROM routed2
+),
+per_day AS (SELECT date, count(*) AS files, max(size) AS largest_bytes FROM named WHERE date IS NOT NULL GROUP BY date),
+cal AS (
+  SELECT CAST(g.d AS DATE) AS date
+  FROM (SELECT min(date) AS lo, max(date) AS hi FROM per_day) AS s, generate_series(s.lo, s.hi, INTERVAL 1 DAY) AS g(d)
+)
+SELECT cal.date, coalesce(files, 0)::BIGINT AS files, largest_bytes::BIGINT AS largest_bytes,
+  CASE WHEN files IS NULL THEN 'missing' ELSE 'undersized' END AS status
+FROM cal LEFT JOIN per_day USING (date)
+WHERE files IS NULL OR coalesce(largest_bytes, 0) <= {catalog.DAILY_PING_MIN_BYTES}
+"""

@@ -181,6 +181,27 @@ def test_image_name_fields(spark):
         assert got[n] == (None, None, None, None)
 
 
+def test_pending_ping_days(spark):
+    from sitepulse.operators import catalog
+
+    # Made-up object keys for the test: a complete day, an undersized day, a gap day, an impossible date and a
+    # file of another kind.
+    big, small = 11 * 1024 * 1024, 10 * 1024 * 1024
+    routed = spark.createDataFrame(
+        [
+            ("raw/ais/AIS_2023_01_01.zip", big),
+            ("raw/ais/AIS_2023_01_02.CSV", small),
+            ("raw/ais/AIS_2023_01_02.csv", 5),
+            ("raw/ais/AIS_2023_01_04.csv", big),
+            ("raw/ais/AIS_2023_02_30.csv", big),
+            ("features/ais/AIS_2023_01_09_features.csv", 1),
+        ],
+        "key string, size bigint",
+    )
+    got = [tuple(r) for r in catalog.pending_ping_days(routed).orderBy("date").collect()]
+    assert got == [(dt.date(2023, 1, 2), 2, small, "undersized"), (dt.date(2023, 1, 3), 0, None, "missing")]
+
+
 def test_label_box_clipped_and_normalised(spark):
     # The oriented box has the upright envelope (1000, 100) - (1040, 140).
     lines = spark.createDataFrame(
