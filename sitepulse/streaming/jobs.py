@@ -151,13 +151,20 @@ def ping_profiles(pings: DataFrame, out: str, checkpoint: str, available_now: bo
 LATE_TOLERANCE = "3 days"
 
 
+def _closing_date(newest):
+    return F.to_date(F.lit(newest) - F.expr(f"INTERVAL {LATE_TOLERANCE}"))
+
+
 def daily_counts(pings: DataFrame, sites: DataFrame, out: str, work: str, available_now: bool = True):
     """Incremental daily distinct-vessel counts; a day is appended once, after it closes.
 
     Each batch's fenced, valid pings are stored in a staging table partitioned by month and batch, with the batch's
     newest report time in a progress table. Days whose end lies ``LATE_TOLERANCE`` before the newest report
     are closed: their counts are computed from all staged rows of the day (so the first report per vessel and
-    minute is chosen across files) and appended to ``out`` unless already there.
+    minute is chosen across files) and appended to ``out`` (partitioned by month) unless already there.
+
+    The closing point never moves back, so every staged day before the previous batch's closing point was closed
+    then; a batch therefore reads only the staged and emitted months from that point on, plus the days it brought.
     """
     staging, progress, checkpoint = f"{work}/staging", f"{work}/progress", f"{work}/checkpoint"
     fences = vessels.port_fences(sites).cache()
@@ -170,23 +177,41 @@ def daily_counts(pings: DataFrame, sites: DataFrame, out: str, work: str, availa
         write_partitioned(fenced.repartitionByRange(n, "date", "mmsi"), staging, ["month", "batch_id"])
         newest = batch.select(F.max(vessels.parse_ping_time()).alias("newest"), F.lit(batch_id).alias("batch_id"))
         write_partitioned(newest, progress, ["batch_id"])
-        cut = spark.read.parquet(progress).agg(F.max("newest")).first()[0]
-        if cut is not None:
-            close_days(spark, staging, out, F.to_date(F.lit(cut) - F.expr(f"INTERVAL {LATE_TOLERANCE}")))
+        marks = spark.read.parquet(progress)
+        cut = marks.agg(F.max("newest")).first()[0]
+        earlier = marks.where(F.col("batch_id") < batch_id).agg(F.max("newest")).first()[0]
+        if cut is None:
+            return
+        since = None
+        if earlier is not None:
+            days = [r[0] for r in spark.read.parquet(staging).where(F.col("batch_id") == batch_id).select("date").distinct().collect()]
+            since = (_closing_date(earlier), [d for d in days if d is not None])
+        close_days(spark, staging, out, _closing_date(cut), since)
 
     return run_stream(pings, batch_fn, checkpoint, available_now)
 
 
-def close_days(spark: SparkSession, staging: str, out: str, before) -> None:
-    """Compute and append the counts of staged days before ``before`` (all days when None) not yet emitted."""
+def close_days(spark: SparkSession, staging: str, out: str, before, since=None) -> None:
+    """Compute and append the counts of staged days before ``before`` (all days when None) not yet emitted.
+
+    ``since`` = (date, extra_days) limits the days looked at to those from ``date`` on plus ``extra_days``; both
+    the staging table and the emitted table are read only for the months these days fall in.
+    """
     if not _exists(spark, staging):
         return
     staged = spark.read.parquet(staging)
+    done = spark.read.parquet(out) if _exists(spark, out) else None
+    if since is not None:
+        start, extra = since
+        months = sorted({d.strftime("%Y-%m") for d in extra})
+        in_days = (F.col("date") >= start) | F.col("date").isin(extra)
+        in_months = (F.col("month") >= F.date_format(start, "yyyy-MM")) | F.col("month").isin(months)
+        staged = staged.where(in_months & in_days)
+        done = done.where(in_months & in_days) if done is not None else None
     if before is not None:
         staged = staged.where(F.col("date") < before)
-    if _exists(spark, out):
-        done = spark.read.parquet(out).select("location", "date").distinct()
-        staged = staged.join(done, ["location", "date"], "left_anti")
+    if done is not None:
+        staged = staged.join(done.select("location", "date").distinct(), ["location", "date"], "left_anti")
     raw = staged.drop("batch_id", "date", "month").withColumn("minute", F.date_trunc("minute", F.col("ts")))
     first = raw.groupBy("location", "mmsi", "minute").agg(
         F.min(F.struct("source_file", "row_no", "ts", "vessel_type")).alias("f")
@@ -195,7 +220,7 @@ def close_days(spark: SparkSession, staging: str, out: str, before) -> None:
         vessels.vessel_category(F.col("f.vessel_type")).alias("category"),
     )
     counts = vessels.daily_vessel_counts(first).select(*vessels.DAILY_COUNT_COLUMNS)
-    _append_new(counts, out, ["location", "date"])
+    _append_new(counts.withColumn("month", F.date_format("date", "yyyy-MM")), out, ["location", "date"], ["month"])
 
 
 # ---------------------------------------------------------------------------------------------------------------
