@@ -231,7 +231,8 @@ def detection_summary(records: DataFrame, current: str, summary: str, checkpoint
     """Running per site-year totals over arriving annotation records, the newest record per image winning.
 
     ``current`` holds the current record per image; each batch merges its records into the site-years it
-    touches and rewrites those partitions of ``current`` and of ``summary`` (an upsert per site-year).
+    touches and rewrites those partitions of ``current`` and of ``summary`` (an upsert per site-year). The
+    batch's site-years (at most sites x years) filter the partition columns, so only their partitions are read.
     """
     keys = ["dataset", "location", "year"]
 
@@ -240,9 +241,13 @@ def detection_summary(records: DataFrame, current: str, summary: str, checkpoint
         b = batch.withColumn("image", imagery.normalised_name("image_name")).select(
             *keys, "image", "recorded_at", "total_detections", "class_counts", "annotated_path"
         )
-        touched = b.select(*keys).distinct()
+        touched = [tuple(r) for r in b.select(*keys).distinct().collect()]
+        if not touched:
+            return
         if _exists(spark, current):
-            old = spark.read.parquet(current).join(touched, keys, "left_semi").select(*b.columns)
+            site_year = F.struct(*[F.col(k).cast("string") for k in keys])
+            wanted = site_year.isin([F.struct(*[F.lit(None if v is None else str(v)) for v in t]) for t in touched])
+            old = spark.read.parquet(current).where(wanted).select(*b.columns)
             b = b.unionByName(old)
         order = F.struct(
             (-F.unix_micros("recorded_at")).alias("t"),

@@ -266,6 +266,28 @@ def test_route_files_redelivery_in_a_later_batch_is_not_logged_again(spark, scra
     assert sorted(r["event_id"] for r in logged) == [1, 2, 3, 14]
 
 
+def test_detection_summary_over_several_batches_equals_batch(spark, scratch):
+    raw = spark.read.parquet(os.path.join(SMALL, "annotations.parquet"))
+    ordered = raw.orderBy("recorded_at").toPandas()
+    inbox = os.path.join(scratch, "inbox")
+    for i, rows in enumerate(np.array_split(np.arange(len(ordered)), 3)):
+        spark.createDataFrame(ordered.iloc[rows], raw.schema).coalesce(1).write.parquet(os.path.join(inbox, f"part{i}"))
+    stream = with_session_times(
+        spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
+        .parquet(inbox),
+        TIME_COLUMNS["annotations"],
+    )
+    current, summary = os.path.join(scratch, "current"), os.path.join(scratch, "summary")
+    query = jobs.detection_summary(stream, current, summary, os.path.join(scratch, "ck"))
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 3
+    got = spark.read.parquet(summary).select(
+        "dataset", "location", F.col("year").cast("int").alias("year"), "total_images", "total_detections",
+        "avg_detections_per_image",
+    )
+    batch = imagery.yearly_detection_summary(spark, SMALL).select(*got.columns)
+    assert_same(got, batch.toPandas())
+
+
 def test_stream_detection_summary_and_predictions(spark):
     got = streams.stream_detection_summary(spark, SMALL)
     batch = imagery.yearly_detection_summary(spark, SMALL).select(*got.columns)
