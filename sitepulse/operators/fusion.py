@@ -1,10 +1,13 @@
-"""Fusing vessel and imagery signals: yearly outer fusion, daily image flags and the nearest-day match."""
+"""Fusing vessel and imagery signals: yearly outer fusion, daily image flags, the nearest-day match and the
+yearly port and retail panel."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitepulse.functions.joins import broadcast_if_small
+
 
 def fuse_yearly(vessel_years: DataFrame, imagery_years: DataFrame) -> DataFrame:
     """Full outer join of yearly vessel and imagery features with unified counts and activity."""
@@ -74,3 +77,48 @@ def asof_nearest(
         F.min_by(payload, F.struct(F.abs("_off").alias("a"), F.col("_off").alias("o"))).alias("m")
     )
     return best.select(key, left_date, "m.*").withColumnRenamed("_d", right_date)
+
+
+def port_retail_years(summary: DataFrame, sites: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per port year: ships and images over all port sites, left-joined to cars and images over all retail sites
+    (missing as 0), per-image rates, the mean daily distinct vessels over all fences on every row, and the
+    year-over-year percent change of ships and cars (NULL after a zero year).
+
+    Everything is aggregated to one row per year before the only ordered window, which therefore sees years only.
+    """
+    cats = broadcast_if_small(sites.select("location", "category").distinct())
+    s = summary.join(cats, "location")
+    port = s.where(F.col("category") == "port").groupBy("year").agg(
+        F.sum(F.coalesce(F.col("total_ship"), F.lit(0))).cast("bigint").alias("satellite_ships"),
+        F.sum("total_images").cast("bigint").alias("port_images"),
+    )
+    retail = s.where(F.col("category") == "retail").groupBy("year").agg(
+        F.sum(F.coalesce(F.col("total_car"), F.lit(0))).cast("bigint").alias("satellite_cars"),
+        F.sum("total_images").cast("bigint").alias("retail_images"),
+    )
+    vessel_mean = daily.agg(F.coalesce(F.avg("unique_ships"), F.lit(0.0)).alias("vessel_avg_daily_ships"))
+    j = (
+        port.join(retail.withColumnRenamed("year", "_ryear"), F.col("year").eqNullSafe(F.col("_ryear")), "left")
+        .drop("_ryear")
+        .withColumn("_one", F.lit(1))
+        .join(F.broadcast(vessel_mean.withColumn("_one", F.lit(1))), "_one")
+        .withColumns({
+            "satellite_cars": F.coalesce(F.col("satellite_cars"), F.lit(0)).cast("bigint"),
+            "retail_images": F.coalesce(F.col("retail_images"), F.lit(0)).cast("bigint"),
+        })
+    )
+    w = Window.orderBy("year")
+
+    def yoy(c: str) -> Column:
+        prev = F.lag(c).over(w)
+        return F.lit(100.0) * F.try_divide((F.col(c) - prev).cast("double"), F.when(prev != 0, prev))
+
+    return j.select(
+        "year", "satellite_ships", "satellite_cars", "port_images", "retail_images",
+        (F.col("satellite_ships") / F.greatest(F.col("port_images"), F.lit(1))).alias("ships_per_image"),
+        (F.col("satellite_cars") / F.greatest(F.col("retail_images"), F.lit(1))).alias("cars_per_image"),
+        "vessel_avg_daily_ships",
+        yoy("satellite_ships").alias("ships_yoy_change"),
+        yoy("satellite_cars").alias("cars_yoy_change"),
+    )
+

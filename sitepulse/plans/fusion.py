@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sitepulse.operators import agreement, fusion, imagery, series, vessels
 from sitepulse.plans.detection import TILED_CTE, _tiled_images, tiled_counts
 from sitepulse.plans.imagery import FEATURES_CTE as IMAGERY_FEATURES_CTE
+from sitepulse.plans.imagery import SUMMARY_CTE
 from sitepulse.plans.sqlparts import CLEAN_PINGS_CTE
 from sitepulse.plans.vessels import YEARLY_VESSEL_FEATURES_CTE
 from sitepulse.session import new_work_dir
@@ -169,3 +170,40 @@ SELECT bins.bin, lo + (bins.bin - 1) * (hi - lo) / 20 AS lo, lo + bins.bin * (hi
   coalesce(c.n, 0)::BIGINT AS count
 FROM bins LEFT JOIN c USING (bin)
 """
+
+
+def port_retail_fusion(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly panel of port ships and retail cars seen in imagery, with per-image rates, the mean daily vessel count
+    and year-over-year changes."""
+    summary = imagery.yearly_detection_summary(imagery.latest_annotations(read_table(spark, root, "annotations")))
+    return fusion.port_retail_years(summary, read_table(spark, root, "sites"), _daily(spark, root))
+
+
+PORT_RETAIL_FUSION_SQL = f"""
+WITH {CLEAN_PINGS_CTE}, {SUMMARY_CTE},
+site_cats AS (SELECT DISTINCT location, category FROM sites),
+summary_cats AS (SELECT summary.*, site_cats.category FROM summary JOIN site_cats USING (location)),
+port_years AS (
+  SELECT year, sum(coalesce(total_ship, 0))::BIGINT AS satellite_ships, sum(total_images)::BIGINT AS port_images
+  FROM summary_cats WHERE category = 'port' GROUP BY year
+),
+retail_years AS (
+  SELECT year, sum(coalesce(total_car, 0))::BIGINT AS satellite_cars, sum(total_images)::BIGINT AS retail_images
+  FROM summary_cats WHERE category = 'retail' GROUP BY year
+),
+vmean AS (SELECT coalesce(avg(unique_ships), 0.0) AS vessel_avg_daily_ships FROM daily),
+panel AS (
+  SELECT port_years.year, satellite_ships, coalesce(satellite_cars, 0)::BIGINT AS satellite_cars, port_images,
+    coalesce(retail_images, 0)::BIGINT AS retail_images
+  FROM port_years LEFT JOIN retail_years ON port_years.year IS NOT DISTINCT FROM retail_years.year
+)
+SELECT year, satellite_ships, satellite_cars, port_images, retail_images,
+  satellite_ships / greatest(port_images, 1) AS ships_per_image,
+  satellite_cars / greatest(retail_images, 1) AS cars_per_image,
+  vessel_avg_daily_ships,
+  100.0 * (satellite_ships - lag(satellite_ships) OVER w) / nullif(lag(satellite_ships) OVER w, 0) AS ships_yoy_change,
+  100.0 * (satellite_cars - lag(satellite_cars) OVER w) / nullif(lag(satellite_cars) OVER w, 0) AS cars_yoy_change
+FROM panel, vmean
+WINDOW w AS (ORDER BY year)
+"""
+
