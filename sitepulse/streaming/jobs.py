@@ -28,24 +28,26 @@ def _append_new(
     keys: list[str],
     partition_by: list[str] | None = None,
     fmt: str = "parquet",
-    prune_by: str | None = None,
+    range_by: str | None = None,
 ) -> None:
     """Append rows whose key is not yet stored; a replayed batch adds nothing twice.
 
-    With ``prune_by`` (a partition column that is a function of the key), only the stored partitions holding the
-    batch's values of that column are read for the check, so the cost follows the batch rather than the whole output.
+    With ``range_by`` (a key column), the stored rows are first limited to the batch's [min, max] of that column:
+    any stored row with a matching key lies in that range, and the range filter is pushed into the Parquet scan,
+    whose file and row-group statistics skip data from other periods.
     """
     spark = batch.sparkSession
     if _exists(spark, path):
         stored = spark.read.format(fmt).load(path)
-        if prune_by:
-            values = [r[0] for r in batch.select(prune_by).distinct().collect()]
-            present = [str(v) for v in values if v is not None]
-            wanted = F.col(prune_by).cast("string").isin(present)
-            if len(present) < len(values):
-                wanted = wanted | F.col(prune_by).isNull()
-            stored = stored.where(wanted)
+        if range_by:
+            lo, hi = batch.agg(F.min(range_by), F.max(range_by)).first()
+            if lo is None:
+                stored = stored.where(F.lit(False))
+            else:
+                stored = stored.where(F.col(range_by).between(F.lit(lo), F.lit(hi)))
         batch = batch.join(stored.select(*keys), keys, "left_anti")
+    if range_by:
+        batch = batch.sortWithinPartitions(range_by)
     writer = batch.write.mode("append").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -70,18 +72,17 @@ def route_files(events: DataFrame, out: str, checkpoint: str, available_now: boo
     """Route every arriving upload notice and log each object once, partitioned by file type.
 
     Re-deliveries (same bucket, key and event time) are dropped: within a batch the smallest event_id is kept,
-    across batches the already logged key wins. The log is partitioned by event day, and each batch checks only
-    the days it touches.
+    across batches the already logged key wins. The log is partitioned by file type and sorted by event time
+    within its files, so each batch's check reads only the files overlapping the batch's event-time range.
     """
     routed = catalog.route_records(events)
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         first = catalog.first_deliveries(batch).select(
             "event_id", "bucket", "key", "size", "event_time", "file_type", "action", "trigger", "location",
-            F.to_date(F.try_to_timestamp(F.col("event_time"))).cast("string").alias("event_day"),
         ).persist()
         try:
-            _append_new(first, out, ["bucket", "key", "event_time"], ["event_day", "file_type"], prune_by="event_day")
+            _append_new(first, out, ["bucket", "key", "event_time"], ["file_type"], range_by="event_time")
         finally:
             first.unpersist()
 
