@@ -87,12 +87,13 @@ def register_tables(spark: SparkSession, root: str) -> DataFrame:
     )
     write_partitioned(kept, f"{work}/detections", ["dataset", "location", "year"])
     summary = imagery.yearly_detection_summary(imagery.latest_annotations(read_table(spark, root, "annotations"))).cache()
-    for ds in [r["dataset"] for r in summary.select("dataset").distinct().collect()]:
-        part = summary.where(F.col("dataset") == ds)
-        flags = part.agg(*[F.count(f"total_{c}").alias(c) for c in imagery.CLASSES]).first()
+    # One row per dataset (a handful) saying which class columns it has; each dataset's folder keeps only those.
+    present = summary.groupBy("dataset").agg(*[F.count(f"total_{c}").alias(c) for c in imagery.CLASSES]).collect()
+    base = ["location", "year", "total_images", "total_detections", "avg_detections_per_image"]
+    for flags in present:
         cols = [f"total_{c}" for c in imagery.CLASSES if flags[c] > 0]
-        base = ["location", "year", "total_images", "total_detections", "avg_detections_per_image"]
-        part.select(*base, *cols).write.mode("overwrite").parquet(f"{work}/detection_summaries/dataset={ds}")
+        part = summary.where(F.col("dataset") == flags["dataset"])
+        part.select(*base, *cols).write.mode("overwrite").parquet(f"{work}/detection_summaries/dataset={flags['dataset']}")
     preds = imagery.heuristic_forecast(summary).select(
         F.col("kind").alias("model_type"), F.col("value").alias("predicted_value"), F.current_timestamp().alias("timestamp")
     )
