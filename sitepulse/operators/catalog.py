@@ -6,6 +6,8 @@ matched to site search boxes with a cell-based overlap join.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -195,28 +197,56 @@ def pending_ping_days(routed: DataFrame) -> DataFrame:
     ).where(F.col("status").isNotNull())
 
 
-# Alert rules over the upload stream: metric, aggregate, threshold and whether equality alerts.
-ALERT_RULES = [
-    ("uploads", "count", 10.0, True),
-    ("bytes", "sum", 5e9, False),
+@dataclass(frozen=True)
+class AlertRule:
+    """One threshold rule over tumbling windows of ``window``: ``stat`` (count, sum, avg or max) of ``column``
+    (unused by count) alerts when it exceeds ``threshold``, or also when it equals it if ``inclusive``."""
+
+    metric: str
+    stat: str
+    column: str | None
+    window: str
+    threshold: float
+    inclusive: bool
+
+
+# Alert rules over the upload stream: more than 10 uploads (10 included) or more than 5e9 bytes in 300 seconds.
+UPLOAD_ALERT_RULES = [
+    AlertRule("uploads", "count", None, "300 seconds", 10.0, True),
+    AlertRule("bytes", "sum", "size", "300 seconds", 5e9, False),
 ]
-ALERT_WINDOW = "300 seconds"
 
+_STATS = {"count": lambda c: F.count(F.lit(1)), "sum": F.sum, "avg": F.avg, "max": F.max}
 
-def window_alerts(windowed: DataFrame) -> DataFrame:
-    """Alert rows of windows (window, uploads, bytes) that pass a rule; empty windows never appear."""
+
+def threshold_alerts(events: DataFrame, time_col: str, rules: list[AlertRule], ended_after=None) -> DataFrame:
+    """Alert rows (window_start, metric, value) of every window that passes a rule; a window without rows never
+    alerts. Rules sharing a window length are evaluated by one aggregation and one explode, so on a stream with a
+    watermark each window emits its alerts once, when it closes. ``ended_after`` keeps only windows ending later."""
+    by_window: dict[str, list[AlertRule]] = {}
+    for rule in rules:
+        by_window.setdefault(rule.window, []).append(rule)
     out = None
-    for metric, _stat, threshold, inclusive in ALERT_RULES:
-        value = F.col(metric).cast("double")
-        passed = value >= threshold if inclusive else value > threshold
-        part = windowed.where(passed).select(
-            F.col("window.start").alias("window_start"), F.lit(metric).alias("metric"), value.alias("value")
+    for window, group in by_window.items():
+        agg = events.groupBy(F.window(time_col, window)).agg(
+            *[_STATS[r.stat](F.col(r.column) if r.column else None).alias(f"_v{i}") for i, r in enumerate(group)]
+        )
+        if ended_after is not None:
+            agg = agg.where(F.col("window.end") > ended_after)
+        checks = []
+        for i, r in enumerate(group):
+            value = F.col(f"_v{i}").cast("double")
+            passed = value >= r.threshold if r.inclusive else value > r.threshold
+            checks.append(F.struct(F.lit(r.metric).alias("metric"), value.alias("value"), passed.alias("passed")))
+        part = (
+            agg.select(F.col("window.start").alias("window_start"), F.explode(F.array(*checks)).alias("c"))
+            .where(F.col("c.passed"))
+            .select("window_start", "c.metric", "c.value")
         )
         out = part if out is None else out.unionByName(part)
     return out
 
 
-def upload_windows(routed: DataFrame) -> DataFrame:
-    return routed.groupBy(F.window("received_at", ALERT_WINDOW)).agg(
-        F.count(F.lit(1)).alias("uploads"), F.sum("size").alias("bytes")
-    )
+def upload_rate_alerts(routed: DataFrame) -> DataFrame:
+    """Upload alerts over routed notices by arrival time."""
+    return threshold_alerts(routed, "received_at", UPLOAD_ALERT_RULES)

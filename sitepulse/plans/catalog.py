@@ -58,7 +58,7 @@ def pending_images(spark: SparkSession, root: str) -> DataFrame:
 
 def upload_rate_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Five-minute windows with too many uploads or too many bytes, as alert rows."""
-    return catalog.window_alerts(catalog.upload_windows(_routed(spark, root)))
+    return catalog.upload_rate_alerts(_routed(spark, root))
 
 
 def register_folders(spark: SparkSession, folders: dict[str, str]) -> DataFrame:

@@ -92,19 +92,7 @@ def route_files(events: DataFrame, out: str, checkpoint: str, available_now: boo
 def upload_alerts(events: DataFrame, delay: str = "0 seconds") -> DataFrame:
     """Streaming threshold alerts: each five-minute window alerts once, when the watermark closes it."""
     routed = catalog.route_records(events).withWatermark("received_at", delay)
-    windows = routed.groupBy(F.window("received_at", catalog.ALERT_WINDOW)).agg(
-        F.count(F.lit(1)).alias("uploads"), F.sum("size").alias("bytes")
-    )
-    checks = []
-    for metric, _stat, threshold, inclusive in catalog.ALERT_RULES:
-        value = F.col(metric).cast("double")
-        passed = value >= threshold if inclusive else value > threshold
-        checks.append(F.struct(F.lit(metric).alias("metric"), value.alias("value"), passed.alias("passed")))
-    return (
-        windows.select(F.col("window.start").alias("window_start"), F.explode(F.array(*checks)).alias("c"))
-        .where(F.col("c.passed"))
-        .select("window_start", "c.metric", "c.value")
-    )
+    return catalog.threshold_alerts(routed, "received_at", catalog.UPLOAD_ALERT_RULES)
 
 
 def upload_alert_log(events: DataFrame, out: str, checkpoint: str, delay: str = "0 seconds", available_now: bool = True):
@@ -129,10 +117,9 @@ def close_alert_windows(events: DataFrame, out: str, watermark: str | None) -> N
     Rows of an open window are never dropped as late, so its counts over the whole input equal what the stream
     would have emitted when the watermark passed it.
     """
-    windows = catalog.upload_windows(catalog.route_records(events))
-    if watermark is not None:
-        windows = windows.where(F.col("window.end") > F.to_timestamp(F.lit(watermark)))
-    _append_new(catalog.window_alerts(windows), out, ["window_start", "metric"])
+    after = F.to_timestamp(F.lit(watermark)) if watermark is not None else None
+    alerts = catalog.threshold_alerts(catalog.route_records(events), "received_at", catalog.UPLOAD_ALERT_RULES, after)
+    _append_new(alerts, out, ["window_start", "metric"])
 
 
 # ---------------------------------------------------------------------------------------------------------------

@@ -352,7 +352,7 @@ def test_upload_alert_log_over_several_batches_equals_batch(spark, scratch):
     jobs.close_alert_windows(everything, out, watermark)
     jobs.close_alert_windows(everything, out, watermark)
     got = spark.read.schema(streams.ALERT_SCHEMA).parquet(out)
-    expected = catalog_ops.window_alerts(catalog_ops.upload_windows(catalog_ops.route_records(everything)))
+    expected = catalog_ops.upload_rate_alerts(catalog_ops.route_records(everything))
     assert got.count() == 5
     assert_same(got, expected.toPandas())
 

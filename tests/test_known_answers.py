@@ -202,6 +202,25 @@ def test_pending_ping_days(spark):
     assert got == [(dt.date(2023, 1, 2), 2, small, "undersized"), (dt.date(2023, 1, 3), 0, None, "missing")]
 
 
+def test_threshold_alerts_with_several_statistics_and_windows(spark):
+    from sitepulse.operators.catalog import AlertRule, threshold_alerts
+
+    # Made-up metric readings for the test: three in one five-minute window, one the next day.
+    t0 = dt.datetime(2024, 3, 1, 10, 0, 0)
+    rows = [(t0, 5.0), (t0 + dt.timedelta(seconds=60), 7.0), (t0 + dt.timedelta(seconds=120), None),
+            (t0 + dt.timedelta(days=1), 1.0)]
+    df = spark.createDataFrame(rows, "t timestamp, v double")
+    rules = [
+        AlertRule("n", "count", None, "300 seconds", 3.0, True),
+        AlertRule("peak", "max", "v", "300 seconds", 7.0, False),
+        AlertRule("total", "sum", "v", "300 seconds", 12.0, True),
+        AlertRule("daily_mean", "avg", "v", "1 day", 5.0, True),
+    ]
+    got = sorted((r["window_start"], r["metric"], r["value"]) for r in threshold_alerts(df, "t", rules).collect())
+    day = dt.datetime(2024, 3, 1)
+    assert got == [(day, "daily_mean", 6.0), (t0, "n", 3.0), (t0, "total", 12.0)]
+
+
 def test_label_box_clipped_and_normalised(spark):
     # The oriented box has the upright envelope (1000, 100) - (1040, 140).
     lines = spark.createDataFrame(
