@@ -97,11 +97,20 @@ def assign_fences(pings: DataFrame, fences: DataFrame, cell_degrees: float = FEN
     """Tag each ping with every fence that holds it, all four edges inclusive; pings in no fence drop out.
 
     A ping falls in exactly one grid cell, so joining on the cell and then testing the rectangle yields each
-    (ping, fence) pair once. The fence-cell table is broadcast only after its row count is checked.
+    (ping, fence) pair once. The fence-cell table is broadcast only after its row count is checked. Pings are
+    first limited to the envelope of all fences, a plain range predicate that reaches the Parquet scan, so row
+    groups far from every fence are skipped by their statistics instead of being read and joined.
     """
     cells = fence_cells(fences, cell_degrees).cache()
     n_cells = cells.count()
     right = F.broadcast(cells) if n_cells <= FENCE_BROADCAST_ROWS else cells
+    lo_lat, hi_lat, lo_lon, hi_lon = cells.agg(
+        F.min("min_lat"), F.max("max_lat"), F.min("min_lon"), F.max("max_lon")
+    ).first()
+    if lo_lat is None:
+        pings = pings.where(F.lit(False))
+    else:
+        pings = pings.where(F.col("lat").between(lo_lat, hi_lat) & F.col("lon").between(lo_lon, hi_lon))
     p = pings.withColumn("cell_lat", _cell(F.col("lat"), cell_degrees)).withColumn(
         "cell_lon", _cell(F.col("lon"), cell_degrees)
     )
