@@ -1,5 +1,5 @@
 """Physical plan shape of the main jobs: no Cartesian products or nested-loop joins, no Python in SQL-only jobs,
-filters and column pruning pushed into the ping scan."""
+filters (including the fence envelope) and column pruning pushed into the ping scan."""
 
 import contextlib
 import io
@@ -43,6 +43,11 @@ def test_ping_scan_is_pruned_and_filtered(spark):
     details = [block for block in text.split("\n\n") if "vessel_pings.parquet" in block]
     assert details, "no ping scan in the plan"
     scan = details[0]
-    assert "PushedFilters: [IsNotNull(mmsi), IsNotNull(lat), IsNotNull(lon)]" in scan
+    pushed = [line for line in scan.splitlines() if line.startswith("PushedFilters")][0]
+    for f in ("IsNotNull(mmsi)", "IsNotNull(lat)", "IsNotNull(lon)"):
+        assert f in pushed
+    # The envelope of all fences bounds both coordinates, so row groups far from every fence can be skipped.
+    for f in ("GreaterThanOrEqual(lat,", "LessThanOrEqual(lat,", "GreaterThanOrEqual(lon,", "LessThanOrEqual(lon,"):
+        assert f in pushed
     read_schema = [line for line in scan.splitlines() if line.startswith("ReadSchema")][0]
     assert "vessel_name" not in read_schema and "sog" not in read_schema
