@@ -7,12 +7,9 @@ incomplete beta function shipped with Spark (Apache Commons Math), evaluated onc
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitepulse.functions.joins import broadcast_if_small
 
 ALL = "__all__"
 
@@ -58,21 +55,14 @@ def average_ranks(values: DataFrame, c: str, part: str, out: str) -> DataFrame:
 def with_average_ranks(g: DataFrame, part: str, columns: dict[str, str]) -> DataFrame:
     """``g`` with the average rank of each column (``columns`` maps column to rank column) within ``part``.
 
-    The rank tables of all columns are built as one table (column name, part, value, rank) whose size is checked
-    once before it is broadcast back; ``g`` is cached so the check does not rebuild it.
+    The rank tables hold one row per distinct value and group. They are joined back without a broadcast hint:
+    adaptive execution measures them at run time and broadcasts them when small, or splits skewed values when not.
+    ``g`` is cached because the rank tables and the result all read it.
     """
     g = g.cache()
-    tables = [
-        average_ranks(g, c, part, "_rank").select(
-            F.lit(c).alias("_col"), F.col(part).alias("_rp"), F.col(c).cast("double").alias("_rv"), "_rank"
-        )
-        for c in columns
-    ]
-    ranks = broadcast_if_small(reduce(DataFrame.unionByName, tables).cache())
     for c, out in columns.items():
-        r = ranks.where(F.col("_col") == c).drop("_col")
-        g = g.join(r, (g[part] == r["_rp"]) & g[c].cast("double").eqNullSafe(r["_rv"])).drop("_rp", "_rv")
-        g = g.withColumnRenamed("_rank", out)
+        r = average_ranks(g, c, part, out).withColumnsRenamed({part: "_rp", c: "_rv"})
+        g = g.join(r, (g[part] == r["_rp"]) & g[c].eqNullSafe(r["_rv"])).drop("_rp", "_rv")
     return g
 
 
