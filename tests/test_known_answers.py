@@ -240,6 +240,15 @@ def test_threshold_alerts_with_several_statistics_and_windows(spark):
     assert got == [(day, "daily_mean", 6.0), (t0, "n", 3.0), (t0, "total", 12.0)]
 
 
+def test_broadcast_only_within_the_checked_size(spark):
+    from sitepulse.functions.joins import broadcast_if_small
+
+    small = spark.createDataFrame([(i,) for i in range(3)], "k int")
+    hinted = broadcast_if_small(small, max_rows=3)._jdf.queryExecution().analyzed().toString()
+    plain = broadcast_if_small(small, max_rows=2)._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in hinted.lower() and "broadcast" not in plain.lower()
+
+
 def test_label_box_clipped_and_normalised(spark):
     # The oriented box has the upright envelope (1000, 100) - (1040, 140).
     lines = spark.createDataFrame(
