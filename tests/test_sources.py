@@ -128,3 +128,32 @@ def test_image_folder_to_pixels(spark, scratch):
     assert [px[("2019-1", y, x)] for y in range(2) for x in range(3)] == [c for row in rows for c in row]
     assert px[("tiny", 0, 0)] == (1, 2, 3)
 
+
+def _write_gray_png(path, rows):
+    """An 8-bit grayscale PNG of the given rows of values, top row first."""
+    import struct
+    import zlib
+
+    def chunk(kind, data):
+        return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data) & 0xFFFFFFFF)
+
+    h, w = len(rows), len(rows[0])
+    raw = b"".join(b"\0" + bytes(row) for row in rows)
+    png = b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", struct.pack(">IIBBBBB", w, h, 8, 0, 0, 0, 0))
+    png += chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"")
+    with open(path, "wb") as f:
+        f.write(png)
+
+
+def test_gray_image_pixels_leave_g_and_b_empty(spark, scratch):
+    # A made-up 2 x 2 grayscale picture for the test.
+    from sitepulse.sources.images import image_pixels, scan_images
+
+    folder = os.path.join(scratch, "gray")
+    os.makedirs(folder)
+    _write_gray_png(os.path.join(folder, "chip.png"), [[0, 100], [200, 255]])
+    images = scan_images(spark, folder)
+    assert [(r["width"], r["height"], r["channels"]) for r in images.collect()] == [(2, 2, 1)]
+    px = {(r["y"], r["x"]): (r["r"], r["g"], r["b"]) for r in image_pixels(images).collect()}
+    assert px == {(0, 0): (0, None, None), (0, 1): (100, None, None), (1, 0): (200, None, None), (1, 1): (255, None, None)}
+
