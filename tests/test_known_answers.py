@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -176,6 +177,30 @@ def test_groups_with_unplaceable_boxes_are_folded(spark):
     assert routed == folded == [1, 3, 4, 5, 7]
 
 
+def test_graph_suppression_matches_fold_on_random_clusters(spark):
+    # Made-up boxes for the test: jittered clusters per image so that suppression chains form, plus exact copies
+    # and zero-area boxes; positions straddle the grid cell borders.
+    rng = np.random.default_rng(7)
+    rows, det = [], 0
+    for img in range(60):
+        for _ in range(rng.integers(1, 5)):
+            cx, cy = rng.uniform(200, 320, 2)
+            w, h = rng.uniform(5, 60, 2)
+            for _ in range(rng.integers(1, 12)):
+                det += 1
+                x1, y1 = cx + rng.normal(0, w / 4), cy + rng.normal(0, h / 4)
+                x2 = x1 + (0.0 if rng.random() < 0.05 else w * rng.uniform(0.7, 1.3))
+                conf = float(round(rng.uniform(0.2, 1.0), 2))
+                box = (f"i{img}", det, 0, "ship", conf, float(x1), float(y1), float(x2), float(y1 + h), 0, 0)
+                rows.append(box)
+                if rng.random() < 0.1:
+                    rows.append(box)
+    boxes = spark.createDataFrame(rows, BOX_SCHEMA)
+    folded = sorted(tuple(r) for r in detection.suppress_duplicates(boxes).collect())
+    rounds = sorted(tuple(r) for r in detection.suppress_duplicates(boxes, fold_rows=0).collect())
+    assert rounds == folded and 0 < len(folded) < len(rows)
+
+
 def test_graph_suppression_matches_fold_on_tables(spark):
     boxes = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "detections.parquet"))
     folded = sorted(tuple(r) for r in detection.suppress_duplicates(boxes).collect())
