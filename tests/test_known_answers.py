@@ -302,6 +302,21 @@ def test_malformed_label_lines_drop(spark):
     assert got == {5: ("ship", 0), 7: ("harbor", 2)}
 
 
+def test_average_ranks_match_pandas_with_ties_and_nulls(spark):
+    import pandas as pd
+
+    rng = np.random.default_rng(3)
+    rows = [(f"g{rng.integers(0, 4)}", None if rng.random() < 0.1 else int(rng.integers(0, 15))) for _ in range(400)]
+    df = spark.createDataFrame(rows, "grp string, v bigint")
+    got = {(r["grp"], r["v"]): r["rk"] for r in agreement.average_ranks(df, "v", "grp", "rk").collect()}
+    pdf = pd.DataFrame(rows, columns=["grp", "v"])
+    pdf["rk"] = pdf.groupby("grp")["v"].rank(method="average", na_option="top")
+    for (grp, v), rk in pdf.groupby(["grp", "v"], dropna=False)["rk"].first().items():
+        key = (grp, None if pd.isna(v) else int(v))
+        assert abs(got[key] - rk) < 1e-9
+    assert len(got) == pdf.groupby(["grp", "v"], dropna=False).ngroups
+
+
 def test_agreement_statistics_and_paired_t(spark):
     a = [10, 12, 12, 15, 20]
     b = [9, 13, 11, 14, 16]
