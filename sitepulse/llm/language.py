@@ -4,7 +4,7 @@ Texts are compared by the n-grams of letters they contain (n = 1, 2, 3): a prese
 blended by their mean. A Nystroem approximation needs only the kernel between a text and a fixed set of landmark texts,
 so scoring a batch is one matrix product for the kernel and one for the one-versus-rest ridge regression on top.
 
-The model is fitted on a bounded sample (``SAMPLE_PER_LANGUAGE`` labelled texts of each language, in hash order).
+The model is fitted on a bounded sample (at most ``SAMPLE_PER_LANGUAGE`` labelled texts of each language, chosen by hash).
 Every text is scored whole.
 """
 
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -118,12 +118,10 @@ def fit(labelled: DataFrame) -> LanguageModel:
     usable = labelled.filter(
         F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & whole_text().rlike(r"\p{L}")
     )
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        usable.select("lang", "doc_id")
-        .withColumn("place", F.row_number().over(order))
-        .filter(F.col("place") <= SAMPLE_PER_LANGUAGE)
-    )
+    # Each of the sample's places goes to the first document, in hash order, among those dealt to it.
+    place = F.pmod(F.xxhash64("doc_id", F.lit("place")), F.lit(SAMPLE_PER_LANGUAGE)).cast("int")
+    first = F.min(F.struct(F.xxhash64("doc_id").alias("order"), "doc_id"))
+    chosen = usable.groupBy("lang", place.alias("place")).agg(first["doc_id"].alias("doc_id"))
 
     def read(batches):
         reader = GramReader()
@@ -142,7 +140,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
     if not languages:
         return LanguageModel([], np.zeros(0, np.int64), np.zeros((0, 0), np.float32), np.zeros((0, 0)))
     grams = [[np.asarray(g, np.int64) for g in parts] for parts in zip(rows["g0"], rows["g1"], rows["g2"])]
-    is_landmark = (rows["place"] <= LANDMARKS_PER_LANGUAGE).to_numpy()
+    is_landmark = (rows.groupby("lang").cumcount() < LANDMARKS_PER_LANGUAGE).to_numpy()
     landmark_grams = [g for g, use in zip(grams, is_landmark) if use]
     codes, held = np.unique(np.concatenate([g for parts in landmark_grams for g in parts]), return_counts=True)
     codes = np.sort(codes[np.lexsort((codes, -held))[:MAX_GRAMS]])
