@@ -139,7 +139,7 @@ def judge_documents(docs: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
         "row_id", "host", F.col("line.h").alias("h"), F.col("line.n").alias("n")
     )
     removed = (
-        lines.join(template_lines(measures, line_limit), ["host", "h"])
+        lines.join(stored(template_lines(measures, line_limit), "template-lines"), ["host", "h"])
         .groupBy("row_id")
         .agg(F.sum("n").alias("removed_chars"), F.collect_set("h").alias("removed_lines"))
     )

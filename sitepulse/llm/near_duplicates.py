@@ -213,6 +213,7 @@ def candidates(banded: DataFrame, labels: DataFrame | None, turn: int) -> DataFr
     """Distinct pairs (a, b), b being one of the members with which its band compares all others."""
     if labels is None:
         pivots = banded.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).filter("n > 1")
+        pivots = stored(pivots.select("band", "b"), "pivots")
         return banded.join(pivots, "band").filter("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
     marked = banded.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     marked = marked.withColumn("label", F.coalesce("label", "doc_id"))
@@ -220,7 +221,7 @@ def candidates(banded: DataFrame, labels: DataFrame | None, turn: int) -> DataFr
     mixed_bands = marked.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x <> y")
     pivots = marked.groupBy("band", slot.alias("slot")).agg(F.min(F.struct("doc_id", "label")).alias("p"))
     pivots = pivots.join(mixed_bands, "band").select("band", F.col("p.doc_id").alias("b"), F.col("p.label").alias("other"))
-    return marked.join(pivots, "band").filter("label <> other").select(F.col("doc_id").alias("a"), "b").distinct()
+    return marked.join(stored(pivots, "pivots"), "band").filter("label <> other").select(F.col("doc_id").alias("a"), "b").distinct()
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -231,7 +232,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     class; rows without a doc_id are left out; a repeated doc_id is one document. An empty table gives an empty result.
     """
     sketched = stored(sketches(docs), "sketches")
-    copies = sketched.groupBy("mark_a", "mark_b").agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("n"))
+    # Stored before the join, so that the join can split a large group of copies over several tasks.
+    copies = stored(sketched.groupBy("mark_a", "mark_b").agg(F.min("doc_id").alias("copy_of")), "copies")
     members = stored(sketched.join(copies, ["mark_a", "mark_b"]).select("doc_id", "copy_of", "bands"), "members")
     banded = members.filter("doc_id = copy_of").select("doc_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
