@@ -23,7 +23,7 @@ from sitepulse.llm.common import chunks_by_size, read_table, stored, tokenizer_f
 CAPACITY = 4096
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_200_000
 
 
 class OpenBins:
@@ -124,7 +124,7 @@ class CachedTokenizer:
         """Encode new words; those of letters alone in one text, as each ends with a piece that marks a word's end."""
         plain = [w for w in words if w.isalpha() and w.isascii() or w.lower().isalpha() and len(w) == len(w.lower())]
         if plain:
-            ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
             ends = np.flatnonzero(self.last[ids]) + 1
             if ends.size == len(plain):
                 raw, start = ids.tobytes(), 0

@@ -63,12 +63,13 @@ CLOSES = {
 class Node:
     """An open element: its path in the site tree, and whether it lies in the main text or in a removed part."""
 
-    __slots__ = ("name", "path", "main", "removed", "children", "text")
+    __slots__ = ("name", "path", "main", "removed", "children", "text", "holds_main")
 
     def __init__(self, name: str, path: int, main: bool, removed: bool) -> None:
         self.name, self.path, self.main, self.removed = name, path, main, removed
         self.children: list[str] = []
         self.text: list[str] = []
+        self.holds_main = name in ("", "html", "body")
 
 
 def declared_removable(name: str, attributes: str, in_main: bool) -> bool:
@@ -91,7 +92,7 @@ def class_of(attributes: str) -> str:
 
 
 def read_page(page: str, unimportant: frozenset = frozenset(), nodes: dict | None = None) -> str:
-    """The main text of a page; ``nodes`` collects (presentation, content) of every element outside the main text.
+    """The main text of a page; ``nodes`` collects (presentation, content) of every element beside the main text.
 
     White space inside a block becomes one space, and blocks are joined by one space.
     """
@@ -120,7 +121,8 @@ def read_page(page: str, unimportant: frozenset = frozenset(), nodes: dict | Non
             close_block()
         if nodes is not None and not node.main:
             text = "".join(node.text)
-            nodes.setdefault(node.path, []).append((" ".join(node.children), text))
+            if not node.holds_main:
+                nodes.setdefault(node.path, []).append((" ".join(node.children), text))
             stack[-1].text.append(text)
 
     while match := TAG.search(page, at):
@@ -158,6 +160,9 @@ def read_page(page: str, unimportant: frozenset = frozenset(), nodes: dict | Non
         if name in VOID or attributes.endswith("/") and name not in INLINE | {"p", "div", "article", "section"}:
             continue
         main = parent.main or name in ("article", "main")
+        if main and not parent.main:
+            for node in stack:
+                node.holds_main = True
         path = xxhash.xxh64_intdigest(f"{name}.{class_of(attributes)}", parent.path) >> 1
         removed = parent.removed or declared_removable(name, attributes, main) or (not main and path in unimportant)
         stack.append(Node(name, path, main, removed))
@@ -172,6 +177,11 @@ def read_page(page: str, unimportant: frozenset = frozenset(), nodes: dict | Non
     return " ".join(blocks)
 
 
+def _text_without(page: str, unimportant: frozenset) -> str:
+    """The main text; a page that is template throughout is a copy of other pages and keeps its text."""
+    return read_page(page, unimportant) or (read_page(page) if unimportant else "")
+
+
 def host_of(url):
     """Host of an address without its port, in lower case; empty for a null or malformed one."""
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
@@ -227,7 +237,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     def read(batches):
         for batch in batches:
             texts = [
-                read_page(page, frozenset(() if paths is None else paths)) if isinstance(page, str) else ""
+                _text_without(page, frozenset(() if paths is None else paths)) if isinstance(page, str) else ""
                 for page, paths in zip(batch["html"], batch["paths"])
             ]
             yield batch[["page_id", "url"]].assign(text=texts, n_chars=[len(text) for text in texts])
