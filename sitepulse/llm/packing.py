@@ -74,28 +74,27 @@ def plan_bins(histogram: dict[int, int], capacity: int = CAPACITY) -> pd.DataFra
         while left:
             room = bins.tightest(length)
             if room is None:
-                # New bins take as many pieces of this length each as fit, filled one after the other.
-                per_bin = capacity // length
-                full, rest = divmod(left, per_bin)
-                for k in range(per_bin):
-                    count = full + (k < rest)
-                    if count:
-                        runs.append((length, rank, opened, k * length))
-                        rank += count
-                if full:
-                    bins.add(capacity - per_bin * length, opened, full)
-                if rest:
-                    bins.add(capacity - rest * length, opened + full, 1)
-                opened += full + (rest > 0)
-                left = 0
+                room, first, count = capacity, opened, -(-left // (capacity // length))
+                opened += count
             else:
                 first, count = bins.take(room)
-                used = min(count, left)
-                runs.append((length, rank, first, capacity - room))
-                bins.add(room - length, first, used)
-                if used < count:
-                    bins.add(room, first + used, count - used)
-                rank, left = rank + used, left - used
+            # A bin stays the tightest until no further piece fits, so bins are filled one after the other.
+            fits = room // length
+            full = min(count, left // fits)
+            rest = left - full * fits if full < count else 0
+            for k in range(fits):
+                pieces = full + (k < rest)
+                if pieces:
+                    runs.append((length, rank, first, capacity - room + k * length))
+                    rank += pieces
+            left -= full * fits + rest
+            for used, start, number in (
+                (fits, first, full),
+                (rest, first + full, min(rest, 1)),
+                (0, first + full + min(rest, 1), count - full - min(rest, 1)),
+            ):
+                if number:
+                    bins.add(room - used * length, start, number)
     return pd.DataFrame(runs, columns=["length", "rank", "bin", "offset"]).astype("int64")
 
 
