@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sitepulse.functions.numeric import decimal_number
+
 # Ship-type code ranges per category, inclusive, applied to the code truncated toward zero.
 # "standard" is the table of the daily counting job; "broad" is the table of the per-file profile.
 CODE_TABLES = {
@@ -31,7 +33,7 @@ CATEGORIES = ["cargo", "tanker", "passenger", "fishing", "tug"]
 def code_number(code: Column | str) -> Column:
     """The code read as a decimal number after trimming; NULL when empty or not numeric."""
     c = F.col(code) if isinstance(code, str) else code
-    return F.trim(c).try_cast("double")
+    return decimal_number(F.trim(c))
 
 
 def vessel_category(code: Column | str, table: str = "standard") -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -50,3 +52,8 @@ def exact_ratio_half_even(numerator: Column, denominator: Column, places: int) -
     up = F.when(rem * 2 > q, 1).when((rem * 2 == q) & (F.pmod(div, F.lit(2)) == 1), 1).otherwise(0)
     mag = (div + up).cast("double") / F.lit(10.0**places)
     return F.when(q == 0, F.lit(None).cast("double")).otherwise(F.when(numerator < 0, -mag).otherwise(mag))
+
+
+def decimal_number(text: Column) -> Column:
+    """Text that is a decimal number as a double, else NULL; type suffixes (``70d``) and ``NaN`` are no numbers."""
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))

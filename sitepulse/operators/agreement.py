@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitepulse.session import materialised
+
 
 ALL = "__all__"
 
@@ -57,9 +59,9 @@ def with_average_ranks(g: DataFrame, part: str, columns: dict[str, str]) -> Data
 
     The rank tables hold one row per distinct value and group. They are joined back without a broadcast hint:
     adaptive execution measures them at run time and broadcasts them when small, or splits skewed values when not.
-    ``g`` is cached because the rank tables and the result all read it.
+    ``g`` is stored because the rank tables and the result all read it.
     """
-    g = g.cache()
+    g = materialised(g, "matched-pairs")
     for c, out in columns.items():
         r = average_ranks(g, c, part, out).withColumnsRenamed({part: "_rp", c: "_rv"})
         g = g.join(r, (g[part] == r["_rp"]) & g[c].eqNullSafe(r["_rv"])).drop("_rp", "_rv")
@@ -128,8 +130,10 @@ def histogram(values: DataFrame, column: str, bins: int = 20) -> DataFrame:
 
 
 def verdict(stats: DataFrame, min_pairs: int = 5) -> DataFrame:
-    """Verbal verdicts from the overall statistics row."""
-    o = stats.where(F.col("location").isNull())
+    """Verbal verdicts from the overall statistics row; without any pair all are insufficient."""
+    overall = stats.where(F.col("location").isNull())
+    one = stats.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("none"))
+    o = one.join(overall, F.lit(True), "left").withColumn("n", F.coalesce("n", "none"))
     few = F.col("n") < min_pairs
     ins = F.lit("insufficient")
     r = F.col("pearson")

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitepulse.functions.joins import broadcast_if_small
+from sitepulse.session import materialised
 
 EXCLUDED = {"date", "location", "year", "month"}
-# Histogram memory per training task. Training runs on a coalesced copy of the daily table (days x locations,
-# small at any scale) so only TREE_TASKS tasks hold histograms at once.
+# Histogram memory per training task, and training rows per task.
 TREE_MEMORY_MB = 128
-TREE_TASKS = 2
+TREE_ROWS = 200_000
 NUMERIC = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType)
 
 
@@ -141,8 +141,12 @@ def tree_pipeline(features: list[str], target: str, kind: str, seed: int = 42) -
 
 
 def fit_trees(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
-    """Fit a tree pipeline on a cached, coalesced copy of the training rows."""
-    data = train.coalesce(TREE_TASKS).cache()
+    """Fit a tree pipeline on a stored copy of the training rows, with a bin for every location and tasks by row count."""
+    data = materialised(train, "tree-rows")
+    rows, locations = data.agg(F.count(F.lit(1)), F.count_distinct("location")).first()
+    model = pipeline.getStages()[-1]
+    model.setMaxBins(max(model.getMaxBins(), locations + 1))  # one more for unseen locations
+    data = data.coalesce(rows // TREE_ROWS + 1).persist()  # every tree level reads the rows again
     try:
         return pipeline.fit(data)
     finally:

@@ -3,6 +3,8 @@ overlays, exclusions, grouped statistics, accuracy summaries, repeatable splits
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -123,9 +125,15 @@ def forecast_accuracy(df: DataFrame, group: str = "model_type") -> DataFrame:
 
 
 def random_split(df: DataFrame, keys: list[str], seed: int = 42, test_fraction: float = 0.3) -> DataFrame:
-    """Repeatable split by a hash of the row key and the seed, independent of partitioning and row order."""
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]), F.lit(10_000)) / 10_000.0
-    return df.withColumn("split", F.when(bucket < test_fraction, "test").otherwise("train"))
+    """Repeatable split by a hash of the row key and the seed: of n rows the first ceil(fraction * n) in hash order are test.
+
+    ``keys`` must identify a row. The split does not depend on partitioning or row order.
+    """
+    drawn = df.select(*keys).withColumn("_draw", F.xxhash64(F.lit(seed), *[F.col(k).cast("string") for k in keys]))
+    # Rounded first, so that 0.3 * 10 counts as 3 and not as a little more.
+    size = math.ceil(round(test_fraction * df.count(), 6))
+    test = drawn.orderBy("_draw", *keys).limit(size).select(*keys, F.lit("test").alias("split"))
+    return df.join(test, keys, "left").withColumn("split", F.coalesce("split", F.lit("train")))
 
 
 def latest_rows(df: DataFrame, keys: list[str], order: str) -> DataFrame:

@@ -9,18 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitepulse.functions.numeric import decimal_number
+
 # Port label classes and their training ids.
 PORT_CLASSES = ["ship", "harbor", "large-vehicle", "small-vehicle", "storage-tank"]
 
 LABEL_TILE_SIZE = 1024
 LABEL_TILE_OVERLAP = 200
 
-# Class remapping of the activity-specific training sets: source class id -> new class id, and new names.
-# Source ids follow the economic object scheme (car 0, truck 1, warehouse 4, equipment 5).
-REMAPS = {
-    "retail": ({0: 0, 5: 1}, ["car", "equipment"]),
-    "industrial": ({4: 0, 5: 1}, ["warehouse", "equipment"]),
-    "city": ({0: 0, 1: 1, 4: 2}, ["car", "truck", "warehouse"]),
+# Classes of the activity-specific training sets, numbered in order.
+TRAINING_SETS = {
+    "retail": ["car", "equipment"],
+    "industrial": ["warehouse", "equipment"],
+    "city": ["car", "truck", "warehouse"],
 }
 
 
@@ -32,7 +33,7 @@ def parse_oriented_lines(lines: DataFrame, classes: list[str] = PORT_CLASSES) ->
     """
     tokens = F.split(F.regexp_replace(F.col("line"), r"^\s+|\s+$", ""), r"\s+")
     t = lines.withColumn("_t", tokens)
-    nums = F.transform(F.slice(F.col("_t"), 1, 8), lambda s: s.try_cast("double"))
+    nums = F.transform(F.slice(F.col("_t"), 1, 8), decimal_number)
     cls = F.lower(F.try_element_at(F.col("_t"), F.lit(9)))
     diff = F.coalesce(F.try_element_at(F.col("_t"), F.lit(10)).try_cast("int"), F.lit(0))
     t = t.select("split", "image_id", "line_no", nums.alias("coords"), cls.alias("class_name"), diff.alias("difficulty"), "_t")
@@ -149,11 +150,13 @@ def class_shares(tiled: DataFrame, classes: list[str] = PORT_CLASSES) -> DataFra
     )
 
 
-def remap(labels: DataFrame, target: str) -> DataFrame:
-    """Keep the classes of one training set and renumber them (broadcast join to the mapping)."""
-    spark = labels.sparkSession
-    mapping, names = REMAPS[target]
-    m = spark.createDataFrame(
-        [(src, dst, names[dst]) for src, dst in mapping.items()], "class_id int, new_class_id int, new_class_name string"
+def remap(parsed: DataFrame) -> DataFrame:
+    """One row per training set and label whose class the set has, numbered as in the set; classes match by name."""
+    numbers = F.array(*[
+        F.struct(F.lit(target).alias("target"), F.lit(i).alias("class_id"), F.lit(name).alias("name"))
+        for target, names in TRAINING_SETS.items() for i, name in enumerate(names)
+    ])
+    sets = F.filter(numbers, lambda x: x["name"] == F.col("class_name"))
+    return parsed.withColumn("_set", F.explode(sets)).select(
+        "_set.target", "split", "image_id", "line_no", "_set.class_id", "class_name", "coords"
     )
-    return labels.join(F.broadcast(m), "class_id").withColumn("dataset", F.lit(target))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sitepulse.functions.codes import CATEGORIES, vessel_category
 from sitepulse.functions.joins import broadcast_if_small
 from sitepulse.functions.numeric import exact_ratio_half_even, round_half_even
+from sitepulse.session import materialised
 
 PING_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
@@ -101,7 +102,7 @@ def assign_fences(pings: DataFrame, fences: DataFrame, cell_degrees: float = FEN
     first limited to the envelope of all fences, a plain range predicate that reaches the Parquet scan, so row
     groups far from every fence are skipped by their statistics instead of being read and joined.
     """
-    cells = fence_cells(fences, cell_degrees).cache()
+    cells = materialised(fence_cells(fences, cell_degrees), "fence-cells")
     n_cells = cells.count()
     right = F.broadcast(cells) if n_cells <= FENCE_BROADCAST_ROWS else cells
     lo_lat, hi_lat, lo_lon, hi_lon = cells.agg(
@@ -302,12 +303,12 @@ def hot_vessels(clean: DataFrame, raw_pings: DataFrame, k: int = 10) -> DataFram
     counts = clean.groupBy("location", "mmsi").agg(F.count(F.lit(1)).alias("pings"))
     w = Window.partitionBy("location").orderBy(F.desc("pings"), F.asc("mmsi"))
     totals = counts.groupBy("location").agg(F.sum("pings").alias("_rows"))
-    top = (
+    top = materialised(
         counts.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .join(broadcast_if_small(totals), "location")
-        .withColumn("share_pct", F.lit(100.0) * F.col("pings") / F.col("_rows"))
-        .cache()
+        .withColumn("share_pct", F.lit(100.0) * F.col("pings") / F.col("_rows")),
+        "top-vessels",
     )
     ids = top.select("mmsi").distinct()
     names = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.operators import catalog, detection, imagery
 from sitepulse.operators.catalog import CLOUD_LIMIT, SEARCH_BUFFER
-from sitepulse.session import new_work_dir
+from sitepulse.session import materialised, new_work_dir
 from sitepulse.sources.sinks import write_partitioned
 from sitepulse.sources.tables import read_table
 
@@ -86,7 +86,8 @@ def register_tables(spark: SparkSession, root: str) -> DataFrame:
         images.select("image_id", "dataset", "location", "year"), "image_id"
     )
     write_partitioned(kept, f"{work}/detections", ["dataset", "location", "year"])
-    summary = imagery.yearly_detection_summary(imagery.latest_annotations(read_table(spark, root, "annotations"))).cache()
+    records = imagery.latest_annotations(read_table(spark, root, "annotations"))
+    summary = materialised(imagery.yearly_detection_summary(records), "detection-summary")
     # One row per dataset (a handful) saying which class columns it has; each dataset's folder keeps only those.
     present = summary.groupBy("dataset").agg(*[F.count(f"total_{c}").alias(c) for c in imagery.CLASSES]).collect()
     base = ["location", "year", "total_images", "total_detections", "avg_detections_per_image"]

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitepulse.operators import forecast, series, vessels
-from sitepulse.session import checkpoint_root, input_fingerprint
+from sitepulse.operators import forecast, frames, series, vessels
+from sitepulse.session import checkpoint_root, input_fingerprint, materialised
 from sitepulse.sources.tables import read_table, table_path
 
 TARGET = "unique_ships"
@@ -25,9 +25,9 @@ def forecasting_rows(spark: SparkSession, root: str) -> DataFrame:
 def _prepared(spark: SparkSession, root: str):
     data = forecasting_rows(spark, root)
     features = forecast.feature_columns(data, TARGET)
-    split = forecast.chronological_split(data).cache()
-    stats = forecast.scaler_stats(split, features).cache()
-    scaled = forecast.standardise(split, stats, features).cache()
+    split = materialised(forecast.chronological_split(data), "forecast-split")
+    stats = materialised(forecast.scaler_stats(split, features), "feature-scales")
+    scaled = materialised(forecast.standardise(split, stats, features), "scaled-features")
     return features, split, stats, scaled
 
 
@@ -148,8 +148,8 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def select_best_model(spark: SparkSession, root: str) -> DataFrame:
-    """Linear, ridge, forest and boosting fits per location; the lowest holdout MAE is marked best."""
+def _validation_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Stored test-row predictions of the linear, ridge, forest and boosting models."""
     features, _, _, scaled = _prepared(spark, root)
     train = scaled.where(F.col("split") == "train")
     preds = forecast.fit_least_squares(scaled, features, TARGET, model_name="linear").unionByName(
@@ -160,6 +160,29 @@ def select_best_model(spark: SparkSession, root: str) -> DataFrame:
     boosting = forecast.fit_trees(forecast.tree_pipeline(features, TARGET, "boosting"), train)
     for model, name in ((forest, "forest"), (boosting, "boosting")):
         preds = preds.unionByName(forecast.tree_predictions(model, scaled, TARGET, name))
+    return materialised(preds, "validation-predictions")
+
+
+def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Mean absolute and percentage error per model type over the validation predictions of all locations."""
+    names = {"forest": "random_forest", "boosting": "gradient_boosting"}
+    rows = _validation_predictions(spark, root).replace(names, subset=["model"])
+    return frames.forecast_accuracy(
+        rows.select(
+            F.col("model").alias("model_type"), F.col("predicted").alias("predicted_value"), F.col("actual").alias("actual_value")
+        )
+    )
+
+
+def random_split(spark: SparkSession, root: str) -> DataFrame:
+    """Repeatable random 70/30 split of the forecasting rows, for models that are not judged by time."""
+    keys = forecasting_rows(spark, root).select("location", "date")
+    return frames.random_split(materialised(keys, "forecast-keys"), ["location", "date"]).select("location", "date", "split")
+
+
+def select_best_model(spark: SparkSession, root: str) -> DataFrame:
+    """Linear, ridge, forest and boosting fits per location; the lowest holdout MAE is marked best."""
+    preds = _validation_predictions(spark, root)
     m = forecast.metrics(preds, ["location", "model"])
     order = F.array_position(F.array(*[F.lit(x) for x in MODEL_ORDER]), F.col("model"))
     w = Window.partitionBy("location").orderBy(F.col("mae").asc_nulls_last(), order)

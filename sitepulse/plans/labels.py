@@ -57,16 +57,12 @@ def label_class_shares(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remap_classes(spark: SparkSession, root: str) -> DataFrame:
-    """Tiled labels filtered and renumbered for the retail, industrial and city training sets."""
-    tiled = _tiled(spark, root)
-    out = None
-    for target in labels.REMAPS:
-        part = labels.remap(tiled, target).select(
-            "dataset", "split", "tile", "line_no", F.col("class_id").alias("source_class_id"),
-            F.col("new_class_id").alias("class_id"), F.col("new_class_name").alias("class_name"), "xc", "yc", "w", "h",
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Labels of the retail, industrial and city training sets, renumbered by class name, for images that exist."""
+    classes = sorted({name for names in labels.TRAINING_SETS.values() for name in names})
+    parsed = labels.parse_oriented_lines(read_table(spark, root, "label_lines"), classes)
+    return labels.remap(parsed).join(read_table(spark, root, "images").select("image_id"), "image_id", "left_semi").select(
+        "target", "split", "image_id", "line_no", "class_id", "class_name", "coords"
+    )
 
 
 _CLASSES_SQL = ", ".join(f"'{c}'" for c in PORT_CLASSES)

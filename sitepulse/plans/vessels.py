@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.operators import series, vessels
 from sitepulse.plans.sqlparts import CLEAN_PINGS_CTE, PING_TIME, category_case, exact_half_even
-from sitepulse.session import new_work_dir
+from sitepulse.session import materialised, new_work_dir
 from sitepulse.sources.sinks import write_partitioned
 from sitepulse.sources.tables import read_table
 
@@ -53,8 +53,7 @@ def write_clean_pings(clean: DataFrame, path: str) -> None:
     size, so a busy day is split across several writers while quiet days share one, and the file count
     follows the data volume rather than the number of days.
     """
-    n = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    write_partitioned(clean.repartitionByRange(n, "date", "mmsi"), path, ["date"])
+    write_partitioned(clean.repartitionByRange("date", "mmsi"), path, ["date"])
 
 
 def ping_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -462,7 +461,7 @@ FROM s GROUP BY location, mmsi, visit
 
 def mean_relative_scores(spark: SparkSession, root: str) -> DataFrame:
     """Daily congestion (dwell) and activity (ships, arrivals) scores relative to each location's mean day."""
-    clean = _clean(spark, root).cache()
+    clean = materialised(_clean(spark, root), "clean-pings")
     return vessels.mean_relative_scores(vessels.daily_vessel_counts(clean), vessels.visits(clean))
 
 

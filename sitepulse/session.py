@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -65,6 +65,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def materialised(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the checkpoint root and read it back, for results that several steps of one job read.
+
+    Unlike a cached frame it belongs to this run alone: a later run over the same paths reads its input anew.
+    """
+    spark = df.sparkSession
+    path = f"{new_work_dir(spark, name)}/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short digest of the files under ``paths`` (names, sizes, modification times).
 

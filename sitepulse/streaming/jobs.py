@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions.numeric import round_half_even
 from sitepulse.operators import catalog, imagery, vessels
+from sitepulse.session import materialised
 from sitepulse.sources.sinks import write_partitioned
 
 
@@ -38,7 +39,8 @@ def _append_new(
     """
     spark = batch.sparkSession
     if _exists(spark, path):
-        stored = spark.read.format(fmt).load(path)
+        # The batch's own schema: a folder may hold no file yet.
+        stored = spark.read.schema(batch.schema).format(fmt).load(path)
         if range_by:
             lo, hi = batch.agg(F.min(range_by), F.max(range_by)).first()
             if lo is None:
@@ -89,13 +91,13 @@ def route_files(events: DataFrame, out: str, checkpoint: str, available_now: boo
     return run_stream(routed, batch_fn, checkpoint, available_now)
 
 
-def upload_alerts(events: DataFrame, delay: str = "0 seconds") -> DataFrame:
+def upload_alerts(events: DataFrame, delay: str = "1 hour") -> DataFrame:
     """Streaming threshold alerts: each five-minute window alerts once, when the watermark closes it."""
     routed = catalog.route_records(events).withWatermark("received_at", delay)
     return catalog.threshold_alerts(routed, "received_at", catalog.UPLOAD_ALERT_RULES)
 
 
-def upload_alert_log(events: DataFrame, out: str, checkpoint: str, delay: str = "0 seconds", available_now: bool = True):
+def upload_alert_log(events: DataFrame, out: str, checkpoint: str, delay: str = "1 hour", available_now: bool = True):
     """Log the alerts of every window the watermark closes, once per (window_start, metric)."""
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
@@ -135,19 +137,24 @@ def ping_profiles(pings: DataFrame, out: str, checkpoint: str, available_now: bo
     return run_stream(pings, batch_fn, checkpoint, available_now)
 
 
-# Days close once the newest report is this far past their end; later reports need a batch backfill.
-LATE_TOLERANCE = "3 days"
+# A day's reports may arrive in its own file or in any of the files of this many later days.
+LATE_FILES = 3
 
 
-def _closing_date(newest):
-    return F.to_date(F.lit(newest) - F.expr(f"INTERVAL {LATE_TOLERANCE}"))
+def _closing_date(file_days: DataFrame):
+    """The day before which all days are complete: the third newest day that has a file; None with fewer files.
+
+    Files are counted, not time: gaps between files and reports with a wrong clock close nothing early.
+    """
+    newest = file_days.select("file_day").distinct().orderBy(F.desc("file_day")).limit(LATE_FILES).collect()
+    return newest[-1][0] if len(newest) == LATE_FILES else None
 
 
 def daily_counts(pings: DataFrame, sites: DataFrame, out: str, work: str, available_now: bool = True):
     """Incremental daily distinct-vessel counts; a day is appended once, after it closes.
 
-    Each batch's fenced, valid pings are stored in a staging table partitioned by month and batch, with the batch's
-    newest report time in a progress table. Days whose end lies ``LATE_TOLERANCE`` before the newest report
+    Each batch's fenced, valid pings are stored in a staging table partitioned by month and batch, with the days of
+    its files, read from their names, in a progress table. Days after which ``LATE_FILES`` days have sent files
     are closed: their counts are computed from all staged rows of the day (so the first report per vessel and
     minute is chosen across files) and appended to ``out`` (partitioned by month) unless already there.
 
@@ -155,30 +162,38 @@ def daily_counts(pings: DataFrame, sites: DataFrame, out: str, work: str, availa
     then; a batch therefore reads only the staged and emitted months from that point on, plus the days it brought.
     """
     staging, progress, checkpoint = f"{work}/staging", f"{work}/progress", f"{work}/checkpoint"
-    fences = vessels.port_fences(sites).cache()
+    fences = materialised(vessels.port_fences(sites), "fences")
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fenced = vessels.assign_fences(vessels.valid_pings(batch), fences).withColumn("date", F.to_date("ts"))
         fenced = fenced.withColumns({"batch_id": F.lit(batch_id), "month": F.date_format("date", "yyyy-MM")})
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        write_partitioned(fenced.repartitionByRange(n, "date", "mmsi"), staging, ["month", "batch_id"])
-        newest = batch.select(F.max(vessels.parse_ping_time()).alias("newest"), F.lit(batch_id).alias("batch_id"))
-        write_partitioned(newest, progress, ["batch_id"])
-        marks = spark.read.parquet(progress)
-        cut = marks.agg(F.max("newest")).first()[0]
-        earlier = marks.where(F.col("batch_id") < batch_id).agg(F.max("newest")).first()[0]
+        write_partitioned(fenced.repartitionByRange("date", "mmsi"), staging, ["month", "batch_id"])
+        name = F.regexp_extract("source_file", r"([0-9]{4}_[0-9]{2}_[0-9]{2})", 1)
+        file_days = batch.select(F.try_to_timestamp(name, F.lit("yyyy_MM_dd")).cast("date").alias("file_day")).distinct()
+        file_days = file_days.where(F.col("file_day").isNotNull()).withColumn("batch_id", F.lit(batch_id))
+        write_partitioned(file_days, progress, ["batch_id"])
+        marks = spark.read.schema("file_day date, batch_id bigint").parquet(progress)
+        cut = _closing_date(marks)
+        earlier = _closing_date(marks.where(F.col("batch_id") < batch_id))
         if cut is None:
             return
         since = None
         if earlier is not None:
-            days = [r[0] for r in spark.read.parquet(staging).where(F.col("batch_id") == batch_id).select("date").distinct().collect()]
-            since = (_closing_date(earlier), [d for d in days if d is not None])
-        close_days(spark, staging, out, _closing_date(cut), since)
+            days = [r[0] for r in spark.read.schema(fenced.schema).parquet(staging).where(F.col("batch_id") == batch_id).select("date").distinct().collect()]
+            since = (F.lit(earlier), [d for d in days if d is not None])
+        close_days(spark, staging, out, F.lit(cut), since)
 
     return run_stream(pings, batch_fn, checkpoint, available_now)
 
 
+# What closing a day reads of the staged pings.
+STAGED_PINGS = (
+    "location string, mmsi bigint, ts timestamp, vessel_type string, source_file string, row_no bigint, date date, "
+    "month string, batch_id bigint"
+)
+
+
 def close_days(spark: SparkSession, staging: str, out: str, before, since=None) -> None:
     """Compute and append the counts of staged days before ``before`` (all days when None) not yet emitted.
 
@@ -187,8 +202,9 @@ def close_days(spark: SparkSession, staging: str, out: str, before, since=None)
     """
     if not _exists(spark, staging):
         return
-    staged = spark.read.parquet(staging)
-    done = spark.read.parquet(out) if _exists(spark, out) else None
+    staged = spark.read.schema(STAGED_PINGS).parquet(staging)
+    emitted = "location string, date date, month string"
+    done = spark.read.schema(emitted).parquet(out) if _exists(spark, out) else None
     if since is not None:
         start, extra = since
         months = sorted({d.strftime("%Y-%m") for d in extra})
