@@ -91,13 +91,13 @@ def route_files(events: DataFrame, out: str, checkpoint: str, available_now: boo
     return run_stream(routed, batch_fn, checkpoint, available_now)
 
 
-def upload_alerts(events: DataFrame, delay: str = "1 hour") -> DataFrame:
+def upload_alerts(events: DataFrame, delay: str = "10 minutes") -> DataFrame:
     """Streaming threshold alerts: each five-minute window alerts once, when the watermark closes it."""
     routed = catalog.route_records(events).withWatermark("received_at", delay)
     return catalog.threshold_alerts(routed, "received_at", catalog.UPLOAD_ALERT_RULES)
 
 
-def upload_alert_log(events: DataFrame, out: str, checkpoint: str, delay: str = "1 hour", available_now: bool = True):
+def upload_alert_log(events: DataFrame, out: str, checkpoint: str, delay: str = "10 minutes", available_now: bool = True):
     """Log the alerts of every window the watermark closes, once per (window_start, metric)."""
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
