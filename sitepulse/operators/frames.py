@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,13 +39,23 @@ def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame
     return df.na.drop(how="any", subset=subset)
 
 
-def trade_mix(daily: DataFrame) -> DataFrame:
-    """Cargo and tanker shares of daily distinct vessels in percent, and their sum as trade intensity."""
-    return daily.select(
-        "location", "date",
-        (F.lit(100.0) * F.try_divide(F.col("cargo_ships").cast("double"), F.col("unique_ships"))).alias("cargo_share_pct"),
-        (F.lit(100.0) * F.try_divide(F.col("tanker_ships").cast("double"), F.col("unique_ships"))).alias("tanker_share_pct"),
-        (F.col("cargo_ships") + F.col("tanker_ships")).alias("trade_intensity"),
+def trade_mix(vessel_years: DataFrame, image_years: DataFrame) -> DataFrame:
+    """Cargo and tanker shares of ship days in percent and their sum as trade intensity, beside the ships per image.
+
+    ``image_years`` may hold several data sets per site and year, which are summed. Ten times the ships per image is the
+    estimate of daily ships. Years without images keep NULL in both columns.
+    """
+    images = image_years.groupBy("location", "year").agg(
+        F.try_divide(F.sum(F.coalesce("total_ship", F.lit(0))), F.sum("total_images")).alias("sat_ships_per_image")
+    )
+    percent = lambda days: F.try_divide(F.lit(100.0) * F.col(days), F.col("total_ship_days"))
+    return vessel_years.join(images, ["location", "year"], "left").select(
+        "location", "year",
+        percent("total_cargo_days").alias("cargo_ratio"),
+        percent("total_tanker_days").alias("tanker_ratio"),
+        (F.col("total_cargo_days") + F.col("total_tanker_days")).alias("trade_intensity"),
+        "sat_ships_per_image",
+        (F.lit(10.0) * F.col("sat_ships_per_image")).alias("sat_daily_estimate"),
     )
 
 
@@ -68,6 +78,23 @@ def join_monthly(left: DataFrame, right: DataFrame, keys: tuple[str, ...] = ("ye
     return left.join(right, list(keys), "left")
 
 
+def yearly_trends(features: DataFrame, years: DataFrame) -> DataFrame:
+    """Statistics per year and feature over long rows (image_id, feature, value), with the change of the mean in percent.
+
+    The change is against the previous year that has images. Images without a year are left out.
+    """
+    dated = features.join(years.where(F.col("year").isNotNull()), "image_id")
+    stats = dated.groupBy("year", "feature").agg(
+        F.count("*").alias("images"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+    before = F.lag("mean").over(Window.partitionBy("feature").orderBy("year"))
+    return stats.withColumn("yoy_pct", F.try_divide(100 * (F.col("mean") - before), before))
+
+
 def lookup_values(df: DataFrame, column: str, mapping: dict, output: str) -> DataFrame:
     """Map values through a small literal table; a miss is NULL."""
     table = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])

@@ -87,6 +87,31 @@ def latest_annotations(annotations: DataFrame) -> DataFrame:
     )
 
 
+def published_summary(annotations: DataFrame, run_time: Column) -> DataFrame:
+    """Per (dataset, location, year): stored and added records, images, and the sums of the images' current records.
+
+    Records of ``run_time`` count as added. Classes that sum to 0 are absent from ``class_counts``.
+    """
+    keys = ["dataset", "location", "year"]
+    added = F.col("recorded_at") == run_time
+    records = annotations.groupBy(*keys).agg(
+        F.count_if(~added).alias("records_before"), F.count_if(added).alias("records_added")
+    )
+    latest = latest_annotations(annotations)
+    sums = latest.groupBy(*keys).agg(
+        F.count("image").alias("images"), F.sum("total_detections").cast("bigint").alias("total_detections")
+    )
+    classes = latest.select(*keys, F.explode("class_counts").alias("name", "n")).groupBy(*keys, "name").agg(F.sum("n").alias("n"))
+    maps = classes.where("n <> 0").groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("name", "n"))).alias("class_counts")
+    )
+    none = F.create_map().cast("map<string,bigint>")
+    return records.join(sums, keys).join(maps, keys, "left").select(
+        *keys, "records_before", "records_added", "images", "total_detections",
+        F.coalesce("class_counts", none).alias("class_counts"),
+    )
+
+
 def yearly_detection_summary(latest: DataFrame) -> DataFrame:
     """Per (dataset, location, year): images, detections, mean per image and per-class totals (NULL if unseen)."""
     per_class = [F.sum(class_count(F.col("class_counts"), c)).alias(f"total_{c}") for c in CLASSES]

@@ -131,6 +131,17 @@ def assign_fences(pings: DataFrame, fences: DataFrame, cell_degrees: float = FEN
     return joined.drop("cell_lat", "cell_lon", "_f_min_lat", "_f_max_lat", "_f_min_lon", "_f_max_lon")
 
 
+def in_any_fence(pings: DataFrame, fences: DataFrame, cell_degrees: float = FENCE_CELL_DEGREES) -> DataFrame:
+    """The pings that at least one fence holds, each once, edges inclusive."""
+    held = (
+        (_cell(F.col("lat"), cell_degrees) == F.col("cell_lat"))
+        & (_cell(F.col("lon"), cell_degrees) == F.col("cell_lon"))
+        & F.col("lat").between(F.col("min_lat"), F.col("max_lat"))
+        & F.col("lon").between(F.col("min_lon"), F.col("max_lon"))
+    )
+    return pings.join(fence_cells(fences, cell_degrees), held, "left_semi")
+
+
 CLEAN_PING_COLUMNS = [
     "location",
     "mmsi",
