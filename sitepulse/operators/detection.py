@@ -7,8 +7,10 @@ it holds, is gathered into one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitepulse.operators.imagery import CLASSES
-from sitepulse.session import checkpoint_root
+from sitepulse.session import checkpoint_root, materialised
 
 # Run parameters of tiled detection.
 TILE_SIZE = 1024
@@ -84,13 +86,16 @@ def tile_counts(images: DataFrame, size: int = TILE_SIZE, overlap: int = TILE_OV
 
 
 def iou(a: Column, b: Column) -> Column:
-    """Intersection over union of two boxes given as structs with x1, y1, x2, y2; touching boxes give 0."""
+    """Intersection over union of two boxes given as structs with x1, y1, x2, y2; touching boxes give 0.
+
+    NULL where a corner is missing or not a number: such a box overlaps nothing.
+    """
     iw = F.greatest(F.lit(0.0), F.least(a["x2"], b["x2"]) - F.greatest(a["x1"], b["x1"]))
     ih = F.greatest(F.lit(0.0), F.least(a["y2"], b["y2"]) - F.greatest(a["y1"], b["y1"]))
     inter = iw * ih
     area_a = (a["x2"] - a["x1"]) * (a["y2"] - a["y1"])
     area_b = (b["x2"] - b["x1"]) * (b["y2"] - b["y1"])
-    return F.try_divide(inter, area_a + area_b - inter)
+    return F.nanvl(F.try_divide(inter, area_a + area_b - inter), F.lit(None).cast("double"))
 
 
 BOX_COLUMNS = ["det_id", "image_id", "class_name", "confidence", "x1", "y1", "x2", "y2"]
@@ -98,11 +103,8 @@ BOX_COLUMNS = ["det_id", "image_id", "class_name", "confidence", "x1", "y1", "x2
 
 # Groups up to this many boxes are suppressed by an ordered fold inside one task; larger ones by graph rounds.
 FOLD_GROUP_ROWS = 4096
-# Grid cell side (pixels) for finding overlapping box pairs, and the most cells one box may cover there.
-PAIR_CELL = 256.0
-MAX_BOX_CELLS = 1024
-# Most large-group keys sent to every task as a broadcast; beyond it the routing join shuffles (AQE splits skew).
-ROUTE_BROADCAST_KEYS = 200_000
+# Side (pixels) of the smallest grid cells for finding overlapping box pairs; each level doubles it.
+PAIR_CELL = 64.0
 
 
 def _fold_suppress(cut: DataFrame, rest: list[str], iou_limit: float, group: list[str]) -> DataFrame:
@@ -126,51 +128,46 @@ def _fold_suppress(cut: DataFrame, rest: list[str], iou_limit: float, group: lis
     return grouped.select(*group, F.explode(kept).alias("_b")).select(*group, "_b.*").drop("neg_conf")
 
 
-def _span(lo: str, hi: str) -> Column:
-    return F.floor(F.col(hi) / F.lit(PAIR_CELL)) - F.floor(F.col(lo) / F.lit(PAIR_CELL)) + 1
-
-
-def _placeable() -> Column:
-    """Boxes the graph rounds can handle: finite corners covering at most MAX_BOX_CELLS grid cells.
-
-    A box with a missing corner has no area, so its IoU with any box is NULL: it is always kept and suppresses
-    nothing, and it needs no cell.
-    """
-    corners = [F.col(k) for k in ("x1", "y1", "x2", "y2")]
-    missing = corners[0].isNull() | corners[1].isNull() | corners[2].isNull() | corners[3].isNull()
-    finite = F.lit(True)
-    for v in corners:
-        finite = finite & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf")))
-    small = F.abs(_span("x1", "x2")) * F.abs(_span("y1", "y2")) <= F.lit(MAX_BOX_CELLS)
-    return missing | (finite & small)
-
-
-def _cell_side(cells: DataFrame, group: list[str], tag: str) -> DataFrame:
-    return cells.select(
-        *group, "_cx", "_cy", F.col("_key").alias(f"{tag}_key"), F.struct("x1", "y1", "x2", "y2").alias(tag)
-    )
+def _grid_cells(nodes: DataFrame) -> DataFrame:
+    """One row per cell of grid level ``_level`` that a box touches."""
+    side = F.lit(PAIR_CELL) * F.pow(F.lit(2.0), F.col("_level"))
+    touched = lambda lo, hi: F.explode(F.sequence(F.floor(F.col(lo) / side), F.floor(F.col(hi) / side)))
+    return nodes.withColumn("_cx", touched("x1", "x2")).withColumn("_cy", touched("y1", "y2"))
 
 
 def overlap_edges(nodes: DataFrame, iou_limit: float, group: list[str]) -> DataFrame:
     """Directed pairs (hi, lo) of one group with IoU above the limit, hi ahead of lo in suppression order.
 
-    Boxes are exploded onto the PAIR_CELL grid cells they cover and joined on (group, cell); a pair is kept only
-    in the cell holding the top-left corner of its intersection, so each pair is produced once, and only boxes
-    sharing a cell are ever compared.
+    Every box has a grid level whose cells are at least as large as itself, so it touches four cells at most. Boxes whose
+    IoU exceeds the limit differ little in size; the smaller one therefore also enters the next few levels, and meets the
+    larger one there. A pair is kept only in the cell that holds the top-left corner of its intersection. Boxes without an
+    area or without finite corners overlap nothing and enter no cell.
     """
-    cells = nodes.withColumn(
-        "_cx", F.explode(F.sequence(F.floor(F.col("x1") / PAIR_CELL), F.floor(F.col("x2") / PAIR_CELL)))
-    ).withColumn("_cy", F.explode(F.sequence(F.floor(F.col("y1") / PAIR_CELL), F.floor(F.col("y2") / PAIR_CELL))))
-    a, b = _cell_side(cells, group, "a"), _cell_side(cells, group, "b")
-    corner_x = F.floor(F.greatest(F.col("a.x1"), F.col("b.x1")) / PAIR_CELL)
-    corner_y = F.floor(F.greatest(F.col("a.y1"), F.col("b.y1")) / PAIR_CELL)
-    j = a.join(b, [*group, "_cx", "_cy"]).where(
-        (F.col("a_key") < F.col("b_key"))
-        & (F.col("_cx") == corner_x)
-        & (F.col("_cy") == corner_y)
+    corners = [F.col(c) for c in ("x1", "y1", "x2", "y2")]
+    width, height = corners[2] - corners[0], corners[3] - corners[1]
+    finite = reduce(and_, [F.abs(c) < F.lit(float("inf")) for c in corners])
+    sized = nodes.where(finite & (width > 0) & (height > 0)).withColumn(
+        "_level", F.greatest(F.ceil(F.log2(F.greatest(width, height) / PAIR_CELL)), F.lit(0)).cast("int")
+    )
+    # Above the limit, the larger side of one box is at most 1 / limit times that of the other.
+    steps = math.ceil(math.log2(1 / max(iou_limit, 2.0**-60))) + 1
+    columns = [*group, "_level", "_cx", "_cy"]
+    box = F.struct("x1", "y1", "x2", "y2")
+    own = _grid_cells(sized).select(*columns, F.col("_key").alias("b_key"), box.alias("b"))
+    levels = F.explode(F.sequence(F.col("_level"), F.col("_level") + steps))
+    reach = _grid_cells(sized.withColumn("_own", F.col("_level")).withColumn("_level", levels))
+    reach = reach.select(*columns, "_own", F.col("_key").alias("a_key"), box.alias("a"))
+    side = F.lit(PAIR_CELL) * F.pow(F.lit(2.0), F.col("_level"))
+    j = reach.join(own, columns).where(
+        ((F.col("_own") < F.col("_level")) | (F.col("a_key") < F.col("b_key")))
+        & (F.col("_cx") == F.floor(F.greatest(F.col("a.x1"), F.col("b.x1")) / side))
+        & (F.col("_cy") == F.floor(F.greatest(F.col("a.y1"), F.col("b.y1")) / side))
         & (iou(F.col("a"), F.col("b")) > iou_limit)
     )
-    return j.select(F.struct(*group, "a_key").alias("hi"), F.struct(*group, "b_key").alias("lo"))
+    node = lambda key: F.struct(*group, key.alias("_key"))
+    return j.select(
+        node(F.least("a_key", "b_key")).alias("hi"), node(F.greatest("a_key", "b_key")).alias("lo")
+    )
 
 
 def _graph_suppress(cut: DataFrame, rest: list[str], iou_limit: float, group: list[str]) -> DataFrame:
@@ -232,24 +229,19 @@ def suppress_duplicates(
     """Greedy non-maximum suppression per image and class, after the confidence cut.
 
     Boxes are taken by falling confidence (ties by smaller det_id); a box is kept unless its IoU with a box
-    already kept exceeds ``iou_limit``. A suppressed box suppresses nothing. Box counts per group are taken with
-    a map-side combined aggregate first: groups of at most ``fold_rows`` boxes are folded in one task each, and
-    larger groups (one image may hold any share of all boxes) go through graph rounds over overlapping pairs,
-    which give the same answer. Groups holding a box the cell grid cannot place (non-finite or huge) are folded.
+    already kept exceeds ``iou_limit``. A suppressed box suppresses nothing, and neither does one without finite corners,
+    which is always kept. Groups of at most ``fold_rows`` boxes are folded in one task each; larger groups (one image may
+    hold any share of all boxes) go through graph rounds over overlapping pairs, which give the same answer.
     """
     group = list(group)
     cut = boxes.where(F.col("confidence") >= confidence)
     rest = [c for c in boxes.columns if c not in {"det_id", "x1", "y1", "x2", "y2", "confidence", *group}]
-    sizes = cut.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(_placeable().cast("int")).alias("_placeable")
-    )
-    large = sizes.where((F.col("_n") > fold_rows) & (F.col("_placeable") == 1)).select(*group)
-    n_large = large.count()
-    if n_large == 0:
+    sizes = cut.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    large = materialised(sizes.where(F.col("_n") > fold_rows).select(*group), "large-groups")
+    if large.isEmpty():
         return _fold_suppress(cut, rest, iou_limit, group)
-    keys = F.broadcast(large) if n_large <= ROUTE_BROADCAST_KEYS else large
-    small = _fold_suppress(cut.join(keys, group, "left_anti"), rest, iou_limit, group)
-    big = _graph_suppress(cut.join(keys, group, "left_semi"), rest, iou_limit, group)
+    small = _fold_suppress(cut.join(large, group, "left_anti"), rest, iou_limit, group)
+    big = _graph_suppress(cut.join(large, group, "left_semi"), rest, iou_limit, group)
     return small.unionByName(big)
 
 

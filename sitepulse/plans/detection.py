@@ -43,7 +43,11 @@ TILED_COUNT_COLUMNS = [
 
 def tiled_counts(boxes: DataFrame, images: DataFrame) -> DataFrame:
     """Per-image kept counts of the tiled detection job, with tile count and rate per tile."""
-    kept = detection.suppress_duplicates(boxes)
+    return kept_counts(detection.suppress_duplicates(boxes), images)
+
+
+def kept_counts(kept: DataFrame, images: DataFrame) -> DataFrame:
+    """Per-image counts of boxes that are already suppressed."""
     counts = detection.image_counts(kept, images.select("image_id"))
     return (
         images.select("image_id", "dataset", "location", "year")
@@ -68,7 +72,8 @@ def run_tiled_detection(spark: SparkSession, root: str, out_dir: str) -> dict[st
     )
     write_partitioned(kept, paths["boxes"], ["dataset", "location", "year"])
     params = F.create_map(*[x for k, v in RUN_PARAMETERS.items() for x in (F.lit(k), F.lit(v))])
-    records = tiled_counts(boxes, images).withColumn("metadata", params)
+    stored = spark.read.schema(kept.schema).parquet(paths["boxes"])
+    records = kept_counts(stored, images).withColumn("metadata", params)
     write_partitioned(records, paths["images"], ["dataset", "location", "year"])
     return paths
 

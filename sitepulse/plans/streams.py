@@ -23,7 +23,7 @@ def stream_route_files(spark: SparkSession, root: str) -> DataFrame:
     """Upload notices routed as they arrive and logged once per object, partitioned by file type."""
     work = new_work_dir(spark, "stream_route_files")
     jobs.route_files(stream_table(spark, root, "file_events"), f"{work}/routed", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/routed").select(
+    return jobs.routed_log(spark, f"{work}/routed").select(
         "event_id", "bucket", "key", "size", "event_time", "file_type", "action", "trigger", "location"
     )
 
@@ -48,7 +48,7 @@ def stream_detection_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per site-year totals kept current as annotation records arrive."""
     work = new_work_dir(spark, "stream_detection_summary")
     jobs.detection_summary(
-        stream_table(spark, root, "annotations"), f"{work}/current", f"{work}/summary", f"{work}/checkpoint"
+        stream_table(spark, root, "annotations"), f"{work}/records", f"{work}/summary", f"{work}/checkpoint"
     )
     return spark.read.parquet(f"{work}/summary").select(
         "dataset", "location", F.col("year").cast("int").alias("year"), "total_images", "total_detections",

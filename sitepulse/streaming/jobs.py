@@ -8,6 +8,9 @@ neither loses nor repeats output.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +33,12 @@ def _append_new(
     partition_by: list[str] | None = None,
     fmt: str = "parquet",
     range_by: str | None = None,
+    rank: str | None = None,
 ) -> None:
     """Append rows whose key is not yet stored; a replayed batch adds nothing twice.
 
+    With ``rank``, a stored row holds back only rows of the same or a larger rank; readers take the smallest per key.
+
     With ``range_by`` (a key column), the stored rows are first limited to the batch's [min, max] of that column:
     any stored row with a matching key lies in that range, and the range filter is pushed into the Parquet scan,
     whose file and row-group statistics skip data from other periods.
@@ -47,7 +53,9 @@ def _append_new(
                 stored = stored.where(F.lit(False))
             else:
                 stored = stored.where(F.col(range_by).between(F.lit(lo), F.lit(hi)))
-        batch = batch.join(stored.select(*keys), keys, "left_anti")
+        seen = stored.select(*[F.col(k).alias(f"_seen_{k}") for k in [*keys, *([rank] if rank else [])]])
+        held = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_seen_{k}")) for k in keys])
+        batch = batch.join(seen, held & (F.col(f"_seen_{rank}") <= F.col(rank)) if rank else held, "left_anti")
     if range_by:
         batch = batch.sortWithinPartitions(range_by)
     writer = batch.write.mode("append").format(fmt)
@@ -73,8 +81,8 @@ def run_stream(stream: DataFrame, batch_fn, checkpoint: str, available_now: bool
 def route_files(events: DataFrame, out: str, checkpoint: str, available_now: bool = True):
     """Route every arriving upload notice and log each object once, partitioned by file type.
 
-    Re-deliveries (same bucket, key and event time) are dropped: within a batch the smallest event_id is kept,
-    across batches the already logged key wins. The log is partitioned by file type and sorted by event time
+    Re-deliveries (same bucket, key and event time) are dropped, and the smallest event_id counts: a later notice is
+    logged only if its event_id is smaller than the logged one, and ``routed_log`` reads one row per object. The log is partitioned by file type and sorted by event time
     within its files, so each batch's check reads only the files overlapping the batch's event-time range.
     """
     routed = catalog.route_records(events)
@@ -84,13 +92,18 @@ def route_files(events: DataFrame, out: str, checkpoint: str, available_now: boo
             "event_id", "bucket", "key", "size", "event_time", "file_type", "action", "trigger", "location",
         ).persist()
         try:
-            _append_new(first, out, ["bucket", "key", "event_time"], ["file_type"], range_by="event_time")
+            _append_new(first, out, ["bucket", "key", "event_time"], ["file_type"], range_by="event_time", rank="event_id")
         finally:
             first.unpersist()
 
     return run_stream(routed, batch_fn, checkpoint, available_now)
 
 
+def routed_log(spark: SparkSession, path: str) -> DataFrame:
+    """The stored log with one row per object, that of the smallest event_id."""
+    return catalog.first_deliveries(spark.read.parquet(path))
+
+
 def upload_alerts(events: DataFrame, delay: str = "10 minutes") -> DataFrame:
     """Streaming threshold alerts: each five-minute window alerts once, when the watermark closes it."""
     routed = catalog.route_records(events).withWatermark("received_at", delay)
@@ -231,43 +244,35 @@ def close_days(spark: SparkSession, staging: str, out: str, before, since=None)
 # Annotation records
 
 
-def detection_summary(records: DataFrame, current: str, summary: str, checkpoint: str, available_now: bool = True):
+STORED_RECORDS = (
+    "image_name string, recorded_at timestamp, total_detections bigint, class_counts map<string,bigint>, "
+    "metadata map<string,string>, annotated_path string, dataset string, location string, year int, batch_id bigint"
+)
+
+
+def detection_summary(records: DataFrame, store: str, summary: str, checkpoint: str, available_now: bool = True):
     """Running per site-year totals over arriving annotation records, the newest record per image winning.
 
-    ``current`` holds the current record per image; each batch merges its records into the site-years it
-    touches and rewrites those partitions of ``current`` and of ``summary`` (an upsert per site-year). The
-    batch's site-years (at most sites x years) filter the partition columns, so only their partitions are read.
+    Each batch adds its records to ``store`` under its own number and rewrites the summaries of the site-years it
+    touches from all their stored records. A batch never replaces what it reads, so one that was cut short and runs again
+    writes the same result. The batch's site-years (at most sites x years) filter the partition columns of the store.
     """
     keys = ["dataset", "location", "year"]
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        b = batch.withColumn("image", imagery.normalised_name("image_name")).select(
-            *keys, "image", "recorded_at", "total_detections", "class_counts", "annotated_path"
-        )
-        touched = [tuple(r) for r in b.select(*keys).distinct().collect()]
+        columns = [field.split()[0] for field in STORED_RECORDS.split(", ")]
+        write_partitioned(batch.withColumn("batch_id", F.lit(batch_id)).select(*columns), store, [*keys, "batch_id"])
+        stored = spark.read.schema(STORED_RECORDS).parquet(store)
+        touched = [tuple(r) for r in stored.where(F.col("batch_id") == batch_id).select(*keys).distinct().collect()]
         if not touched:
             return
-        if _exists(spark, current):
-            site_year = F.struct(*[F.col(k).cast("string") for k in keys])
-            wanted = site_year.isin([F.struct(*[F.lit(None if v is None else str(v)) for v in t]) for t in touched])
-            old = spark.read.parquet(current).where(wanted).select(*b.columns)
-            b = b.unionByName(old)
-        order = F.struct(
-            (-F.unix_micros("recorded_at")).alias("t"),
-            (-imagery.map_total(F.col("class_counts"))).alias("c"),
-            F.col("annotated_path").alias("p"),
+        in_site_year = [reduce(and_, [F.col(k).eqNullSafe(F.lit(v)) for k, v in zip(keys, t)]) for t in touched]
+        latest = imagery.latest_annotations(stored.where(reduce(or_, in_site_year)))
+        sums = imagery.yearly_detection_summary(latest).select(
+            *keys, "total_images", "total_detections", "avg_detections_per_image"
         )
-        payload = F.struct("recorded_at", "total_detections", "class_counts", "annotated_path")
-        latest = b.groupBy(*keys, "image").agg(F.min_by(payload, order).alias("r")).select(*keys, "image", "r.*")
-        latest = latest.cache()
-        latest.count()
-        write_partitioned(latest, current, keys)
-        sums = latest.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("total_images"), F.sum("total_detections").cast("bigint").alias("total_detections")
-        ).withColumn("avg_detections_per_image", F.col("total_detections") / F.col("total_images"))
         write_partitioned(sums, summary, keys)
-        latest.unpersist()
 
     return run_stream(records, batch_fn, checkpoint, available_now)
 

@@ -241,7 +241,7 @@ def test_stream_route_files_equals_batch_without_redeliveries(spark):
     assert len(m) == len(inv) and (m["files"] == m["files_s"]).all() and (m["bytes"] == m["bytes_s"]).all()
 
 
-def test_route_files_redelivery_in_a_later_batch_is_not_logged_again(spark, scratch):
+def test_redelivery_in_a_later_batch_counts_once_with_the_smallest_event_id(spark, scratch):
     # Made-up upload notices for the test: three objects, one with an unreadable event time; the second file
     # re-delivers two of them under new notice ids and adds one new object.
     schema = SCHEMAS["file_events"].replace("timestamp_ntz", "timestamp")
@@ -256,14 +256,15 @@ def test_route_files_redelivery_in_a_later_batch_is_not_logged_again(spark, scra
              notice(3, "raw/ais/AIS_2024_05_03.csv", "not a time")]
     second = [notice(11, "raw/ais/AIS_2024_05_01.csv", "2024-05-01T10:00:00Z"),
               notice(13, "raw/ais/AIS_2024_05_03.csv", "not a time"),
+              notice(0, "raw/satellite/east_quay/2024/2024-1.jpg", "2024-05-02T10:00:00Z"),
               notice(14, "raw/ais/AIS_2024_05_04.csv", "2024-05-04T10:00:00Z")]
     inbox, out, ck = os.path.join(scratch, "inbox"), os.path.join(scratch, "routed"), os.path.join(scratch, "ck")
     for i, rows in enumerate((first, second)):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(inbox, f"part{i}"))
         stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(inbox)
         jobs.route_files(stream, out, ck)
-    logged = spark.read.parquet(out).select("event_id", "key").collect()
-    assert sorted(r["event_id"] for r in logged) == [1, 2, 3, 14]
+    logged = jobs.routed_log(spark, out).select("event_id", "key").collect()
+    assert sorted(r["event_id"] for r in logged) == [0, 1, 3, 14]
 
 
 def test_detection_summary_over_several_batches_equals_batch(spark, scratch):

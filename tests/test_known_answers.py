@@ -158,15 +158,17 @@ def test_graph_suppression_matches_fold_on_edge_cases(spark):
     assert [r["det_id"] for r in folded] == [1, 3, 5, 5, 6, 6, 7, 9, 1]
 
 
-def test_groups_with_unplaceable_boxes_are_folded(spark):
-    # Made-up boxes: image "n" holds a box with a NaN corner (its IoU with every box is NaN, which compares as
-    # larger than the limit) and a huge box; image "g" holds ordinary overlapping boxes.
+def test_boxes_without_finite_corners_and_huge_boxes_need_no_fold(spark):
+    # Made-up boxes: image "n" holds a box with a NaN corner, which overlaps nothing, and huge boxes; image "g" holds
+    # ordinary overlapping boxes.
     nan = float("nan")
     rows = [
         ("n", 1, 0, "ship", 0.9, 0.0, 0.0, 10.0, 10.0, 0, 0),
         ("n", 2, 0, "ship", 0.8, nan, 0.0, 10.0, 10.0, 0, 0),
         ("n", 3, 0, "ship", 0.7, 500.0, 500.0, 510.0, 510.0, 0, 0),
         ("n", 4, 0, "ship", 0.6, 0.0, 0.0, 1e7, 1e7, 0, 0),
+        ("n", 8, 0, "ship", 0.5, 0.0, 0.0, 7e6, 1e7, 0, 0),
+        ("n", 9, 0, "ship", 0.5, 0.0, 0.0, float("inf"), 1e7, 0, 0),
         ("g", 5, 0, "ship", 0.9, 0.0, 0.0, 10.0, 10.0, 0, 0),
         ("g", 6, 0, "ship", 0.8, 1.0, 1.0, 11.0, 11.0, 0, 0),
         ("g", 7, 0, "ship", 0.7, 300.0, 300.0, 310.0, 310.0, 0, 0),
@@ -174,7 +176,7 @@ def test_groups_with_unplaceable_boxes_are_folded(spark):
     boxes = spark.createDataFrame(rows, BOX_SCHEMA)
     folded = sorted(r["det_id"] for r in detection.suppress_duplicates(boxes).collect())
     routed = sorted(r["det_id"] for r in detection.suppress_duplicates(boxes, fold_rows=0).collect())
-    assert routed == folded == [1, 3, 4, 5, 7]
+    assert routed == folded == [1, 2, 3, 4, 5, 7, 9]
 
 
 def test_graph_suppression_matches_fold_on_random_clusters(spark):
