@@ -18,17 +18,27 @@ from sitepulse.session import new_work_dir
 ASSIGNMENT = (
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
+# A private key runs from its BEGIN line over header and base64 lines to its END line, or to the last base64 line if that is
+# missing. Between lines there may also be quotes, quote marks of mails, and line ends written as \n.
+BETWEEN = r"""(?:[\s>"'+,]|\\[nrt])"""
+BASE64 = "[A-Za-z0-9+/=]"
+PRIVATE_KEY = (
+    "-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+    rf"(?:{BETWEEN}++(?:Proc-Type|DEK-Info):(?:(?!\\[nr])[^\r\n])*+)*+"
+    rf"""(?:{BETWEEN}++(?:{BASE64}{{16,}}+|{BASE64}++(?=\x20*+(?:[\r\n"'\\-]|\z))))*+"""
+    rf"(?:{BETWEEN}*+-----END [A-Z ]{{0,40}}PRIVATE KEY-----)?+"
+)
 BASE_KINDS = ["assign", "access", "hex"]
 # Kind, pattern, and the least length of the assigned value where one is asked for. Change RULES_VERSION with them.
 RULES = [
     ("assign", ASSIGNMENT, 8),
     ("access", r"AKIA[A-Z0-9]{12,}", None),
     ("hex", r"[0-9a-f]{32,}", None),
-    ("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----", None),
+    ("private_key", PRIVATE_KEY, None),
     ("host_token", r"gh[pousr]_[A-Za-z0-9]{36,}", None),
     ("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", None),
 ]
-RULES_VERSION = "1"
+RULES_VERSION = "2"
 LEDGER = f"content binary, findings {SPAN}, rules string"
 
 
