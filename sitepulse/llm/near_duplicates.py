@@ -5,10 +5,11 @@ belongs to one of ``HASHES`` coordinates, and a coordinate keeps its earliest da
 intervals until every coordinate has one, so a text costs time in proportion to its shingles plus the darts.
 
 Copies with equal shingle sets are joined first, by a fingerprint. The representatives meet in bands of their signature.
-Each band compares its members with a few members only, never all pairs: first with its smallest id, which settles large
-groups of near copies at once, then, where a band still holds several classes, with one member of each of ``SLOTS``
-random slots, drawn anew every round until a round finds no further link. Every link is checked on the whole shingle
-sets. Classes are the connected components of the links.
+Each band compares its members with its smallest id, which settles large groups of near copies at once. The members of
+bands that still hold several classes then meet again wherever they share one of their rarest shingles, so many of each
+that no pair at the limit can miss. Documents that have only a common passage to share, too short for the limit, do not
+meet there, however many they are. Every link is checked on the whole shingle sets. Classes are the connected components
+of the links.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5  # a pair at the limit misses every band with probability 5e-5
 HASHES = BANDS * ROWS
-SLOTS = 8
+SIZE_STEP = 1.05  # ratio of neighbouring size classes
+COMMON_COUNT, COMMON_SHARE = 32, 1 / 2000  # shingles in more documents than both are ordered by their number of documents
 FIRST_RANK, WIDEST = 2.0**-4, 2.0**8  # widths of the first and of the largest rank interval
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -209,19 +211,89 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def candidates(banded: DataFrame, labels: DataFrame | None, turn: int) -> DataFrame:
-    """Distinct pairs (a, b), b being one of the members with which its band compares all others."""
-    if labels is None:
-        pivots = banded.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).filter("n > 1")
-        pivots = stored(pivots.select("band", "b"), "pivots")
-        return banded.join(pivots, "band").filter("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
+def first_pairs(banded: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b), b being the smallest doc_id of a band that holds both."""
+    pivots = banded.groupBy("band").agg(F.min("doc_id").alias("b"))
+    return banded.join(stored(pivots, "pivots"), "band").filter("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
+
+
+def size_class(size: int) -> int:
+    return int(np.log(size) / np.log(SIZE_STEP) + 1e-9)
+
+
+def rare_shingles(docs: DataFrame) -> DataFrame:
+    """(key, rest, doc_id, label, size, side): where documents (doc_id, label, shingles) meet those of each size class.
+
+    Shingles are ordered from rare to common. Two sets that reach the limit share so many shingles that the first common
+    one lies near the beginning of both; how near depends on both sizes, hence one key per shingle and pair of size
+    classes. ``rest`` counts the shingles from there on, the most that the two can share. ``side`` tells the two size
+    classes apart; partners have sides that add up to 2.
+    """
+    counts = docs.select(F.explode("shingles").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"))
+    # At most average length / COMMON_SHARE rows. Any order gives the same links, this one gives few pairs to check.
+    common = counts.filter(F.col("n") > max(COMMON_COUNT, COMMON_SHARE * docs.count())).toPandas().sort_values("shingle")
+    shared = docs.sparkSession.sparkContext.broadcast((common["shingle"].to_numpy("int32"), common["n"].to_numpy("int64")))
+
+    def meet(batches):
+        known, number = shared.value
+        for batch in batches:
+            parts = []
+            for doc_id, label, own in zip(batch["doc_id"], batch["label"], batch["shingles"]):
+                own = np.asarray(own, np.int32)
+                size = own.size
+                if not size:
+                    continue
+                place = np.searchsorted(known, own)
+                held = np.zeros(size, np.int64)
+                hit = np.flatnonzero(place < known.size)
+                hit = hit[known[place[hit]] == own[hit]]
+                held[hit] = number[place[hit]]
+                own = mixed(own[np.lexsort((own, held))].astype(np.uint64))
+                mine = size_class(size)
+                least, most = int(np.ceil(SIMILARITY * size - 1e-6)), int(size / SIMILARITY + 1e-6)
+                for other in range(size_class(least), size_class(most) + 1):
+                    smallest = max(least, int(SIZE_STEP**other * (1 - 1e-6)))
+                    needed = int(np.ceil(SIMILARITY / (1 + SIMILARITY) * (size + smallest) - 1e-6))
+                    n = size - needed + 1
+                    if n < 1:
+                        continue
+                    pair = min(mine, other) * 4096 + max(mine, other) + 1
+                    key = mixed(own[:n] + np.uint64(pair * int(STEP) % 2**64)).view("int64")
+                    side = 1 + (mine > other) - (mine < other)
+                    parts.append((key, size - np.arange(n), doc_id, label, size, side))
+            if parts:
+                lengths = [len(part[0]) for part in parts]
+                columns = {name: np.concatenate([part[k] for part in parts]) for k, name in enumerate(["key", "rest"])}
+                for k, name in enumerate(["doc_id", "label", "size", "side"], 2):
+                    columns[name] = np.repeat([part[k] for part in parts], lengths)
+                yield pd.DataFrame(columns)
+
+    return docs.select("doc_id", "label", "shingles").mapInPandas(
+        meet, "key bigint, rest int, doc_id bigint, label bigint, size int, side int"
+    )
+
+
+def remaining_pairs(banded: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of different classes, from bands with several classes, that can reach ``SIMILARITY``."""
     marked = banded.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    marked = marked.withColumn("label", F.coalesce("label", "doc_id"))
-    slot = F.pmod(F.xxhash64("doc_id", "band", F.lit(turn)), F.lit(SLOTS))
-    mixed_bands = marked.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x <> y")
-    pivots = marked.groupBy("band", slot.alias("slot")).agg(F.min(F.struct("doc_id", "label")).alias("p"))
-    pivots = pivots.join(mixed_bands, "band").select("band", F.col("p.doc_id").alias("b"), F.col("p.label").alias("other"))
-    return marked.join(stored(pivots, "pivots"), "band").filter("label <> other").select(F.col("doc_id").alias("a"), "b").distinct()
+    marked = stored(marked.withColumn("label", F.coalesce("label", "doc_id")), "marked")
+    several = marked.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x <> y")
+    unsettled = marked.join(several.select("band"), "band").select("doc_id", "label").distinct()
+    met = stored(rare_shingles(stored(sets.join(unsettled, "doc_id"), "unsettled")), "rare-shingles")
+    # Members of a key's largest class need no comparison among themselves: one side of each pair is from another class.
+    classes = met.groupBy("key", "label").agg(F.count("*").alias("n"), F.min("side").alias("x"), F.max("side").alias("y"))
+    classes = classes.groupBy("key").agg(
+        F.max(F.struct("n", "label"))["label"].alias("largest"), F.count("*").alias("n"), (F.min("x") + F.max("y")).alias("sides")
+    )
+    classes = classes.filter("n > 1 and sides = 2")
+    met = stored(met.join(classes.select("key", "largest"), "key"), "meetings")
+    one = met.filter("label <> largest").select(
+        "key", (2 - F.col("side")).alias("side"), *[F.col(c).alias(f"{c}_a") for c in ("rest", "doc_id", "label", "size")]
+    )
+    enough = F.least("rest_a", "rest") >= SIMILARITY / (1 + SIMILARITY) * (F.col("size_a") + F.col("size")) - 1e-6
+    pairs = one.join(met, ["key", "side"]).filter("label_a <> label").filter(enough)
+    pairs = pairs.select(F.least("doc_id_a", "doc_id").alias("a"), F.greatest("doc_id_a", "doc_id").alias("b"))
+    return pairs.distinct()
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -241,14 +313,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     wanted = banded.select("doc_id").distinct()
     texts = docs.filter(F.col("text").isNotNull()).select(F.col("doc_id").cast("bigint"), "text")
     sets = stored(shingle_sets(texts.join(wanted.hint("shuffle_hash"), "doc_id")).dropDuplicates(["doc_id"]), "shingles")
-    found = stored(links(candidates(banded, None, 0), sets), "links")
-    labels, turn = components(found), 1
-    while True:
-        more = stored(links(candidates(banded, labels, turn), sets), "links")
-        if more.isEmpty():
-            break
-        found = found.union(more)
-        labels, turn = components(found), turn + 1
+    found = stored(links(first_pairs(banded), sets), "links")
+    more = stored(links(remaining_pairs(banded, components(found), sets), sets), "links")
+    labels = components(found.union(more))
     labelled = members.join(labels.withColumnRenamed("node", "copy_of"), "copy_of", "left")
     classes = labelled.select("doc_id", F.coalesce("label", "copy_of").alias("class_id"))
     alone = docs.filter(F.col("text").isNull() & F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"))
