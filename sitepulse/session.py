@@ -54,6 +54,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+WORK_DIRS: set[str] = set()  # folders that this process made and has not removed
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job run's outputs."""
     root = checkpoint_root(spark)
@@ -62,9 +65,23 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
         os.makedirs(path[len("file:"):], exist_ok=True)
     elif path.startswith("/"):
         os.makedirs(path, exist_ok=True)
+    WORK_DIRS.add(path)
     return path
 
 
+def remove_work_dirs(df: DataFrame) -> None:
+    """Delete the work folders that ``df`` was read from, once no later step reads them.
+
+    Only folders made by ``new_work_dir`` in this process are deleted; any other input of ``df`` stays.
+    """
+    names = {path.rsplit("/", 1)[-1]: path for path in WORK_DIRS}
+    used = {names[part] for file in df.inputFiles() for part in file.split("/") if part in names}
+    for path in used:
+        target = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(target, True)
+        WORK_DIRS.discard(path)
+
+
 def materialised(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the checkpoint root and read it back, for results that several steps of one job read.
 
