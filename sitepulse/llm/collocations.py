@@ -11,12 +11,14 @@ frequent, which costs work but no accuracy: counts belong to the phrases themsel
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ LEAST = 100
 LONGEST = 5
 SHARDS = 3
 TOP = 2000
-SLOTS = 1 << 24
+SLOTS = 1 << 23
 NEVER = 255  # in the table of slots: the threshold is not reached yet
 CHUNK_BYTES = 4_000_000
 
@@ -118,18 +120,18 @@ def count_chunk(texts: pa.Array, langs: pa.Array, reached: np.ndarray, step: int
         at, mark = at[ready], spread(mark[ready] * SPREAD + own[at[ready] + length])
 
 
-def count_step(texts: DataFrame, reached: np.ndarray, step: int, shards: int, longest: int) -> DataFrame:
+def count_step(texts: DataFrame, table: Broadcast, step: int, shards: int, longest: int) -> DataFrame:
     """(lang, phrase, length, slot, started, n) of one shard, not yet added up."""
-    table = texts.sparkSession.sparkContext.broadcast(reached)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = np.frombuffer(zlib.decompress(table.value), np.uint8)
         for batch in batches:
             size = np.cumsum(pc.binary_length(batch.column("text")).to_numpy())
             cuts = np.unique(np.searchsorted(size, np.arange(0, size[-1] + CHUNK_BYTES, CHUNK_BYTES))) if len(size) else []
             for start, stop in zip(cuts, [*cuts[1:], len(size)]):
                 chunk = batch.slice(start, stop - start)
                 if chunk.num_rows:
-                    yield from count_chunk(chunk.column("text"), chunk.column("lang"), table.value, step, shards, longest)
+                    yield from count_chunk(chunk.column("text"), chunk.column("lang"), reached, step, shards, longest)
 
     return texts.select("lang", "text").mapInArrow(count, COUNTS)
 
@@ -168,7 +170,8 @@ def frequent_phrases(
     counting, frequent, words = None, [], None
     step, last = 0, -1  # last: latest step after which a phrase reached the threshold
     while step <= last + shards:
-        rows = count_step(texts.filter(F.col("shard") == step % shards), reached, step, shards, longest)
+        table = spark.sparkContext.broadcast(zlib.compress(reached, 1))  # mostly empty, so a few bytes per phrase
+        rows = count_step(texts.filter(F.col("shard") == step % shards), table, step, shards, longest)
         rows = rows.withColumn("before", F.lit(0).cast("bigint"))
         if counting is not None:
             rows = rows.union(counting.withColumn("before", F.col("n")))
@@ -176,6 +179,7 @@ def frequent_phrases(
             *[F.min(c).alias(c) for c in ("length", "slot", "started")], *[F.sum(c).alias(c) for c in ("n", "before")]
         )
         totals = stored(sums, "phrase-totals")
+        table.destroy()
         if counting is not None:
             remove_work_dirs(counting)
         slots = reached_slots(totals.filter((F.col("n") >= least) & (F.col("before") < least) & (F.col("length") < longest)))
