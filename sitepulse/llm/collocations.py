@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitepulse.llm.common import read_table, stored, whole_text
+from sitepulse.llm.common import BREAK, SPACE, read_table, split_words, stored, whole_text
 from sitepulse.session import new_work_dir, remove_work_dirs
 
 LEAST = 100
@@ -34,7 +34,6 @@ NEVER = 255  # in the table of slots: the threshold is not reached yet
 CHUNK_BYTES = 4_000_000
 
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
-SPACE, BREAK = 32, 10
 # Bytes as they count: A-Z in lower case, tabs as spaces, and punctuation and line ends as breaks between pieces.
 READ_AS = np.arange(256, dtype=np.uint8)
 READ_AS[65:91] += 32
@@ -49,25 +48,6 @@ def spread(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct words of all texts, and for every word its number among them, its text and its piece.
-
-    Each text must end with a break.
-    """
-    texts = texts.cast(pa.large_string())
-    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = READ_AS[np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]]
-    inside = (data != SPACE) & (data != BREAK)
-    edges = np.flatnonzero(np.diff(inside, prepend=False))
-    starts, stops = edges[::2], edges[1::2]
-    offsets = np.concatenate([[0], np.cumsum(stops - starts)])
-    letters = np.ascontiguousarray(data[inside])
-    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
-    piece = np.cumsum(data == BREAK, dtype=np.int32)[starts]
-    text = np.searchsorted(ends[1:] - ends[0], starts, "right")
-    return words.dictionary, words.indices.to_numpy(), text, piece
-
-
 def tally(keys: list[np.ndarray], sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """First place and number of occurrences of every distinct combination of ``keys``, whose values lie below ``sizes``."""
     code, size = keys[0].astype(np.int64), sizes[0]
@@ -84,7 +64,7 @@ def tally(keys: list[np.ndarray], sizes: list[int]) -> tuple[np.ndarray, np.ndar
 
 def count_chunk(texts: pa.Array, langs: pa.Array, reached: np.ndarray, step: int, shards: int, longest: int) -> Iterator:
     """Counts of the phrases that ``step`` has to count, one batch per length."""
-    words, word, text, piece = split_words(texts)
+    words, word, text, piece = split_words(texts, READ_AS)
     langs = langs.dictionary_encode()
     lang = langs.indices.to_numpy()[text]
     hashes = [pd.util.hash_array(a.to_numpy(zero_copy_only=False), categorize=False) for a in (words, langs.dictionary)]

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.session import new_work_dir
 
+SPACE, BREAK = 32, 10  # space and line end
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -47,3 +51,22 @@ def chunks_by_size(texts: list, limit: int = 2_000_000):
         size += len(text)
     if start < len(texts):
         yield start, len(texts)
+
+
+def split_words(texts: pa.Array, read_as: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words of all texts, and for every word its number among them, its text and its piece.
+
+    ``read_as`` maps bytes to what they count as: ``SPACE`` ends a word, ``BREAK`` a piece. Each text must end with a break.
+    """
+    texts = texts.cast(pa.large_string())
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = read_as[np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]]
+    inside = (data != SPACE) & (data != BREAK)
+    edges = np.flatnonzero(np.diff(inside, prepend=False))
+    starts, stops = edges[::2], edges[1::2]
+    offsets = np.concatenate([[0], np.cumsum(stops - starts)])
+    letters = np.ascontiguousarray(data[inside])
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
+    piece = np.cumsum(data == BREAK, dtype=np.int32)[starts]
+    text = np.searchsorted(ends[1:] - ends[0], starts, "right")
+    return words.dictionary, words.indices.to_numpy(), text, piece

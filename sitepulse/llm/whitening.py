@@ -117,7 +117,7 @@ def orthogonal_columns(factor: np.ndarray) -> np.ndarray:
             seats = np.concatenate([seats[:1], seats[-1:], seats[1:-1]])
         if worst <= enough:
             break
-    return g
+    return g[:, : factor.shape[1]]
 
 
 def fit(rows: DataFrame, column: str) -> Whitening:
