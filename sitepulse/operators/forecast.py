@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitepulse.functions.joins import broadcast_if_small
+from sitepulse.operators.series import TARGET_LAGS, TARGET_WINDOWS
 from sitepulse.session import materialised
 
 EXCLUDED = {"date", "location", "year", "month"}
@@ -215,3 +216,48 @@ class Bundle:
         """Scale rows with the stored statistics and predict; missing features may be filled with 0."""
         scaled = standardise(rows.withColumn("split", F.lit("score")), self.stats, self.features, fill_missing=fill_missing)
         return self.model.transform(scaled)
+
+
+AHEAD_SCHEMA = "location string, step int, date date, forecast double, change_pct double"
+
+
+def history_features(values: np.ndarray) -> np.ndarray:
+    """Features of the value after ``values``: those 1, 7, 14 and 30 back and the means of the last 7, 14 and 30."""
+    return np.array([*[values[-lag] for lag in TARGET_LAGS], *[values[-size:].mean() for size in TARGET_WINDOWS]])
+
+
+def forecast_ahead(series: DataFrame, steps: int = 14, alpha: float = 1.0) -> DataFrame:
+    """Forecast the next ``steps`` values of every location's series (location, date, value), each feeding the next.
+
+    A ridge regression per location is fitted once, on standardised features of earlier values; a group is the daily series
+    of one location. Locations with no more values than the longest lag are left out.
+    """
+    longest = max(*TARGET_LAGS, *TARGET_WINDOWS)
+
+    def forecast(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("date")
+        known = rows["value"].to_numpy(float)
+        if len(known) <= longest:
+            return pd.DataFrame(columns=["location", "step", "date", "forecast", "change_pct"])
+        x = np.stack([history_features(known[:n]) for n in range(longest, len(known))])
+        y = known[longest:]
+        mean, deviation = x.mean(0), x.std(0)
+        varies = np.ptp(x, axis=0) > 0
+        scale = lambda features: np.where(varies, (features - mean) / np.where(varies, deviation, 1.0), 0.0)
+        z = scale(x)
+        weights = np.linalg.solve(z.T @ z + alpha * np.eye(z.shape[1]), z.T @ (y - y.mean()))
+        last, values = known[-1], known
+        for _ in range(steps):
+            values = np.append(values, y.mean() + scale(history_features(values)) @ weights)
+        found = values[len(known) :]
+        return pd.DataFrame(
+            {
+                "location": rows["location"].iloc[0],
+                "step": np.arange(1, steps + 1),
+                "date": [rows["date"].iloc[-1] + pd.Timedelta(days=n) for n in range(1, steps + 1)],
+                "forecast": found,
+                "change_pct": 100 * (found - last) / last if last else None,
+            }
+        )
+
+    return series.select("location", "date", "value").groupBy("location").applyInPandas(forecast, AHEAD_SCHEMA)

@@ -125,19 +125,66 @@ def grouped_stats(df: DataFrame, group: list[str], stats=("mean", "std", "min",
     return df.groupBy(*group).agg(*[fns[s](c).alias(f"{c}_{s}") for c in numeric for s in stats])
 
 
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+RANGES = 1000  # parts into which one pass splits the values that may still hold a quartile
+
+
+def values_at(values: DataFrame, ranks: dict[str, set[int]], ends: dict[str, tuple[float, float]]) -> dict[tuple[str, int], float]:
+    """Exact values at given places, from 0, of the sorted values of each column; ``values`` is long: (column, x).
+
+    ``ends`` holds the smallest and largest value per column. Every pass counts the values in equal ranges between the ends
+    and goes on with the ranges that hold a wanted place, until each holds a single value. Only counts per range are shuffled
+    or reach the driver, whatever the number of rows.
+    """
+    spark = values.sparkSession
+    found: dict[tuple[str, int], float] = {}
+    todo = {(column, *ends[column], 0): set(places) for column, places in ranks.items() if places}
+    while todo:
+        spans = spark.createDataFrame([key[:3] for key in todo], "column string, low double, high double")
+        part = (F.col("x") / 2 - F.col("low") / 2) / (F.col("high") / 2 - F.col("low") / 2) * RANGES
+        part = F.when(F.col("low") < F.col("high"), F.floor(part)).otherwise(0)
+        inside = values.join(F.broadcast(spans), "column").where("x BETWEEN low AND high")
+        counts = inside.groupBy("column", "low", "high", part.alias("part")).agg(
+            F.count("*").alias("n"), F.min("x").alias("first"), F.max("x").alias("last")
+        )
+        by_span = {key: rows.sort_values("part") for key, rows in counts.toPandas().groupby(["column", "low", "high"])}
+        narrower: dict[tuple[str, float, float, int], set[int]] = {}
+        for (column, low, high, before), places in todo.items():
+            for row in by_span[column, low, high].itertuples():
+                here = {place for place in places if before <= place < before + row.n}
+                if here and row.first == row.last:
+                    found |= {(column, place): row.first for place in here}
+                elif here:
+                    narrower[column, row.first, row.last, before] = here
+                before += row.n
+        todo = narrower
+    return found
+
+
 def describe_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Count, mean, sample deviation, min, interpolated quartiles and max of each numeric column, one row each."""
+    """One row per numeric column: count, missing, mean, sample deviation, min, interpolated quartiles and max.
+
+    NULL and NaN are missing and enter nothing else. Quartiles are exact, at any number of rows.
+    """
     cols = columns or [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x")) for c in cols
-    ])).alias("v")).select("v.column", "v.x").where(F.col("x").isNotNull())
-    q = F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    g = long.groupBy("column").agg(
-        F.count(F.lit(1)).alias("count"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
-        F.min("x").alias("min"), q.alias("_q"), F.max("x").alias("max"),
-    )
-    return g.select("column", "count", "mean", "std", "min", F.col("_q")[0].alias("p25"),
-                    F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max")
+    named = [F.struct(F.lit(c).alias("column"), F.nanvl(F.col(c).cast("double"), F.lit(None)).alias("x")) for c in cols]
+    long = df.select(F.explode(F.array(*named)).alias("v")).select("v.*")
+    stats = {r["column"]: r.asDict() for r in long.groupBy("column").agg(
+        F.count("x").alias("count"), F.count_if(F.col("x").isNull()).alias("missing"), F.avg("x").alias("mean"),
+        F.stddev_samp("x").alias("std"), F.min("x").alias("min"), F.max("x").alias("max"),
+    ).collect()}
+    places = {c: {name: q * (r["count"] - 1) for name, q in QUARTILES.items()} for c, r in stats.items() if r["count"]}
+    ranks = {c: {n for at in own.values() for n in (math.floor(at), math.ceil(at))} for c, own in places.items()}
+    found = values_at(long.where("x IS NOT NULL"), ranks, {c: (stats[c]["min"], stats[c]["max"]) for c in ranks})
+    for c, own in places.items():
+        for name, at in own.items():
+            low, high = found[c, math.floor(at)], found[c, math.ceil(at)]
+            stats[c][name] = low + (high - low) * (at - math.floor(at))
+    nothing = {"count": 0, "missing": 0}
+    names = ["count", "missing", "mean", "std", "min", *QUARTILES, "max"]
+    rows = [(c, *[stats.get(c, nothing).get(name) for name in names]) for c in cols]
+    schema = "column string, count bigint, missing bigint, " + ", ".join(f"{name} double" for name in names[2:])
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def forecast_accuracy(df: DataFrame, group: str = "model_type") -> DataFrame:

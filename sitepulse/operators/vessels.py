@@ -391,28 +391,26 @@ def visits(clean: DataFrame, gap_hours: int = VISIT_GAP_HOURS) -> DataFrame:
     )
 
 
-def mean_relative_scores(daily: DataFrame, visit_rows: DataFrame) -> DataFrame:
-    """Daily congestion and activity scores relative to each location's mean day.
+def mean_relative_scores(years: DataFrame, visit_rows: DataFrame, image_years: DataFrame) -> DataFrame:
+    """Yearly congestion and activity of each port relative to its own mean year, 100 being the mean.
 
-    congestion_index = 100 * dwell / mean dwell; activity_score = 100 * (0.4 * ships / mean ships + 0.3 *
-    arrivals / mean arrivals). Arrivals are visits starting that day and dwell their mean length in hours.
+    Congestion is the mean dwell of the visits that start in the year. Activity weighs the ships seen in images (0.3), the
+    vessels reported (0.4) and the arrivals per day (0.3), and is NULL when one of them is missing. ``image_years`` may hold
+    several data sets per site and year, which are summed.
     """
     from pyspark.sql import Window
 
-    arr = visit_rows.groupBy("location", F.to_date("start").alias("date")).agg(
-        F.count(F.lit(1)).alias("arrivals"), F.avg("dwell_hours").alias("dwell_hours")
-    )
-    d = daily.select("location", "date", "unique_ships").join(arr, ["location", "date"], "left").withColumn(
-        "arrivals", F.coalesce(F.col("arrivals"), F.lit(0)).cast("bigint")
-    )
-    loc = Window.partitionBy("location")
-
-    def rel(c: str):
-        return F.try_divide(F.col(c).cast("double"), F.avg(c).over(loc))
-
-    return d.select(
-        "location", "date", "unique_ships", "arrivals", "dwell_hours",
-        (F.lit(100.0) * rel("dwell_hours")).alias("congestion_index"),
-        (F.lit(100.0) * (F.lit(0.4) * F.coalesce(rel("unique_ships"), F.lit(0.0))
-                         + F.lit(0.3) * F.coalesce(rel("arrivals"), F.lit(0.0)))).alias("activity_score"),
+    arrived = visit_rows.groupBy("location", F.year("start").alias("year")).agg(
+        F.count(F.lit(1)).alias("visits"), F.avg("dwell_hours").alias("dwell")
+    )
+    images = image_years.groupBy("location", "year").agg(F.sum(F.coalesce("total_ship", F.lit(0))).alias("ships"))
+    rows = years.join(arrived, ["location", "year"], "left").join(images, ["location", "year"], "left")
+    days = F.dayofyear(F.make_date("year", F.lit(12), F.lit(31)))
+    rows = rows.withColumn("arrivals", F.coalesce("visits", F.lit(0)) / days)
+    port = Window.partitionBy("location")
+    rel = lambda c: F.try_divide(F.col(c).cast("double"), F.avg(c).over(port))
+    return rows.select(
+        "location", "year",
+        (100 * rel("dwell")).alias("congestion_index"),
+        (100 * (0.3 * rel("ships") + 0.4 * rel("total_ship_days") + 0.3 * rel("arrivals"))).alias("activity_score"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitepulse.operators import forecast, frames, series, vessels
-from sitepulse.session import checkpoint_root, input_fingerprint, materialised
+from sitepulse.session import checkpoint_root, input_fingerprint, materialised, new_work_dir
 from sitepulse.sources.tables import read_table, table_path
 
 TARGET = "unique_ships"
@@ -204,6 +204,16 @@ def forecast_next_period(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def forecast_two_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """Daily vessel counts of every port for the next 14 days, stored with the time of the run and returned from the store."""
+    daily = vessels.daily_counts_from_pings(read_table(spark, root, "vessel_pings"), read_table(spark, root, "sites"))
+    series = daily.select("location", "date", F.col(TARGET).alias("value"))
+    path = f"{new_work_dir(spark, 'two-weeks')}/forecasts"
+    found = forecast.forecast_ahead(series).withColumn("run_at", F.current_timestamp())
+    found.write.partitionBy("run_at").parquet(path)
+    return spark.read.parquet(path).select("location", "step", "date", "forecast", "change_pct")
+
+
 def _forecasting_sql() -> str:
     from sitepulse.plans.vessels import FEATURES_CTE, FORECASTING_CTE
     from sitepulse.plans.sqlparts import CLEAN_PINGS_CTE

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.operators import series, vessels
+from sitepulse.operators import imagery, series, vessels
+from sitepulse.operators.frames import describe_columns
+from sitepulse.plans.imagery import SUMMARY_CTE
 from sitepulse.plans.sqlparts import CLEAN_PINGS_CTE, PING_TIME, category_case, exact_half_even
 from sitepulse.session import materialised, new_work_dir
 from sitepulse.sources.sinks import write_partitioned
@@ -460,29 +462,51 @@ FROM s GROUP BY location, mmsi, visit
 
 
 def mean_relative_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Daily congestion (dwell) and activity (ships, arrivals) scores relative to each location's mean day."""
+    """Yearly congestion (dwell) and activity (images, vessels, arrivals) of each port relative to its mean year."""
     clean = materialised(_clean(spark, root), "clean-pings")
-    return vessels.mean_relative_scores(vessels.daily_vessel_counts(clean), vessels.visits(clean))
+    years = series.yearly_vessel_features(vessels.daily_vessel_counts(clean))
+    summary = imagery.yearly_detection_summary(imagery.latest_annotations(read_table(spark, root, "annotations")))
+    return vessels.mean_relative_scores(years, vessels.visits(clean), summary)
 
 
+_MEAN = "OVER (PARTITION BY location)"
+
 MEAN_RELATIVE_SCORES_SQL = f"""
-WITH {CLEAN_PINGS_CTE},
-h AS (SELECT location, mmsi, date_trunc('hour', ts) AS hour, min(ts) AS t0, max(ts) AS t1 FROM clean GROUP BY ALL),
-g AS (
-  SELECT *, CASE WHEN lag(t1) OVER w IS NULL OR epoch(t0) - epoch(lag(t1) OVER w) > {vessels.VISIT_GAP_HOURS * 3600}
-                 THEN 1 ELSE 0 END AS nv
-  FROM h WINDOW w AS (PARTITION BY location, mmsi ORDER BY hour)
+WITH {CLEAN_PINGS_CTE}, {YEARLY_VESSEL_FEATURES_CTE}, {SUMMARY_CTE},
+reports AS (
+  SELECT location, mmsi, ts,
+    CASE WHEN lag(ts) OVER w IS NULL OR epoch(ts) - epoch(lag(ts) OVER w) > {vessels.VISIT_GAP_HOURS * 3600}
+         THEN 1 ELSE 0 END AS nv
+  FROM clean WINDOW w AS (PARTITION BY location, mmsi ORDER BY ts)
 ),
-s AS (SELECT *, sum(nv) OVER (PARTITION BY location, mmsi ORDER BY hour ROWS UNBOUNDED PRECEDING) AS visit FROM g),
-vis AS (SELECT location, mmsi, visit, min(t0) AS st, (epoch(max(t1)) - epoch(min(t0))) / 3600.0 AS dwell FROM s GROUP BY ALL),
-arr AS (SELECT location, CAST(st AS DATE) AS date, count(*) AS arrivals, avg(dwell) AS dwell_hours FROM vis GROUP BY ALL),
-d AS (
-  SELECT daily.location, daily.date, daily.unique_ships, coalesce(arr.arrivals, 0)::BIGINT AS arrivals, arr.dwell_hours
-  FROM daily LEFT JOIN arr USING (location, date)
+marked AS (SELECT *, sum(nv) OVER (PARTITION BY location, mmsi ORDER BY ts ROWS UNBOUNDED PRECEDING) AS visit FROM reports),
+stays AS (SELECT location, min(ts) AS t0, (epoch(max(ts)) - epoch(min(ts))) / 3600.0 AS dwell FROM marked GROUP BY location, mmsi, visit),
+arrived AS (SELECT location, year(t0) AS year, count(*) AS visits, avg(dwell) AS dwell FROM stays GROUP BY ALL),
+seen AS (SELECT location, year, sum(coalesce(total_ship, 0)) AS ships FROM summary GROUP BY ALL),
+port_years AS (
+  SELECT location, year, total_ship_days AS vessels, dwell, ships,
+    coalesce(visits, 0) / dayofyear(make_date(year, 12, 31)) AS arrivals
+  FROM yearly_vessels LEFT JOIN arrived USING (location, year) LEFT JOIN seen USING (location, year)
+)
+SELECT location, year, 100 * dwell / nullif(avg(dwell) {_MEAN}, 0) AS congestion_index,
+  100 * (0.3 * ships / nullif(avg(ships) {_MEAN}, 0) + 0.4 * vessels / nullif(avg(vessels) {_MEAN}, 0)
+         + 0.3 * arrivals / nullif(avg(arrivals) {_MEAN}, 0)) AS activity_score
+FROM port_years
+"""
+
+
+def describe_pings(spark: SparkSession, root: str) -> DataFrame:
+    """Distribution of position, speed and course over all reports as received, markers for missing values included."""
+    return describe_columns(_pings(spark, root), ["lat", "lon", "sog", "cog"]).withColumnRenamed("column", "measure")
+
+
+DESCRIBE_PINGS_SQL = """
+WITH v AS (
+  SELECT measure, nullif(x, 'NaN'::DOUBLE) AS x FROM (
+    SELECT unnest(['lat', 'lon', 'sog', 'cog']) AS measure, unnest([lat, lon, sog, cog]) AS x FROM vessel_pings
+  )
 )
-SELECT location, date, unique_ships, arrivals, dwell_hours,
-  100.0 * dwell_hours / nullif(avg(dwell_hours) OVER (PARTITION BY location), 0) AS congestion_index,
-  100.0 * (0.4 * coalesce(unique_ships / nullif(avg(unique_ships) OVER (PARTITION BY location), 0), 0)
-         + 0.3 * coalesce(arrivals / nullif(avg(arrivals) OVER (PARTITION BY location), 0), 0)) AS activity_score
-FROM d
+SELECT measure, count(x)::BIGINT AS count, count(*) - count(x) AS missing, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+  quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max
+FROM v GROUP BY measure
 """

@@ -51,7 +51,8 @@ def test_daily_stream_takes_one_file_per_day_with_gaps_late_rows_and_wrong_clock
 def test_new_pings_show_in_the_next_run(spark, scratch):
     sites, site = port(spark)
     sites.write.parquet(f"{scratch}/sites.parquet")
-    for n, day in enumerate(["2024-01-01", "2024-01-02"], 1):
+    spark.createDataFrame([], SCHEMAS["annotations"]).write.parquet(f"{scratch}/annotations.parquet")
+    for n, day in enumerate(["2023-12-31", "2024-01-02"], 1):
         rows = spark.createDataFrame([ping(site, 5, f"{day}T10:00:00", day, 1)], SCHEMAS["vessel_pings"])
         rows.write.mode("append").parquet(f"{scratch}/vessel_pings.parquet")
         assert vessel_jobs.mean_relative_scores(spark, scratch).count() == n
