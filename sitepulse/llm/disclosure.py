@@ -1,12 +1,13 @@
 """Personal data, and the terms that give it away.
 
 Patterns find the protected entities: mail and network addresses, card and phone numbers. Masking them is not enough where
-a nearby term identifies the same person. How much a term tells about an entity follows from the corpus: the pointwise
-mutual information of both, as a share of the entity's own information content. Terms that tell at least
+another word of the text identifies the same person. How much a term tells about an entity follows from the corpus: the
+pointwise mutual information of both, as a share of the entity's own information content. Terms that tell at least
 ``DISCLOSURE`` of it are spans of their own in the documents that hold the entity, and are generalised with it.
 
-Occurrences with equal surroundings count once, so that copies of a document are no evidence, and a term needs
-``MIN_SUPPORT`` different ones with the entity. All steps are DataFrame expressions, aggregates and joins.
+Every word beside the entities of a text is weighed. All counts are numbers of documents, copies included, so a copied page
+changes both sides of a comparison alike. Copies are no evidence, though: a term needs ``MIN_SUPPORT`` documents in which the
+entity stands in different company. All steps are DataFrame expressions, aggregates and joins.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ HOST = "[A-Za-z0-9-]"
 BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 KINDS = ["email", "ip", "card", "phone"]
 TERM = "term"
-CONTEXT = 80  # characters on each side of an entity in which terms count as its company
+CONTEXT = 80  # characters on each side of an entity that tell copied occurrences from others
 MIN_SUPPORT = 3
 DISCLOSURE = 0.8
 
@@ -70,8 +71,13 @@ def company(text: Column, span: Column) -> Column:
     return F.array_sort(F.array_distinct(words))
 
 
+def distinct_words(text: Column) -> Column:
+    return F.array_remove(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+")), "")
+
+
 def entity_rows(docs: DataFrame) -> DataFrame:
-    """One row per input row: doc_id, hash of the text, and its entities with a hash of each and the words around it."""
+    """One row per input row: doc_id, hash of the text, its entities with a hash of each and of the words around it, and all
+    words outside them of a text with entities."""
     rows = docs.select("doc_id", whole_text().alias("text")).withColumn("spans", find_entities(F.col("text")))
     seen = F.transform(
         "spans",
@@ -80,26 +86,34 @@ def entity_rows(docs: DataFrame) -> DataFrame:
             s["stop"].alias("stop"),
             s["kind"].alias("kind"),
             F.xxhash64(s["kind"], F.lower(s["found"])).alias("entity"),
-            company(F.col("text"), s).alias("company"),
+            F.xxhash64(company(F.col("text"), s)).alias("company"),
         ),
     )
-    return rows.select("doc_id", F.xxhash64("text").alias("text_hash"), seen.alias("entities"))
+    outside = F.aggregate("spans", F.col("text"), lambda text, s: F.replace(text, s["found"], F.lit(" ")))
+    words = F.when(F.size("spans") > 0, distinct_words(outside))
+    return rows.select("doc_id", F.xxhash64("text").alias("text_hash"), seen.alias("entities"), words.alias("words"))
 
 
 def revealing_terms(docs: DataFrame, entities: DataFrame) -> DataFrame:
     """(entity, term, share): terms that tell at least ``DISCLOSURE`` of an entity's information content."""
-    seen = entities.select(F.explode("entities").alias("e")).select("e.entity", "e.company").distinct()
-    per_entity = seen.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    together = seen.select("entity", F.explode("company").alias("term")).groupBy("entity", "term")
-    together = together.agg(F.count("*").alias("n_both")).filter(F.col("n_both") >= MIN_SUPPORT)
-    together = stored(together.join(per_entity, "entity"), "term-pairs")
-    terms = together.select("term").distinct()
-    words = F.array_distinct(F.split(F.lower(whole_text()), r"[^\p{L}]+"))
-    held = docs.select(F.explode(words).alias("term")).join(terms, "term").groupBy("term").agg(F.count("*").alias("n_term"))
-    total = docs.agg(F.count("*").alias("n"))  # one row
-    content = F.log2(F.greatest(F.col("n") / F.col("n_entity"), F.lit(2.0)))
-    lost = F.log2(F.greatest(F.col("n_term") / F.col("n_both"), F.lit(1.0)))
-    shares = together.join(held, "term").join(F.broadcast(total)).withColumn("share", 1 - lost / content)
+    # Each entity once per document, with a hash of its company there.
+    known = F.array_distinct(F.transform("entities", lambda e: e["entity"]))
+    own = lambda entity: F.transform(F.filter("entities", lambda e: e["entity"] == entity), lambda e: e["company"])
+    held = F.transform(known, lambda entity: F.struct(entity.alias("entity"), F.xxhash64(own(entity)).alias("company")))
+    rows = entities.filter(F.size("entities") > 0).select("words", F.explode(held).alias("e")).select("e.*", "words")
+    recurring = rows.groupBy("entity", "company").agg(F.count("*").alias("n")).groupBy("entity").agg(
+        F.sum("n").alias("n_entity"), F.count("*").alias("support")
+    )
+    recurring = stored(recurring.filter(F.col("support") >= MIN_SUPPORT).select("entity", "n_entity"), "recurring-entities")
+    together = rows.join(recurring, "entity").select("entity", "n_entity", "company", F.explode("words").alias("term"))
+    together = together.groupBy("entity", "n_entity", "term", "company").agg(F.count("*").alias("n"))
+    together = together.groupBy("entity", "n_entity", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("support"))
+    together = stored(together.filter(F.col("support") >= MIN_SUPPORT), "term-pairs")
+    words = docs.select(F.explode(distinct_words(whole_text())).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    total = docs.count()
+    content = F.log2(F.greatest(total / F.col("n_entity"), F.lit(2.0)))
+    lost = F.log2(F.col("n_term") / F.col("n_both"))
+    shares = together.join(words.filter(F.col("n_term") >= MIN_SUPPORT), "term").withColumn("share", 1 - lost / content)
     return shares.filter(F.col("share") >= DISCLOSURE).select("entity", "term", "share")
 
 
@@ -110,10 +124,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     an empty result.
     """
     entities = stored(entity_rows(docs), "entities")
-    terms = stored(revealing_terms(docs, entities), "revealing-terms")
+    # Terms consist of letters only, so they need no escaping. One pattern per entity keeps documents from meeting every term.
+    terms = revealing_terms(docs, entities).groupBy("entity").agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("terms"))
+    terms = stored(terms, "revealing-terms")
     held = entities.select("doc_id", "text_hash", F.explode("entities.entity").alias("entity")).distinct()
-    # Terms consist of letters only, so they need no escaping.
-    pattern = F.concat(F.lit(r"(?<!\p{L})(?iu:"), F.array_join(F.collect_set("term"), "|"), F.lit(r")(?!\p{L})"))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?iu:"), F.array_join(F.collect_set("terms"), "|"), F.lit(r")(?!\p{L})"))
     patterns = stored(held.join(terms, "entity").groupBy("doc_id", "text_hash").agg(pattern.alias("pattern")), "patterns")
     texts = docs.select("doc_id", whole_text().alias("text")).withColumn("text_hash", F.xxhash64("text")).alias("t")
     same = F.col("t.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("t.text_hash") == F.col("p.text_hash"))
