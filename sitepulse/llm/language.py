@@ -10,13 +10,14 @@ Every text is scored whole.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from sitepulse.llm.common import read_table, whole_text
 
@@ -25,6 +26,7 @@ SAMPLE_PER_LANGUAGE = 250
 LANDMARKS_PER_LANGUAGE = 32
 MAX_GRAMS = 20_000  # n-grams compared: those that most landmarks contain
 RIDGE = 1e-3
+LEAST_KNOWN = 0.4  # share of n-grams below which a text is in no known language
 CODES = 128  # letter classes; 0 stands for everything between words
 FOLDS, HELD_OUT = 4, 2
 
@@ -77,7 +79,7 @@ class LanguageModel:
     weights: np.ndarray  # landmarks x languages
 
     def scorer(self):
-        """A function from a list of texts to (language, score) arrays."""
+        """A function from a list of texts to (language, score, share of known n-grams) arrays."""
         reader = GramReader()
         column = np.full(GramReader.bounds[-1], -1, np.int32)
         column[self.grams] = np.arange(self.grams.size)
@@ -85,17 +87,19 @@ class LanguageModel:
 
         def score(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
             found = np.full(len(texts), len(self.languages))
-            scores = np.zeros(len(texts))
+            scores, known_share = np.zeros(len(texts)), np.zeros(len(texts))
             for start in range(0, len(texts), 128):
                 part = texts[start : start + 128]
-                rows, known = feature_rows([reader.grams(t) for t in part], column, self.grams.size)
+                grams = [reader.grams(t) for t in part]
+                rows, known = feature_rows(grams, column, self.grams.size)
+                known_share[start : start + len(part)] = [np.mean(column[np.concatenate(g)] >= 0) if g[0].size else 0 for g in grams]
                 if self.languages:
                     margins = (rows @ self.landmarks) @ self.weights
                     best = margins.argmax(1)
                     top = np.clip((margins[np.arange(len(part)), best] + 1) / 2, 0, 1)
                     found[start : start + len(part)] = np.where(known, best, len(self.languages))
                     scores[start : start + len(part)] = np.where(known, top, 0)
-            return names[found], scores
+            return names[found], scores, known_share
 
         return score
 
@@ -155,24 +159,25 @@ def fit(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(languages, codes, np.ascontiguousarray(landmarks), np.linalg.solve(system, kernel.T @ targets))
 
 
-def predict(docs: DataFrame, model: LanguageModel, language: str = "lang_pred", score: str = "score") -> DataFrame:
+def predict(docs: DataFrame, model: LanguageModel, language: str = "lang_pred", score: str = "score", known: str = "") -> DataFrame:
     """``docs`` with the columns ``language`` and ``score`` (0 to 1), predicted from the whole ``text``.
 
-    Columns of these names are replaced.
-
-    A null text and a text without letters give ``und`` with score 0. Of equally good languages the first by name wins.
+    Columns of these names are replaced. ``known`` names a further column, if wanted: the share of the text's n-grams that
+    the model has learned, in whatever language. A null text and a text without letters give ``und`` with score 0. Of equally
+    good languages the first by name wins.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.grams, model.landmarks, model.weights))
-    kept = docs.drop(language, score)
-    schema = StructType([*kept.schema.fields, StructField(language, StringType()), StructField(score, DoubleType())])
 
-    def add(batches):
+    @F.arrow_udf("struct<language:string,score:double,known:double>")
+    def judge(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = LanguageModel(*shared.value).scorer()
-        for batch in batches:
-            found, scores = scorer([text if isinstance(text, str) else "" for text in batch["text"]])
-            yield batch.assign(**{language: found, score: scores})
+        for batch in texts:
+            found = scorer([text or "" for text in batch.to_pylist()])
+            yield pa.StructArray.from_arrays([pa.array(values) for values in found], ["language", "score", "known"])
 
-    return kept.mapInPandas(add, schema)
+    names = {"language": language, "score": score} | ({"known": known} if known else {})
+    found = docs.drop(*names.values()).withColumn("_judged", judge(F.col("text").cast("string")))
+    return found.withColumns({name: F.col(f"_judged.{field}") for field, name in names.items()}).drop("_judged")
 
 
 def fold(column: str = "doc_id"):
@@ -188,7 +193,13 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_in_known_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents in which no language can be recognised; same columns."""
+    """``docs`` without the documents in which no language can be recognised; same columns.
+
+    These are texts without letters, and texts of whose n-grams less than ``LEAST_KNOWN`` occur in any learned language.
+    Without labelled documents nothing is learned, and every text with a letter stays.
+    """
     model = fit(docs.filter(fold() != HELD_OUT))
-    found = predict(docs, model, "_found_language", "_language_score")
-    return found.filter(F.col("_found_language") != UNKNOWN).select(*docs.columns)
+    if not model.languages:
+        return docs.filter(whole_text().rlike(r"\p{L}"))
+    found = predict(docs, model, "_found_language", "_language_score", "_known_share")
+    return found.filter((F.col("_found_language") != UNKNOWN) & (F.col("_known_share") >= LEAST_KNOWN)).select(*docs.columns)

@@ -6,7 +6,7 @@ many documents are template text and are removed; a document that consists mostl
 Copies of one document must not turn its own lines into template text. Each document therefore carries a content mark
 (the smallest hash over its eight-word windows), which exact copies share always and near copies mostly. A line counts
 as template text when it occurs with more than ``line_limit`` distinct marks and these make up at least
-``distinct_share`` of the documents that hold it.
+``DISTINCT_SHARE`` of the different texts that hold it. Equal texts count once, so no number of copies hides a template.
 
 Everything runs as DataFrame expressions. Per-document work stays inside the row; only line hashes are shuffled.
 """
@@ -24,7 +24,7 @@ WINDOW = 8  # words in a repeated window
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 LINE_LIMIT = 10  # distinct documents of a host that may share a line
-DISTINCT_SHARE = 0.5
+DISTINCT_SHARE = 0.3
 MIN_LEFT_SHARE = 0.3  # share of the characters in lines that must remain
 
 
@@ -118,8 +118,9 @@ def document_measures(docs: DataFrame) -> DataFrame:
 
 def template_lines(measures: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
     """(host, h) of the lines that too many distinct documents of a host share."""
-    held = measures.select("host", "mark", F.explode(F.array_distinct(F.transform("lines", lambda x: x["h"]))).alias("h"))
-    per_mark = held.groupBy("host", "h", "mark").agg(F.count("*").alias("docs"))
+    lines = F.explode(F.array_distinct(F.transform("lines", lambda x: x["h"])))
+    held = measures.select("host", "mark", "text_hash", lines.alias("h"))
+    per_mark = held.distinct().groupBy("host", "h", "mark").agg(F.count("*").alias("docs"))
     per_line = per_mark.groupBy("host", "h").agg(F.count("*").alias("marks"), F.sum("docs").alias("docs"))
     return per_line.filter(
         (F.col("marks") > line_limit) & (F.col("marks") >= DISTINCT_SHARE * F.col("docs"))

@@ -330,6 +330,12 @@ def document_classes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document, the one with the smallest doc_id, of every near-duplicate class; same columns."""
-    dropped = near_duplicate_classes(docs).filter("class_id <> doc_id").select("doc_id")
-    return docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row, the first, of every near-duplicate class; same columns.
+
+    Rows are compared one by one, whatever their doc_id: repeated rows leave one, different texts with one doc_id both stay,
+    and rows without a doc_id are compared like others. Rows with a null text all stay.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    classes = near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text"))
+    dropped = classes.filter("class_id <> doc_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(dropped.hint("shuffle_hash"), "_row", "left_anti").select(*docs.columns)
