@@ -27,7 +27,7 @@ from sitepulse.session import new_work_dir, remove_work_dirs
 
 LEAST = 100
 LONGEST = 5
-SHARDS = 3
+SHARDS = 2
 TOP = 2000
 SLOTS = 1 << 23
 NEVER = 255  # in the table of slots: the threshold is not reached yet
