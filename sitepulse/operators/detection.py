@@ -14,6 +14,7 @@ from operator import and_
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -302,47 +303,71 @@ SCORED_BOX_SCHEMA = (
     "x1 double, y1 double, x2 double, y2 double"
 )
 
+SCORED_BOXES = pa.schema(
+    [(name, {"string": pa.string(), "int": pa.int32(), "double": pa.float64()}[kind])
+     for name, kind in (field.split() for field in SCORED_BOX_SCHEMA.split(", "))]
+)
+
 Detector = Callable[[np.ndarray], list[tuple[int, float, float, float, float, float]]]
 
+TILE = ["image_id", "tile_row", "tile_col", "x0", "y0"]
+TILE_FRAGMENTS = "image_id string, tile_row int, tile_col int, x0 int, y0 int, y binary, x binary, gray binary"
+
+
+def packed_tiles(tile_pixels: DataFrame) -> DataFrame:
+    """One row per tile with its pixels as binary ``fragments``, from one row per pixel and tile (see ``pixels_by_tile``).
+
+    Every task packs the pixels that it reads, so the shuffle moves a few binary rows per tile instead of its pixels. A row
+    is bounded by the tile size.
+    """
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [
+                (*key, *[own[c].to_numpy("<i4").tobytes() for c in ("y", "x", "gray")])
+                for key, own in batch.groupby(TILE, sort=False)
+            ]
+            if rows:
+                yield pd.DataFrame(rows, columns=[*TILE, "y", "x", "gray"])
+
+    fragments = tile_pixels.select(*TILE, "y", "x", "gray").mapInPandas(pack, TILE_FRAGMENTS)
+    return fragments.groupBy(*TILE).agg(F.collect_list(F.struct("y", "x", "gray")).alias("fragments"))
+
+
+def tile_array(fragments: list[dict], x0: int, y0: int) -> np.ndarray:
+    """The tile as a 2-D array; pixels that no fragment holds are 0."""
+    y, x, gray = (np.concatenate([np.frombuffer(f[c], "<i4") for f in fragments]) for c in ("y", "x", "gray"))
+    tile = np.zeros((y.max() - y0 + 1, x.max() - x0 + 1))
+    tile[y - y0, x - x0] = gray
+    return tile
+
 
 def score_tiles(
-    tile_pixels: DataFrame,
+    tiles: DataFrame,
     detector_factory: Callable[[], Detector],
     class_names: list[str],
     confidence: float = CONFIDENCE,
 ) -> DataFrame:
-    """Run a detector over every tile and return boxes in image coordinates above ``confidence``.
+    """Run a detector over every row of ``packed_tiles`` and return boxes in image coordinates above ``confidence``.
 
-    ``tile_pixels`` has one row per pixel and tile: image_id, tile_row, tile_col, x0, y0 (tile origin), y, x
-    (image coordinates) and gray. Each (image, tile) group is one tile, bounded by the tile size. The detector
-    is built once per Python worker and called with the tile as a 2-D array; it returns
+    The detector is built once per task and called with each tile as a 2-D array; it returns
     (class_id, confidence, x1, y1, x2, y2) in tile coordinates.
     """
-    cache: dict = {}
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        if "detector" not in cache:
-            cache["detector"] = detector_factory()
-        detector = cache["detector"]
-        x0, y0 = int(pdf["x0"].iloc[0]), int(pdf["y0"].iloc[0])
-        h = int((pdf["y"] - y0).max()) + 1
-        w = int((pdf["x"] - x0).max()) + 1
-        tile = np.zeros((h, w), dtype=np.float64)
-        tile[(pdf["y"] - y0).to_numpy(), (pdf["x"] - x0).to_numpy()] = pdf["gray"].to_numpy(dtype=np.float64)
-        rows = []
-        for class_id, conf, bx1, by1, bx2, by2 in detector(tile):
-            if conf >= confidence:
-                rows.append(
-                    (pdf["image_id"].iloc[0], int(pdf["tile_row"].iloc[0]), int(pdf["tile_col"].iloc[0]),
-                     int(class_id), class_names[int(class_id)], float(conf),
-                     float(bx1 + x0), float(by1 + y0), float(bx2 + x0), float(by2 + y0))
-                )
-        return pd.DataFrame(
-            rows,
-            columns=["image_id", "tile_row", "tile_col", "class_id", "class_name", "confidence", "x1", "y1", "x2", "y2"],
-        )
 
-    return tile_pixels.groupBy("image_id", "tile_row", "tile_col").applyInPandas(run, SCORED_BOX_SCHEMA)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        detector = detector_factory()
+        for batch in batches:
+            boxes = []
+            for tile in batch.to_pylist():
+                x0, y0 = tile["x0"], tile["y0"]
+                for class_id, found, x1, y1, x2, y2 in detector(tile_array(tile["fragments"], x0, y0)):
+                    if found >= confidence:
+                        place = dict(x1=float(x1 + x0), y1=float(y1 + y0), x2=float(x2 + x0), y2=float(y2 + y0))
+                        kind = dict(class_id=int(class_id), class_name=class_names[int(class_id)], confidence=float(found))
+                        boxes.append({c: tile[c] for c in TILE[:3]} | kind | place)
+            yield pa.RecordBatch.from_pylist(boxes, SCORED_BOXES)
+
+    return tiles.mapInArrow(run, SCORED_BOX_SCHEMA)
 
 
 def bright_spot_detector(threshold: float = 200.0, min_pixels: int = 2) -> Detector:

@@ -235,3 +235,22 @@ def scene_summary(results: DataFrame) -> DataFrame:
     return g.select(level.alias("level"), "year", "location", "scenes", "detections", "valid_tiles",
                     "mean_detections", "mean_rate_per_tile")
 
+
+def inference_summary(images: DataFrame) -> DataFrame:
+    """Results of a detection run by location, by year and overall, from one row (location, year, total, tiles) per image.
+
+    Means weigh every image or tile the same. Without tiles the rate per tile is 0.
+    """
+    sums = images.groupingSets([["location"], ["year"], []], "location", "year").agg(
+        F.grouping_id().alias("level"),
+        F.count(F.lit(1)).alias("images"),
+        F.sum("total").cast("bigint").alias("detections"),
+        F.sum("tiles").cast("bigint").alias("valid_tiles"),
+    )
+    per_tile = F.coalesce(F.try_divide(F.col("detections").cast("double"), F.col("valid_tiles")), F.lit(0.0))
+    level = F.when(F.col("level") == 1, "location").when(F.col("level") == 2, "year").otherwise("all")
+    return sums.where("images > 0").select(
+        level.alias("level"), "location", "year", "images", "detections",
+        (F.col("detections") / F.col("images")).alias("avg_detections_per_image"),
+        "valid_tiles", per_tile.alias("avg_detections_per_tile"),
+    )

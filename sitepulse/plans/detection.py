@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.operators import detection, imagery
+from sitepulse.operators import detection, frames, imagery
 from sitepulse.operators.detection import CONFIDENCE, IOU_LIMIT, TILE_OVERLAP, TILE_SIZE, TILED_DATASETS
 from sitepulse.operators.imagery import CLASSES
 from sitepulse.plans.imagery import LATEST_CTE
@@ -84,6 +84,24 @@ def tiled_detection_counts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(paths["images"]).select(*TILED_COUNT_COLUMNS)
 
 
+# Site-years whose photos are known to be wrong.
+EXCLUDED_SITE_YEARS = [("tanjung_arwa", 2017), ("saltmere", 2023)]
+
+
+def site_inference_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Results of the tiled detection run by site, by year and overall, without the site-years known to be wrong.
+
+    The results per image are stored in two parts, kept and excluded, and summarised from the store.
+    """
+    counts = tiled_detection_counts(spark, root).where("location IS NOT NULL AND year IS NOT NULL")
+    excluded = spark.createDataFrame(EXCLUDED_SITE_YEARS, "location string, year int")
+    out = new_work_dir(spark, "inference-results")
+    kept = frames.exclude_observations(counts, excluded, ["location", "year"])
+    kept.write.parquet(f"{out}/kept")
+    counts.join(excluded, ["location", "year"], "left_semi").write.parquet(f"{out}/excluded")
+    return frames.inference_summary(spark.read.schema(kept.schema).parquet(f"{out}/kept"))
+
+
 def image_detection_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per-image class totals of raw boxes above the confidence cut, before suppression; empty images kept."""
     return detection.raw_detection_stats(read_table(spark, root, "detections"), _tiled_images(spark, root))
@@ -208,3 +226,15 @@ SELECT t.image_id, t.location, t.year, l.total_detections AS full, t.total AS ti
   100.0 * (t.total - l.total_detections) / greatest(l.total_detections, 1) AS improvement_pct
 FROM tiled t JOIN latest l ON l.dataset = t.dataset AND l.location = t.location AND l.year = t.year AND l.image = t.image
 """
+
+SITE_INFERENCE_SUMMARY_SQL = f"""
+WITH {TILED_CTE},
+r AS (
+  SELECT location, year, total, tiles FROM tiled WHERE location IS NOT NULL AND year IS NOT NULL
+    AND (location, year) NOT IN ({', '.join(f"('{location}', {year})" for location, year in EXCLUDED_SITE_YEARS)})
+)
+SELECT CASE WHEN grouping(year) = 0 THEN 'year' WHEN grouping(location) = 0 THEN 'location' ELSE 'all' END AS level,
+  location, year, count(*)::BIGINT AS images, sum(total)::BIGINT AS detections, sum(total) / count(*) AS avg_detections_per_image,
+  sum(tiles)::BIGINT AS valid_tiles, coalesce(sum(total) / nullif(sum(tiles), 0), 0) AS avg_detections_per_tile
+FROM r GROUP BY GROUPING SETS ((location), (year), ()) HAVING count(*) > 0
+"""

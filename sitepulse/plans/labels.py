@@ -57,14 +57,43 @@ def label_class_shares(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remap_classes(spark: SparkSession, root: str) -> DataFrame:
-    """Labels of the retail, industrial and city training sets, renumbered by class name, for images that exist."""
-    classes = sorted({name for names in labels.TRAINING_SETS.values() for name in names})
-    parsed = labels.parse_oriented_lines(read_table(spark, root, "label_lines"), classes)
-    return labels.remap(parsed).join(read_table(spark, root, "images").select("image_id"), "image_id", "left_semi").select(
+    """Labels of the retail, industrial and city training sets, renumbered by class name, for images that exist.
+
+    The sets are written with their labels, lists of images and a report, and the labels returned from the store.
+    """
+    out = new_work_dir(spark, "training-sets")
+    write_training_sets(read_table(spark, root, "label_lines"), read_table(spark, root, "images"), out)
+    return spark.read.schema(TRAINING_LABELS).parquet(f"{out}/labels").select(
         "target", "split", "image_id", "line_no", "class_id", "class_name", "coords"
     )
 
 
+TRAINING_LABELS = (
+    "image_id string, line_no int, class_id int, class_name string, coords array<double>, target string, split string"
+)
+
+
+def write_training_sets(lines: DataFrame, images: DataFrame, out: str) -> None:
+    """Write ``labels`` and ``images`` per training set and split, and a ``report`` of both, under the new folder ``out``.
+
+    The report counts the images and objects of each set and split, and the labelled images that it skips: those without an
+    object of the set's classes, and those whose image does not exist.
+    """
+    classes = sorted({name for names in labels.TRAINING_SETS.values() for name in names})
+    kept = labels.remap(labels.parse_oriented_lines(lines, classes)).join(images.select("image_id"), "image_id", "left_semi")
+    kept.select(*(field.split()[0] for field in TRAINING_LABELS.split(", "))).write.partitionBy("target", "split").parquet(f"{out}/labels")
+    stored = lines.sparkSession.read.schema(TRAINING_LABELS).parquet(f"{out}/labels")
+    listed = stored.groupBy("target", "split", "image_id").agg(F.count(F.lit(1)).alias("objects"))
+    listed.write.partitionBy("target", "split").parquet(f"{out}/images")
+    labelled = lines.groupBy("split").agg(F.count_distinct("image_id").alias("labelled"))
+    targets = F.explode(F.array(*map(F.lit, labels.TRAINING_SETS)))
+    sums = listed.groupBy("target", "split").agg(F.count(F.lit(1)).alias("images_kept"), F.sum("objects").alias("objects_kept"))
+    report = labelled.withColumn("target", targets).join(sums, ["target", "split"], "left").na.fill(0)
+    report.select(
+        "target", "split", "images_kept", "objects_kept", (F.col("labelled") - F.col("images_kept")).alias("images_skipped")
+    ).write.parquet(f"{out}/report")
+
+
 _CLASSES_SQL = ", ".join(f"'{c}'" for c in PORT_CLASSES)
 _STRIDE = LABEL_TILE_SIZE - LABEL_TILE_OVERLAP
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from sitepulse.operators import indicators, sentiment
+from sitepulse.operators import frames, indicators, sentiment
+from sitepulse.session import materialised
 from sitepulse.sources.tables import read_table
 
 
@@ -66,6 +68,36 @@ def extreme_sentiment_months(spark: SparkSession, root: str) -> DataFrame:
     return sentiment.extremes(sentiment.monthly_sentiment(_scored(spark, root)))
 
 
+HISTORY = ("2017-01-01", "2024-12-01")  # first and last month of the sentiment history
+NO_NEWS_SCORE = 0.15  # baseline when there are no stories at all
+
+
+def keyword_sentiment_history(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly news sentiment of every search keyword without gaps, stored and returned from the store.
+
+    Months without stories of the keyword take the mean score of all stories, marked as modeled.
+    """
+    articles = read_table(spark, root, "articles")
+    scores = _scored(spark, root).where(F.col("title").isNotNull()).select("url", "published_at", "score")
+    mean = scores.agg(F.avg("score")).first()[0]
+    months = F.sequence(*[F.lit(month).cast("date") for month in HISTORY], F.expr("INTERVAL 1 MONTH"))
+    baseline = articles.select("keyword").distinct().select(
+        "keyword", F.explode(months).alias("month"), F.lit(NO_NEWS_SCORE if mean is None else mean).alias("sentiment_score"),
+        F.lit(0).cast("bigint").alias("article_count"), F.lit("modeled").alias("data_source"),
+    )
+    observed = articles.select("keyword", "url").distinct().join(scores, "url").groupBy(
+        "keyword", F.trunc("published_at", "month").alias("month")
+    ).agg(F.avg("score").alias("sentiment_score"), F.count(F.lit(1)).alias("article_count"))
+    rows = frames.overlay_observed(baseline, observed, ["keyword", "month"], ["sentiment_score", "article_count"])
+    order = Window.partitionBy("keyword").orderBy("month")
+    history = rows.select(
+        "keyword", F.date_add("month", 14).alias("date"), "sentiment_score", "article_count", "data_source",
+        sentiment.sentiment_label(F.col("sentiment_score")).alias("label"),
+        *[F.avg("sentiment_score").over(order.rowsBetween(1 - n, 0)).alias(f"ma{n}") for n in (3, 6)],
+    )
+    return materialised(history, "keyword-sentiment")
+
+
 # Article selection used by the news job: period, language, keywords and stories kept per keyword.
 ARTICLE_WINDOW = ("2020-01-01 00:00:00", "2023-01-01 00:00:00")
 ARTICLE_LANG = "en"
@@ -203,3 +235,24 @@ SELECT keyword, rank, article_id, published_at, title, url FROM (
     AND lower(lang) = '{ARTICLE_LANG}' AND keyword IN ({_KW_SQL})
 ) WHERE rank <= {ARTICLES_PER_KEYWORD}
 """
+
+KEYWORD_SENTIMENT_HISTORY_SQL = f"""
+WITH {SCORED_CTE},
+s AS (SELECT url, published_at, score FROM scored WHERE title IS NOT NULL),
+months AS (SELECT unnest(generate_series(DATE '{HISTORY[0]}', DATE '{HISTORY[1]}', INTERVAL 1 MONTH))::DATE AS month),
+k AS (SELECT DISTINCT keyword FROM articles),
+o AS (
+  SELECT keyword, date_trunc('month', published_at)::DATE AS month, avg(score) AS score, count(*) AS n
+  FROM (SELECT DISTINCT keyword, url FROM articles) JOIN s USING (url) GROUP BY ALL
+),
+h AS (
+  SELECT k.keyword, months.month, coalesce(o.score, (SELECT avg(score) FROM s), {NO_NEWS_SCORE}) AS score, o.n
+  FROM k CROSS JOIN months LEFT JOIN o ON o.keyword = k.keyword AND o.month = months.month
+)
+SELECT keyword, (month + INTERVAL 14 DAY)::DATE AS date, score AS sentiment_score, coalesce(n, 0)::BIGINT AS article_count,
+  CASE WHEN n IS NULL THEN 'modeled' ELSE 'observed' END AS data_source,
+  CASE WHEN score <= -1 THEN NULL WHEN score <= -0.3 THEN 'negative' WHEN score <= 0.3 THEN 'neutral' ELSE 'positive' END AS label,
+  avg(score) OVER (PARTITION BY keyword ORDER BY month ROWS 2 PRECEDING) AS ma3,
+  avg(score) OVER (PARTITION BY keyword ORDER BY month ROWS 5 PRECEDING) AS ma6
+FROM h
+"""

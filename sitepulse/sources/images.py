@@ -6,19 +6,25 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PIXEL_SCHEMA = "image_id string, y int, x int, r int, g int, b int"
 
 
-def scan_images(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
+PHOTOS = "*.{[jJ][pP][gG],[pP][nN][gG]}"
+
+
+def scan_images(spark: SparkSession, folder: str, recursive: bool = True, pattern: str = "*", drop_invalid: bool = True) -> DataFrame:
     """Every readable image under ``folder``: path, image_id (file name without extension), width, height,
-    channels and the decoded bytes (row-major, BGR or BGRA order). Files the image source cannot decode are dropped."""
+    channels and the decoded bytes (row-major, BGR or BGRA order). Files the image source cannot decode are dropped, or
+    kept with a width of -1."""
     df = (
         spark.read.format("image")
-        .option("dropInvalid", True)
+        .option("dropInvalid", drop_invalid)
         .option("recursiveFileLookup", recursive)
+        .option("pathGlobFilter", pattern)
         .load(folder)
     )
     return df.select(
@@ -31,6 +37,26 @@ def scan_images(spark: SparkSession, folder: str, recursive: bool = True) -> Dat
     )
 
 
+def band_sums(images: DataFrame) -> DataFrame:
+    """(path, width, height, red, green, blue): size of every image of ``scan_images`` and the sum of each band.
+
+    Single-band images count in all three; an image that could not be decoded has NULL sums.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = []
+            for width, channels, data in zip(*(batch.column(c).to_pylist() for c in ("width", "channels", "data"))):
+                bands = np.frombuffer(data, np.uint8).reshape(-1, channels).sum(0, dtype=np.int64) if width > 0 else [None]
+                sums.append(list(bands[2::-1]) if len(bands) > 2 else [bands[0]] * 3)
+            columns = [pa.array([row[n] for row in sums], pa.int64()) for n in range(3)]
+            sizes = [batch.column(c) for c in ("path", "width", "height")]
+            yield pa.RecordBatch.from_arrays([*sizes, *columns], ["path", "width", "height", "red", "green", "blue"])
+
+    rows = images.select("path", "width", "height", "channels", "data")
+    return rows.mapInArrow(add, "path string, width int, height int, red bigint, green bigint, blue bigint")
+
+
 def _line_pixels(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         parts = []

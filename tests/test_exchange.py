@@ -10,8 +10,8 @@ import os
 import numpy as np
 import pytest
 
-from sitepulse.operators import forecast, frames
-from sitepulse.plans import exchange
+from sitepulse.operators import detection, forecast, frames
+from sitepulse.plans import exchange, labels
 from sitepulse.sources import files
 from sitepulse.sources.sinks import write_text_files
 
@@ -118,3 +118,39 @@ def test_forecasts_feed_later_ones(spark):
         row = found["a", step]
         assert abs(row.forecast - known[-1]) < 1e-9 and row.date == day + dt.timedelta(days=89 + step)
         assert abs(row.change_pct - 100 * (known[-1] / known[89] - 1)) < 1e-9
+
+
+def test_bad_label_lines_cost_only_themselves(spark, scratch):
+    write(scratch, {
+        "in/train/labels/a_tile_1_tile_0_0.txt": "0 0.5 0.5 0.2 0.5\n\n2 .1 1 1e-1 0.1\n0 0.5\n0.5 1 1 1 1\n",
+        "in/train/labels/a_tile_1_tile_0_9.txt": "x\n",
+    })
+    row = exchange.training_image_manifest(spark, f"{scratch}/in", f"{scratch}/out").collect()
+    assert [tuple(r)[:6] for r in row] == [("train", "a_tile_1", 2, 2, 3, {0: 1, 2: 1})] and abs(row[0].mean_area - 0.055) < 1e-12
+    bad = spark.read.parquet(f"{scratch}/out/bad_lines").collect()
+    assert sorted((r.tile[-1], r.line_no, r.line) for r in bad) == [("0", 4, "0 0.5"), ("0", 5, "0.5 1 1 1 1"), ("9", 1, "x")]
+
+
+def test_training_sets_are_written_with_lists_and_report(spark, scratch):
+    box = "1 2 3 4 5 6 7 8"
+    rows = [("train", "a", 1, f"{box} Car 1"), ("train", "a", 2, f"{box} ship"), ("train", "b", 1, f"{box} truck"), ("val", "gone", 1, f"{box} car")]
+    lines = spark.createDataFrame(rows, "split string, image_id string, line_no int, line string")
+    labels.write_training_sets(lines, spark.createDataFrame([("a",), ("b",)], "image_id string"), f"{scratch}/sets")
+    report = {tuple(r) for r in spark.read.parquet(f"{scratch}/sets/report").collect()}
+    assert report == {
+        ("retail", "train", 1, 1, 1), ("city", "train", 2, 2, 0), ("industrial", "train", 0, 0, 2),
+        ("retail", "val", 0, 0, 1), ("city", "val", 0, 0, 1), ("industrial", "val", 0, 0, 1),
+    }
+    assert {(r.target, r.image_id, r.objects) for r in spark.read.parquet(f"{scratch}/sets/images").collect()} == {
+        ("retail", "a", 1), ("city", "a", 1), ("city", "b", 1),
+    }
+
+
+def test_tiles_travel_as_fragments(spark):
+    pixels = [("i", t, 0, 10 * t, 5, 5 + y, 10 * t + x, 100 * t + 10 * y + x) for t in range(3) for y in range(4) for x in range(6)]
+    table = spark.createDataFrame(pixels, "image_id string, tile_row int, tile_col int, x0 int, y0 int, y int, x int, gray int")
+    tiles = detection.packed_tiles(table.repartition(3)).collect()
+    for tile in tiles:
+        expected = 100 * tile.tile_row + 10 * np.arange(4)[:, None] + np.arange(6)
+        assert len(tile.fragments) <= 3 and (detection.tile_array(tile.fragments, tile.x0, tile.y0) == expected).all()
+    assert len(tiles) == 3
