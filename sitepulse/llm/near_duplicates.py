@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.llm.common import chunks_by_size, read_table, stored
+from sitepulse.session import remove_work_dirs
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -307,6 +308,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     # Stored before the join, so that the join can split a large group of copies over several tasks.
     copies = stored(sketched.groupBy("mark_a", "mark_b").agg(F.min("doc_id").alias("copy_of")), "copies")
     members = stored(sketched.join(copies, ["mark_a", "mark_b"]).select("doc_id", "copy_of", "bands"), "members")
+    remove_work_dirs(sketched)
+    remove_work_dirs(copies)
     banded = members.filter("doc_id = copy_of").select("doc_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
     banded = stored(banded.join(shared, "band"), "bands")
@@ -316,6 +319,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     found = stored(links(first_pairs(banded), sets), "links")
     more = stored(links(remaining_pairs(banded, components(found), sets), sets), "links")
     labels = components(found.union(more))
+    remove_work_dirs(sets)
     labelled = members.join(labels.withColumnRenamed("node", "copy_of"), "copy_of", "left")
     classes = labelled.select("doc_id", F.coalesce("label", "copy_of").alias("class_id"))
     alone = docs.filter(F.col("text").isNull() & F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"))
