@@ -161,7 +161,7 @@ def in_order(docs: DataFrame) -> DataFrame:
         return pa.array([[a, b] if first else [a] for a, b, first in zip(own.tolist(), before.tolist(), leads.tolist())], pa.list_(pa.int32()))
 
     dealt = rows.select("doc_id", "text", F.posexplode(ranges_of("doc_id")).alias("guest", "part"))
-    return dealt.repartition(ranges, "part").sortWithinPartitions("part", "guest", "doc_id", "text")
+    return dealt.repartitionById(max(len(bounds), 1), "part").sortWithinPartitions("part", "guest", "doc_id", "text")
 
 
 def compare_edited(docs: DataFrame) -> DataFrame:
