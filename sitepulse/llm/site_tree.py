@@ -4,8 +4,12 @@ All pages of a host are merged into one tree, whose nodes are the paths of eleme
 tree knows on how many pages it occurs, and how varied its presentation (the elements below it) and its content are there.
 Their entropy is the node's importance: template parts repeat from page to page and come near 0, articles near 1. Branches
 of low importance are removed from each page, together with elements whose name, role or class declares them to be
-menus, headers, footers, sidebars, notices, adverts, forms or comments. An ``article`` or ``main`` element is never
-removed for its importance, so that copies of a page keep their text.
+menus, headers, footers, sidebars, notices, adverts, forms or comments. A class declares this only as a whole name:
+``site-footer`` does, ``social-science`` does not.
+
+An ``article`` or ``main`` element is never removed for its importance. Inside it only elements with a class, such as a
+box that invites to share the page, can be template parts. They are counted once per page title, so that copies of one
+article do not turn its own parts into a template.
 
 Only node statistics are shuffled, counted before they leave a task.
 """
@@ -33,7 +37,8 @@ TAG = re.compile(
 )
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 SPACES = re.compile(r"\s+")
-WORD = re.compile(r"[a-z]+")
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+TITLE = re.compile(r"<title[^>]*>([^<]*)", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title noscript iframe template xmp".split())
@@ -48,6 +53,11 @@ CLASSES = set(
     "disqus footer masthead menu modal nav navbar navigation newsletter notice notification popup promo related reply "
     "replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that may stand beside those above in a class name without changing what it declares.
+CLASS_PARTS = set(
+    "area articles bar block body bottom box container content entry global group heading inner item items left links list "
+    "main outer page panel post posts primary right row secondary section site slot stories title top unit wrap wrapper".split()
+)
 # Elements that an opening element of the same group closes.
 CLOSES = {
     "li": ("li", {"ul", "ol", "menu"}),
@@ -63,16 +73,24 @@ CLOSES = {
 class Node:
     """An open element: its path in the site tree, and whether it lies in the main text or in a removed part."""
 
-    __slots__ = ("name", "path", "main", "removed", "children", "text", "holds_main")
+    __slots__ = ("name", "path", "main", "removed", "children", "content", "counted", "wrapper")
 
-    def __init__(self, name: str, path: int, main: bool, removed: bool) -> None:
+    def __init__(self, name: str, path: int, main: bool, removed: bool, counted: bool, wrapper: int | None = None) -> None:
         self.name, self.path, self.main, self.removed = name, path, main, removed
+        self.counted = counted  # whether the site tree judges the element
+        self.wrapper = wrapper  # place of its tag in the page, if it is removed for its class alone
         self.children: list[str] = []
-        self.text: list[str] = []
-        self.holds_main = name in ("", "html", "body")
+        self.content: list[str] = []
+
 
+def declares_removable(class_name: str) -> bool:
+    """Whether a class name consists of a listed word and, at most, words that add nothing to it."""
+    words = {word.lower() for word in WORD.findall(class_name)}
+    return not words.isdisjoint(CLASSES) and words <= CLASSES | CLASS_PARTS
 
-def declared_removable(name: str, attributes: str, in_main: bool) -> bool:
+
+def removable_by_name(name: str, attributes: str, in_main: bool) -> bool:
+    """Whether the element's name, role or visibility declares it to be no part of the main text."""
     if name in REMOVED or (name == "header" and not in_main):
         return True
     if not attributes or name in ("html", "body", "article", "main"):
@@ -81,23 +99,38 @@ def declared_removable(name: str, attributes: str, in_main: bool) -> bool:
         key, value = key.lower(), "".join(values).lower()
         if key == "hidden" or (key == "role" and value in ROLES) or (key == "aria-hidden" and value == "true"):
             return True
-        if key in ("class", "id") and any(w in CLASSES for w in WORD.findall(value)):
-            return True
     return False
 
 
+def removable_by_class(name: str, attributes: str, in_main: bool) -> bool:
+    """Whether a class or id declares the element removable; an outermost ``article`` or ``main`` never is."""
+    if not attributes or name in ("html", "body") or (name in ("article", "main") and not in_main):
+        return False
+    return any(
+        declares_removable(class_name)
+        for key, *values in ATTRIBUTE.findall(attributes)
+        if key.lower() in ("class", "id")
+        for class_name in "".join(values).split()
+    )
+
+
 def class_of(attributes: str) -> str:
     found = re.search(r"\bclass\s*=\s*[\"']?([^\"'>]*)", attributes) if attributes else None
     return " ".join(sorted(re.sub(r"\d+", "", found[1]).split())) if found else ""
 
 
-def read_page(page: str, unimportant: frozenset = frozenset(), nodes: dict | None = None) -> str:
-    """The main text of a page; ``nodes`` collects (presentation, content) of every element beside the main text.
+def read_page(
+    page: str, unimportant: frozenset = frozenset(), nodes: dict | None = None, wrappers: frozenset = frozenset()
+) -> str:
+    """The main text of a page; ``nodes`` collects (presentation, content, inside the main text) of its elements.
 
-    White space inside a block becomes one space, and blocks are joined by one space.
+    White space inside a block becomes one space, and blocks are joined by one space. A page without any text left is
+    read again without the class names of elements around its ``article``, ``main`` or ``h1``, whose places are
+    ``wrappers``.
     """
-    root = Node("", 0, False, False)
+    root = Node("", 0, False, False, False)
     stack, blocks, block = [root], [], []
+    around_main: set[int] = set()
     at = 0
 
     def close_block() -> None:
@@ -110,8 +143,8 @@ def read_page(page: str, unimportant: frozenset = frozenset(), nodes: dict | Non
         if raw:
             node = stack[-1]
             text = html.unescape(raw) if "&" in raw else raw
-            if nodes is not None and not node.main:
-                node.text.append(text)
+            if nodes is not None:
+                node.content.append(SPACES.sub(" ", text))
             if not node.removed:
                 block.append(text)
 
@@ -119,11 +152,12 @@ def read_page(page: str, unimportant: frozenset = frozenset(), nodes: dict | Non
         node = stack.pop()
         if node.name not in INLINE and not node.removed:
             close_block()
-        if nodes is not None and not node.main:
-            text = "".join(node.text)
-            if not node.holds_main:
-                nodes.setdefault(node.path, []).append((" ".join(node.children), text))
-            stack[-1].text.append(text)
+        if nodes is not None:
+            # Parents take the hash, so that the work does not grow with the depth of a page.
+            content = xxhash.xxh64_hexdigest("".join(node.content)) if node.content else ""
+            if node.counted:
+                nodes.setdefault((node.path, node.main), []).append((" ".join(node.children), content))
+            stack[-1].content.append(content)
 
     while match := TAG.search(page, at):
         add_text(page[at : match.start()])
@@ -155,17 +189,22 @@ def read_page(page: str, unimportant: frozenset = frozenset(), nodes: dict | Non
             if not stack[-1].removed:
                 close_block()
         parent = stack[-1]
-        if nodes is not None and not parent.main:
+        if nodes is not None:
             parent.children.append(name)
         if name in VOID or attributes.endswith("/") and name not in INLINE | {"p", "div", "article", "section"}:
             continue
         main = parent.main or name in ("article", "main")
         if main and not parent.main:
             for node in stack:
-                node.holds_main = True
-        path = xxhash.xxh64_intdigest(f"{name}.{class_of(attributes)}", parent.path) >> 1
-        removed = parent.removed or declared_removable(name, attributes, main) or (not main and path in unimportant)
-        stack.append(Node(name, path, main, removed))
+                node.counted = False
+        if parent.removed and name in ("article", "main", "h1"):
+            around_main.update(node.wrapper for node in stack if node.wrapper is not None)
+        class_name = class_of(attributes)
+        path = xxhash.xxh64_intdigest(f"{name}.{class_name}", parent.path) >> 1
+        counted = name not in ("html", "body", "article", "main") and (not main or class_name != "")
+        removed = parent.removed or removable_by_name(name, attributes, main) or (counted and path in unimportant)
+        by_class = match.start() not in wrappers and removable_by_class(name, attributes, parent.main)
+        stack.append(Node(name, path, main, removed or by_class, counted, match.start() if by_class else None))
         if name in RAW:
             end = re.compile(f"</{re.escape(name)}\\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
@@ -174,6 +213,8 @@ def read_page(page: str, unimportant: frozenset = frozenset(), nodes: dict | Non
     while len(stack) > 1:
         pop()
     close_block()
+    if not blocks and around_main and nodes is None:
+        return read_page(page, unimportant, wrappers=wrappers | around_main)
     return " ".join(blocks)
 
 
@@ -188,23 +229,32 @@ def host_of(url):
 
 
 def tree_nodes(pages: DataFrame) -> DataFrame:
-    """(host, path, presentation, content, pages): how often a node had which presentation and content."""
+    """(host, path, title, presentation, content, pages): how often a node had which presentation and content.
+
+    ``title`` is the hash of the page's title for nodes inside the main text, and null for those beside it.
+    """
 
     def read(batches):
         for batch in batches:
             seen: Counter = Counter()
             for host, page in zip(batch["host"], batch["html"]):
                 nodes: dict = {}
+                title = None
                 if isinstance(page, str):
                     read_page(page, nodes=nodes)
-                for path, found in nodes.items():
+                    title = TITLE.search(page)
+                title = xxhash.xxh64_intdigest(title[1].strip() if title else "") >> 1
+                for (path, main), found in nodes.items():
                     shapes = xxhash.xxh64_intdigest("|".join(shape for shape, _ in found)) >> 1
-                    texts = xxhash.xxh64_intdigest("|".join(SPACES.sub(" ", text) for _, text in found)) >> 1
-                    seen[host, path, shapes, texts] += 1
-            rows = [(*key, count) for key, count in seen.items()]
-            yield pd.DataFrame(rows, columns=["host", "path", "presentation", "content", "pages"])
-
-    schema = "host string, path bigint, presentation bigint, content bigint, pages bigint"
+                    texts = xxhash.xxh64_intdigest("|".join(text for _, text in found)) >> 1
+                    seen[host, path, title if main else None, shapes, texts] += 1
+            columns = list(zip(*((*key, count) for key, count in seen.items()))) or [()] * 6
+            names = ["host", "path", "title", "presentation", "content", "pages"]
+            yield pd.DataFrame(
+                {n: pd.Series(c, dtype="object" if n == "host" else "Int64") for n, c in zip(names, columns)}
+            )
+
+    schema = "host string, path bigint, title bigint, presentation bigint, content bigint, pages bigint"
     return pages.select(host_of(F.col("url")).alias("host"), "html").mapInPandas(read, schema)
 
 
@@ -213,16 +263,26 @@ def unimportant_nodes(nodes: DataFrame) -> DataFrame:
 
     Importance is the larger of both entropies, as a share of the entropy of all-different pages.
     """
+    importance = node_importance(nodes)
+    low = importance.filter((F.col("pages") >= MIN_PAGES) & (F.greatest("presentation", "content") < MIN_IMPORTANCE))
+    return low.groupBy("host").agg(F.collect_list("path").alias("paths"))
+
+
+def node_importance(nodes: DataFrame) -> DataFrame:
+    """(host, path, pages, presentation, content): entropies of every node, from 0 (always equal) to 1 (never).
+
+    Inside the main text, pages of one title that agree in a node count as one page.
+    """
+    per_title = nodes.groupBy("host", "path", "title", "presentation", "content").agg(F.sum("pages").alias("pages"))
+    counted = per_title.withColumn("pages", F.when(F.col("title").isNull(), F.col("pages")).otherwise(1))
 
     def entropy(feature: str) -> DataFrame:
-        counts = nodes.groupBy("host", "path", feature).agg(F.sum("pages").alias("n"))
+        counts = counted.groupBy("host", "path", feature).agg(F.sum("pages").alias("n"))
         total = F.sum("n")
         bits = F.log2(total) - F.sum(F.col("n") * F.log2("n")) / total
         return counts.groupBy("host", "path").agg(total.alias("pages"), F.try_divide(bits, F.log2(total)).alias(feature))
 
-    both = entropy("presentation").join(entropy("content").drop("pages"), ["host", "path"])
-    low = both.filter((F.col("pages") >= MIN_PAGES) & (F.greatest("presentation", "content") < MIN_IMPORTANCE))
-    return low.groupBy("host").agg(F.collect_list("path").alias("paths"))
+    return entropy("presentation").join(entropy("content").drop("pages"), ["host", "path"])
 
 
 def main_text(pages: DataFrame) -> DataFrame:
