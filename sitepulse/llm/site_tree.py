@@ -73,11 +73,12 @@ CLOSES = {
 class Node:
     """An open element: its path in the site tree, and whether it lies in the main text or in a removed part."""
 
-    __slots__ = ("name", "path", "main", "removed", "children", "content", "counted", "wrapper")
+    __slots__ = ("name", "path", "main", "removed", "children", "content", "counted", "read", "wrapper")
 
     def __init__(self, name: str, path: int, main: bool, removed: bool, counted: bool, wrapper: int | None = None) -> None:
         self.name, self.path, self.main, self.removed = name, path, main, removed
         self.counted = counted  # whether the site tree judges the element
+        self.read = counted  # whether it judges this element or one around it
         self.wrapper = wrapper  # place of its tag in the page, if it is removed for its class alone
         self.children: list[str] = []
         self.content: list[str] = []
@@ -143,7 +144,7 @@ def read_page(
         if raw:
             node = stack[-1]
             text = html.unescape(raw) if "&" in raw else raw
-            if nodes is not None:
+            if nodes is not None and node.read:
                 node.content.append(SPACES.sub(" ", text))
             if not node.removed:
                 block.append(text)
@@ -152,7 +153,7 @@ def read_page(
         node = stack.pop()
         if node.name not in INLINE and not node.removed:
             close_block()
-        if nodes is not None:
+        if nodes is not None and node.read:
             # Parents take the hash, so that the work does not grow with the depth of a page.
             content = xxhash.xxh64_hexdigest("".join(node.content)) if node.content else ""
             if node.counted:
@@ -189,14 +190,14 @@ def read_page(
             if not stack[-1].removed:
                 close_block()
         parent = stack[-1]
-        if nodes is not None:
+        if nodes is not None and parent.read:
             parent.children.append(name)
         if name in VOID or attributes.endswith("/") and name not in INLINE | {"p", "div", "article", "section"}:
             continue
         main = parent.main or name in ("article", "main")
         if main and not parent.main:
             for node in stack:
-                node.counted = False
+                node.counted = node.read = False
         if parent.removed and name in ("article", "main", "h1"):
             around_main.update(node.wrapper for node in stack if node.wrapper is not None)
         class_name = class_of(attributes)
@@ -205,6 +206,7 @@ def read_page(
         removed = parent.removed or removable_by_name(name, attributes, main) or (counted and path in unimportant)
         by_class = match.start() not in wrappers and removable_by_class(name, attributes, parent.main)
         stack.append(Node(name, path, main, removed or by_class, counted, match.start() if by_class else None))
+        stack[-1].read |= parent.read
         if name in RAW:
             end = re.compile(f"</{re.escape(name)}\\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
