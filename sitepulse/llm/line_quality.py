@@ -3,10 +3,11 @@
 Lines are normalised and hashed, and every line is counted once per distinct document of its host. Lines found in too
 many documents are template text and are removed; a document that consists mostly of such lines is rejected.
 
-Copies of one document must not turn its own lines into template text. Each document therefore carries a content mark
-(the smallest hash over its eight-word windows), which exact copies share always and near copies mostly. A line counts
-as template text when it occurs with more than ``line_limit`` distinct marks and these make up at least
-``DISTINCT_SHARE`` of the different texts that hold it. Equal texts count once, so no number of copies hides a template.
+Copies of one document must not turn its own lines into template text. Equal texts therefore count once, and near copies
+of several others not at all: a text counts only if enough of it is its own, that is, if at least ``OWN_SHARE`` of its
+eight-word windows are in no more than half as many texts of the host as may share a line. The share is estimated from the
+``SKETCH`` windows with the smallest hashes, and only for texts that hold a frequent line. Documents that repeat one long
+block beside some words of their own do count, so the block is found to be template text, however many copies there are.
 
 Everything runs as DataFrame expressions. Per-document work stays inside the row; only line hashes are shuffled.
 """
@@ -24,7 +25,8 @@ WINDOW = 8  # words in a repeated window
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 LINE_LIMIT = 10  # distinct documents of a host that may share a line
-DISTINCT_SHARE = 0.3
+OWN_SHARE = 0.2
+SKETCH = 64
 MIN_LEFT_SHARE = 0.3  # share of the characters in lines that must remain
 
 
@@ -89,7 +91,7 @@ def words_in_repeated_windows(hashes: Column) -> Column:
 
 
 def document_measures(docs: DataFrame) -> DataFrame:
-    """One row per input row: word and line measures, host, content mark and the hashed lines with their lengths."""
+    """One row per input row: word and line measures, host, smallest window hashes and the hashed lines with their lengths."""
     rows = docs.select(
         F.col("doc_id"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host"), whole_text().alias("text")
     )
@@ -107,7 +109,7 @@ def document_measures(docs: DataFrame) -> DataFrame:
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         words_in_repeated_windows(F.col("windows")).alias("n_repeat_words"),
-        F.coalesce(F.array_min("windows"), F.xxhash64("text")).alias("mark"),
+        F.slice(F.sort_array("windows"), 1, SKETCH).alias("sketch"),
         F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + F.length(x)).alias("line_chars"),
         F.filter(
             F.transform("lines", lambda x: F.struct(line_hash(x).alias("h"), F.length(x).alias("n"))),
@@ -116,15 +118,28 @@ def document_measures(docs: DataFrame) -> DataFrame:
     )
 
 
+def near_copies(texts: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
+    """(text_key) of the ``texts`` (text_key, host, sketch) that have too little text of their own."""
+    windows = F.explode(F.array_distinct(F.transform("sketch", lambda w: F.xxhash64("host", w))))
+    windows = stored(texts.select("text_key", F.size(F.array_distinct("sketch")).alias("size"), windows.alias("w")), "windows")
+    common = windows.groupBy("w").agg(F.count("*").alias("n")).filter(F.col("n") > line_limit // 2).select("w")
+    shared = windows.join(stored(common, "common-windows"), "w").groupBy("text_key", "size").agg(F.count("*").alias("n"))
+    return shared.filter(F.col("n") > (1 - OWN_SHARE) * F.col("size")).select("text_key")
+
+
 def template_lines(measures: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
     """(host, h) of the lines that too many distinct documents of a host share."""
+
+    def frequent(held: DataFrame) -> DataFrame:
+        return held.groupBy("host", "h").agg(F.count("*").alias("n")).filter(F.col("n") > line_limit).select("host", "h")
+
+    texts = measures.withColumn("text_key", F.xxhash64("host", "text_hash"))
     lines = F.explode(F.array_distinct(F.transform("lines", lambda x: x["h"])))
-    held = measures.select("host", "mark", "text_hash", lines.alias("h"))
-    per_mark = held.distinct().groupBy("host", "h", "mark").agg(F.count("*").alias("docs"))
-    per_line = per_mark.groupBy("host", "h").agg(F.count("*").alias("marks"), F.sum("docs").alias("docs"))
-    return per_line.filter(
-        (F.col("marks") > line_limit) & (F.col("marks") >= DISTINCT_SHARE * F.col("docs"))
-    ).select("host", "h")
+    held = texts.select("host", "text_key", lines.alias("h")).distinct()
+    held = stored(held.join(stored(frequent(held), "frequent-lines"), ["host", "h"]), "line-holders")
+    holders = texts.groupBy("text_key", "host").agg(F.first("sketch").alias("sketch"))
+    holders = holders.join(held.select("text_key").distinct(), "text_key", "left_semi")
+    return frequent(held.join(near_copies(holders, line_limit), "text_key", "left_anti"))
 
 
 def judge_documents(docs: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
@@ -149,7 +164,7 @@ def judge_documents(docs: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
     )
     left = F.col("line_chars") - F.coalesce("removed_chars", F.lit(0))
     return (
-        measures.drop("lines", "mark", "host")
+        measures.drop("lines", "sketch", "host")
         .join(removed, "row_id", "left")
         .withColumn("base_failed", failed)
         .withColumn("chars_left", left)

@@ -50,3 +50,17 @@ def test_copies_do_not_hide_a_template_line(spark):
         assert len(kept) == len(texts) and not any(footer in r.text for r in kept)
     near = [words(900, 60).replace("a", "b", i % 7) for i in range(60)]
     assert {r.text for r in line_quality.clean_documents(documents(spark, near)).collect()} == set(near)
+
+
+def test_documents_made_of_one_shared_block_go_but_near_copies_stay(spark):
+    block = words(7000, 160)
+    shared = [f"{block}\n{words(i)}" for i in range(200)]
+    copied = words(8000, 200).split()
+    near = []
+    for i in range(300):  # three words of every copy differ
+        text = [*copied]
+        for k in np.random.default_rng(i).integers(0, 200, 3):
+            text[k] = f"edit{i}"
+        near.append("\n".join(" ".join(text[k : k + 50]) for k in range(0, 200, 50)))
+    verdicts = line_quality.judge_documents(documents(spark, shared + near)).collect()
+    assert {r.doc_id for r in verdicts if r.kept} == set(range(200, 500))
