@@ -104,6 +104,9 @@ BOX_COLUMNS = ["det_id", "image_id", "class_name", "confidence", "x1", "y1", "x2
 
 # Groups up to this many boxes are suppressed by an ordered fold inside one task; larger ones by graph rounds.
 FOLD_GROUP_ROWS = 4096
+# Large groups are suppressed in blocks of falling confidence, the first of about this many boxes, each twice the last.
+FIRST_BLOCK_ROWS = 1024
+BLOCK_SAMPLE = 1024  # boxes per large group from which the limits of its blocks are taken
 # Side (pixels) of the smallest grid cells for finding overlapping box pairs; each level doubles it.
 PAIR_CELL = 64.0
 
@@ -136,13 +139,12 @@ def _grid_cells(nodes: DataFrame) -> DataFrame:
     return nodes.withColumn("_cx", touched("x1", "x2")).withColumn("_cy", touched("y1", "y2"))
 
 
-def overlap_edges(nodes: DataFrame, iou_limit: float, group: list[str]) -> DataFrame:
-    """Directed pairs (hi, lo) of one group with IoU above the limit, hi ahead of lo in suppression order.
+def _cells_and_reach(nodes: DataFrame, iou_limit: float, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The cells of the boxes' own grid levels (b_key, b), and those of the levels where larger boxes wait (a_key, a).
 
     Every box has a grid level whose cells are at least as large as itself, so it touches four cells at most. Boxes whose
     IoU exceeds the limit differ little in size; the smaller one therefore also enters the next few levels, and meets the
-    larger one there. A pair is kept only in the cell that holds the top-left corner of its intersection. Boxes without an
-    area or without finite corners overlap nothing and enter no cell.
+    larger one there. Boxes without an area or without finite corners overlap nothing and enter no cell.
     """
     corners = [F.col(c) for c in ("x1", "y1", "x2", "y2")]
     width, height = corners[2] - corners[0], corners[3] - corners[1]
@@ -152,45 +154,74 @@ def overlap_edges(nodes: DataFrame, iou_limit: float, group: list[str]) -> DataF
     )
     # Above the limit, the larger side of one box is at most 1 / limit times that of the other.
     steps = math.ceil(math.log2(1 / max(iou_limit, 2.0**-60))) + 1
-    columns = [*group, "_level", "_cx", "_cy"]
     box = F.struct("x1", "y1", "x2", "y2")
     own = _grid_cells(sized).select(*columns, F.col("_key").alias("b_key"), box.alias("b"))
     levels = F.explode(F.sequence(F.col("_level"), F.col("_level") + steps))
     reach = _grid_cells(sized.withColumn("_own", F.col("_level")).withColumn("_level", levels))
-    reach = reach.select(*columns, "_own", F.col("_key").alias("a_key"), box.alias("a"))
+    return own, reach.select(*columns, "_own", F.col("_key").alias("a_key"), box.alias("a"))
+
+
+def _overlapping(reach: DataFrame, own: DataFrame, iou_limit: float, columns: list[str]) -> DataFrame:
+    """Pairs with IoU above the limit, each only in the cell that holds the top-left corner of its intersection."""
     side = F.lit(PAIR_CELL) * F.pow(F.lit(2.0), F.col("_level"))
-    j = reach.join(own, columns).where(
-        ((F.col("_own") < F.col("_level")) | (F.col("a_key") < F.col("b_key")))
-        & (F.col("_cx") == F.floor(F.greatest(F.col("a.x1"), F.col("b.x1")) / side))
+    return reach.join(own, columns).where(
+        (F.col("_cx") == F.floor(F.greatest(F.col("a.x1"), F.col("b.x1")) / side))
         & (F.col("_cy") == F.floor(F.greatest(F.col("a.y1"), F.col("b.y1")) / side))
         & (iou(F.col("a"), F.col("b")) > iou_limit)
     )
+
+
+def overlap_edges(nodes: DataFrame, iou_limit: float, group: list[str]) -> DataFrame:
+    """Directed pairs (hi, lo) of one group with IoU above the limit, hi ahead of lo in suppression order."""
+    columns = [*group, "_level", "_cx", "_cy"]
+    own, reach = _cells_and_reach(nodes, iou_limit, columns)
+    j = _overlapping(reach, own, iou_limit, columns).where(
+        (F.col("_own") < F.col("_level")) | (F.col("a_key") < F.col("b_key"))
+    )
     node = lambda key: F.struct(*group, key.alias("_key"))
     return j.select(
         node(F.least("a_key", "b_key")).alias("hi"), node(F.greatest("a_key", "b_key")).alias("lo")
     )
 
 
-def _graph_suppress(cut: DataFrame, rest: list[str], iou_limit: float, group: list[str]) -> DataFrame:
-    """Exact greedy suppression of large groups without gathering a group in one task.
+def overlapped_by(kept: DataFrame, rest: DataFrame, iou_limit: float, group: list[str]) -> DataFrame:
+    """(id) of the boxes of ``rest`` whose IoU with a box of ``kept`` is above the limit."""
+    columns = [*group, "_level", "_cx", "_cy"]
+    kept_own, kept_reach = _cells_and_reach(kept, iou_limit, columns)
+    rest_own, rest_reach = _cells_and_reach(rest, iou_limit, columns)
+    larger = _overlapping(kept_reach, rest_own, iou_limit, columns).select(*group, F.col("b_key").alias("_key"))
+    smaller = _overlapping(rest_reach, kept_own, iou_limit, columns).select(*group, F.col("a_key").alias("_key"))
+    return larger.union(smaller).select(F.struct(*group, "_key").alias("id")).distinct()
+
+
+def _confidence_blocks(nodes: DataFrame, group: list[str], block_rows: int) -> DataFrame:
+    """``nodes`` with ``_block``: 0 for about the first ``block_rows`` boxes of a group, then blocks of doubling size.
 
-    Greedy suppression keeps a box exactly when no kept box ahead of it overlaps it above the limit. Over the
-    graph of overlapping pairs this resolves in rounds: boxes with no remaining overlapping box ahead of them are
-    kept, every box they overlap is suppressed, and edges touching suppressed boxes are dropped. Each round is a
-    few joins over the remaining edges, with a reliable checkpoint in between, and the number of rounds is the
-    longest chain of boxes that would each suppress the next. Identical rows are counted once: a copy of a box
-    with positive area is suppressed by its kept twin, while copies whose self-IoU is not above the limit share
-    their twin's fate.
+    The limits are boxes of a bounded random sample per group, so no task has to order a whole group.
     """
-    spark = cut.sparkSession
-    checkpoint_root(spark)
-    box_cols = ["det_id", "x1", "y1", "x2", "y2", "confidence", *rest]
-    nodes = (
-        cut.groupBy(*group, *box_cols)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .withColumn("_key", F.struct((-F.col("confidence")).alias("neg_conf"), *box_cols))
-        .checkpoint(eager=True)
+    slot = F.pmod(F.xxhash64("_key"), F.lit(BLOCK_SAMPLE))
+    sample = nodes.groupBy(*group, slot.alias("_slot")).agg(
+        F.min_by("_key", F.xxhash64(F.lit(1), "_key")).alias("_limit"), F.count(F.lit(1)).alias("_n")
     )
+    sample = sample.groupBy(*group).agg(F.array_sort(F.collect_list("_limit")).alias("_sample"), F.sum("_n").alias("_n"))
+    first = F.greatest(F.lit(1.0), F.size("_sample") * F.lit(float(block_rows)) / F.col("_n"))
+    doublings = F.sequence(F.lit(0), F.lit(BLOCK_SAMPLE.bit_length()))
+    places = F.transform(doublings, lambda i: F.floor(first * F.pow(F.lit(2.0), i)).cast("int"))
+    places = F.filter(places, lambda place: place < F.size("_sample"))
+    limits = sample.select(*group, F.transform(places, lambda place: F.get("_sample", place)).alias("_limits"))
+    block = F.size(F.filter("_limits", lambda limit: limit <= F.col("_key")))
+    return nodes.join(limits, group).withColumn("_block", block).drop("_limits")
+
+
+def _suppressed(nodes: DataFrame, iou_limit: float, group: list[str]) -> list[DataFrame]:
+    """Frames of the (id) that greedy suppression removes among ``nodes``.
+
+    A box is kept exactly when no kept box ahead of it overlaps it above the limit. Over the graph of overlapping pairs
+    this resolves in rounds: boxes with no remaining overlapping box ahead of them are kept, every box they overlap is
+    suppressed, and edges touching suppressed boxes are dropped. Each round is a few joins over the remaining edges, with
+    a reliable checkpoint in between, and the number of rounds is the longest chain of boxes that would each suppress the
+    next.
+    """
     edges = overlap_edges(nodes, iou_limit, group).checkpoint(eager=True)
     suppressed = []
     while not edges.isEmpty():
@@ -210,12 +241,41 @@ def _graph_suppress(cut: DataFrame, rest: list[str], iou_limit: float, group: li
             .join(gone.withColumnRenamed("id", "lo"), "lo", "left_anti")
             .checkpoint(eager=True)
         )
-    kept = nodes.withColumn("id", F.struct(*group, "_key"))
-    if suppressed:
-        kept = kept.join(reduce(DataFrame.unionByName, suppressed), "id", "left_anti")
+    return suppressed
+
+
+def _graph_suppress(
+    cut: DataFrame, rest: list[str], iou_limit: float, group: list[str], block_rows: int = FIRST_BLOCK_ROWS
+) -> DataFrame:
+    """Exact greedy suppression of large groups without gathering a group in one task.
+
+    Blocks of falling confidence are settled one after the other. The boxes that a block keeps first remove what they
+    overlap from all later blocks, so boxes stacked on one place are gone before they could form pairs among themselves.
+    Identical rows are counted once: a copy of a box with positive area is suppressed by its kept twin, while copies whose
+    self-IoU is not above the limit share their twin's fate.
+    """
+    checkpoint_root(cut.sparkSession)
+    box_cols = ["det_id", "x1", "y1", "x2", "y2", "confidence", *rest]
+    nodes = (
+        cut.groupBy(*group, *box_cols)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("_key", F.struct((-F.col("confidence")).alias("neg_conf"), *box_cols))
+        .checkpoint(eager=True)
+    )
+    left = _confidence_blocks(nodes, group, block_rows).withColumn("id", F.struct(*group, "_key")).checkpoint(eager=True)
+    kept = []
+    while (block := left.agg(F.min("_block")).first()[0]) is not None:
+        now = left.where(F.col("_block") == block)
+        suppressed = _suppressed(now, iou_limit, group)
+        if suppressed:
+            now = now.join(reduce(DataFrame.unionByName, suppressed), "id", "left_anti").checkpoint(eager=True)
+        kept.append(now)
+        later = left.where(F.col("_block") > block)
+        left = later.join(overlapped_by(now, later, iou_limit, group), "id", "left_anti").checkpoint(eager=True)
+    settled = reduce(DataFrame.unionByName, kept) if kept else left
     self_iou = iou(F.struct("x1", "y1", "x2", "y2"), F.struct("x1", "y1", "x2", "y2"))
     copies = F.when(self_iou > iou_limit, F.lit(1)).otherwise(F.col("_copies"))
-    return kept.withColumn("_rep", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select(
+    return settled.withColumn("_rep", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select(
         *group, *box_cols
     )
 
@@ -226,13 +286,15 @@ def suppress_duplicates(
     iou_limit: float = IOU_LIMIT,
     group: tuple = ("image_id", "class_name"),
     fold_rows: int = FOLD_GROUP_ROWS,
+    block_rows: int = FIRST_BLOCK_ROWS,
 ) -> DataFrame:
     """Greedy non-maximum suppression per image and class, after the confidence cut.
 
     Boxes are taken by falling confidence (ties by smaller det_id); a box is kept unless its IoU with a box
     already kept exceeds ``iou_limit``. A suppressed box suppresses nothing, and neither does one without finite corners,
     which is always kept. Groups of at most ``fold_rows`` boxes are folded in one task each; larger groups (one image may
-    hold any share of all boxes) go through graph rounds over overlapping pairs, which give the same answer.
+    hold any share of all boxes) are settled in blocks of falling confidence, the first of about ``block_rows`` boxes, which
+    gives the same answer.
     """
     group = list(group)
     cut = boxes.where(F.col("confidence") >= confidence)
@@ -242,7 +304,7 @@ def suppress_duplicates(
     if large.isEmpty():
         return _fold_suppress(cut, rest, iou_limit, group)
     small = _fold_suppress(cut.join(large, group, "left_anti"), rest, iou_limit, group)
-    big = _graph_suppress(cut.join(large, group, "left_semi"), rest, iou_limit, group)
+    big = _graph_suppress(cut.join(large, group, "left_semi"), rest, iou_limit, group, block_rows)
     return small.unionByName(big)
 
 

@@ -201,6 +201,21 @@ def test_graph_suppression_matches_fold_on_random_clusters(spark):
     folded = sorted(tuple(r) for r in detection.suppress_duplicates(boxes).collect())
     rounds = sorted(tuple(r) for r in detection.suppress_duplicates(boxes, fold_rows=0).collect())
     assert rounds == folded and 0 < len(folded) < len(rows)
+    crowded = boxes.withColumn("image_id", F.lit("one"))
+    folded = sorted(tuple(r) for r in detection.suppress_duplicates(crowded).collect())
+    blocks = sorted(tuple(r) for r in detection.suppress_duplicates(crowded, fold_rows=0, block_rows=100).collect())
+    assert blocks == folded
+
+
+def test_boxes_stacked_on_one_place_are_removed_before_they_form_pairs(spark):
+    # Made-up boxes: 100,000 nearly equal ones in one image would form five billion pairs.
+    boxes = spark.range(100_000).select(
+        F.lit("i").alias("image_id"), F.col("id").alias("det_id"), F.lit("ship").alias("class_name"),
+        (F.lit(0.5) + F.pmod(F.xxhash64("id"), F.lit(100_000)) / 250_000).alias("confidence"),
+        *[(F.lit(float(v)) + F.col("id") % 7 / 100).alias(c) for c, v in {"x1": 10, "y1": 10, "x2": 50, "y2": 50}.items()],
+    )
+    best = boxes.orderBy(F.desc("confidence"), "det_id").first()
+    assert [r.det_id for r in detection.suppress_duplicates(boxes).collect()] == [best.det_id]
 
 
 def test_graph_suppression_matches_fold_on_tables(spark):
