@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions.codes import vessel_category
 from sitepulse.operators import agreement, forecast, frames, labels, vessels
+from sitepulse.plans import streams
 from sitepulse.plans import vessels as vessel_jobs
 from sitepulse.sources.tables import SCHEMAS, read_table, stream_table
 from sitepulse.streaming import jobs
@@ -48,6 +49,19 @@ def test_daily_stream_takes_one_file_per_day_with_gaps_late_rows_and_wrong_clock
     assert emitted == counts(vessels.daily_counts_from_pings(everything, sites)) and len(emitted) == 7
 
 
+def in_parts(rows, folder, name):
+    """Store ``rows`` as a table of two part files."""
+    rows.repartitionByRange(2, rows.columns[0]).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_daily_stream_reads_a_table_of_part_files(spark, scratch):
+    sites, site = port(spark)
+    sites.write.parquet(f"{scratch}/sites.parquet")
+    rows = [ping(site, n, f"2024-01-0{day}T10:00:00", f"2024-01-0{day}", n) for day in (1, 2) for n in (1, 2, 3)]
+    in_parts(spark.createDataFrame(rows, SCHEMAS["vessel_pings"]), scratch, "vessel_pings")
+    assert [n for _, _, n in counts(streams.stream_daily_counts(spark, scratch))] == [3, 3]
+
+
 def test_new_pings_show_in_the_next_run(spark, scratch):
     sites, site = port(spark)
     sites.write.parquet(f"{scratch}/sites.parquet")
