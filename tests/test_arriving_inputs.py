@@ -62,6 +62,17 @@ def test_daily_stream_reads_a_table_of_part_files(spark, scratch):
     assert [n for _, _, n in counts(streams.stream_daily_counts(spark, scratch))] == [3, 3]
 
 
+def test_detection_stream_reads_a_table_of_part_files(spark, scratch):
+    rows = spark.range(1, 5).selectExpr(
+        "concat('image', id, '.jpg') image_name", "'airport' dataset", "'Here' location", "2020 year", "'a' annotated_path",
+        "timestamp_ntz'2024-01-01' recorded_at", "id total_detections", "map('ship', id) class_counts",
+        "cast(map() as map<string,string>) metadata",
+    )
+    in_parts(rows, scratch, "annotations")
+    row = streams.stream_detection_summary(spark, scratch).collect()
+    assert [(r.year, r.total_images, r.total_detections) for r in row] == [(2020, 4, 10)]
+
+
 def test_new_pings_show_in_the_next_run(spark, scratch):
     sites, site = port(spark)
     sites.write.parquet(f"{scratch}/sites.parquet")
