@@ -73,6 +73,13 @@ def test_detection_stream_reads_a_table_of_part_files(spark, scratch):
     assert [(r.year, r.total_images, r.total_detections) for r in row] == [(2020, 4, 10)]
 
 
+def test_profile_stream_reads_a_table_of_part_files(spark, scratch):
+    _, site = port(spark)
+    rows = [ping(site, n, f"2024-01-0{day}T10:00:00", f"2024-01-0{day}", n) for day in (1, 2) for n in (1, 2, 3)]
+    in_parts(spark.createDataFrame(rows, SCHEMAS["vessel_pings"]), scratch, "vessel_pings")
+    assert [r.total_rows for r in streams.stream_ping_profiles(spark, scratch).collect()] == [3, 3]
+
+
 def test_new_pings_show_in_the_next_run(spark, scratch):
     sites, site = port(spark)
     sites.write.parquet(f"{scratch}/sites.parquet")
