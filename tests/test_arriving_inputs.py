@@ -80,6 +80,13 @@ def test_profile_stream_reads_a_table_of_part_files(spark, scratch):
     assert [r.total_rows for r in streams.stream_ping_profiles(spark, scratch).collect()] == [3, 3]
 
 
+def test_routing_stream_reads_a_table_of_part_files(spark, scratch):
+    record = "named_struct('eventTime', string(id % 3), 's3', named_struct('bucket', named_struct('name', 'b'), 'object', named_struct('key', 'k', 'size', id)))"
+    rows = spark.range(1, 7).selectExpr("id event_id", "timestamp_ntz'2024-01-01' received_at", f"array({record}) Records")
+    in_parts(rows, scratch, "file_events")
+    assert sorted(r.event_id for r in streams.stream_route_files(spark, scratch).collect()) == [1, 2, 3]
+
+
 def test_new_pings_show_in_the_next_run(spark, scratch):
     sites, site = port(spark)
     sites.write.parquet(f"{scratch}/sites.parquet")
