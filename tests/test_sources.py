@@ -4,6 +4,8 @@ import json
 import os
 import zipfile
 
+import pyarrow as pa
+
 from sitepulse.sources import files
 from sitepulse.sources.sinks import write_csv
 
@@ -157,3 +159,9 @@ def test_gray_image_pixels_leave_g_and_b_empty(spark, scratch):
     px = {(r["y"], r["x"]): (r["r"], r["g"], r["b"]) for r in image_pixels(images).collect()}
     assert px == {(0, 0): (0, None, None), (0, 1): (100, None, None), (1, 0): (200, None, None), (1, 1): (255, None, None)}
 
+
+def test_cells_of_a_column_are_read_as_each_alone():
+    cells = [None, "", "7", "007", "-5", " 5 ", "+5", "5.0", "5.5", "0x1F", "1_0", "1e3", "nan", "5\n", "9" * 19, "1.", "0.1"]
+    for kind, parse in files.PARSERS.items():
+        read = files._numbers(pa.array(cells), kind).to_pylist()
+        assert [repr(value) for value in read] == [repr(parse(cell)) for cell in cells]
