@@ -31,7 +31,8 @@ SHARDS = 2
 TOP = 2000
 SLOTS = 1 << 23
 NEVER = 255  # in the table of slots: the threshold is not reached yet
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
+BATCH_ROWS = 50_000  # phrases written out as strings at a time
 
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 # Bytes as they count: A-Z in lower case, tabs as spaces, and punctuation and line ends as breaks between pieces.
@@ -63,7 +64,7 @@ def tally(keys: list[np.ndarray], sizes: list[int]) -> tuple[np.ndarray, np.ndar
 
 
 def count_chunk(texts: pa.Array, langs: pa.Array, reached: np.ndarray, step: int, shards: int, longest: int) -> Iterator:
-    """Counts of the phrases that ``step`` has to count, one batch per length."""
+    """Counts of the phrases that ``step`` has to count, in batches of up to ``BATCH_ROWS`` phrases of one length."""
     words, word, text, piece = split_words(texts, READ_AS)
     langs = langs.dictionary_encode()
     lang = langs.indices.to_numpy()[text]
@@ -77,19 +78,21 @@ def count_chunk(texts: pa.Array, langs: pa.Array, reached: np.ndarray, step: int
         if now.size:
             keys = [lang[at[now]], *[word[at[now] + k] for k in range(length)]]
             first, n = tally(keys, [len(langs.dictionary), *[len(words)] * length])
-            place = at[now[first]]
-            parts = [words.take(pa.array(word[place + k])) for k in range(length)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    langs.dictionary.take(pa.array(lang[place])).cast(pa.string()),
-                    pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())).cast(pa.string()),
-                    pa.array(np.full(len(n), length, np.int32)),
-                    pa.array((mark[now[first]] % np.uint64(SLOTS)).astype(np.int32)),
-                    pa.array(started[now[first]].astype(np.int32)),
-                    pa.array(n),
-                ],
-                ["lang", "phrase", "length", "slot", "started", "n"],
-            )
+            for start in range(0, len(n), BATCH_ROWS):
+                counted = now[first[start : start + BATCH_ROWS]]
+                place = at[counted]
+                parts = [words.take(pa.array(word[place + k])) for k in range(length)]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        langs.dictionary.take(pa.array(lang[place])).cast(pa.string()),
+                        pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())).cast(pa.string()),
+                        pa.array(np.full(len(place), length, np.int32)),
+                        pa.array((mark[counted] % np.uint64(SLOTS)).astype(np.int32)),
+                        pa.array(started[counted].astype(np.int32)),
+                        pa.array(n[start : start + BATCH_ROWS]),
+                    ],
+                    ["lang", "phrase", "length", "slot", "started", "n"],
+                )
         # Phrases one word longer, where both phrases they hold have reached the threshold.
         seen = reached[(mark % np.uint64(SLOTS)).astype(np.int64)]
         ready = np.flatnonzero((at[1:] == at[:-1] + 1) & (seen[1:] != NEVER) & (seen[:-1] != NEVER))

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,3 +165,11 @@ def test_odd_and_empty_tables(odd):
     assert collocations.collocations(odd, least=3).columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
     for operator in (spot_signatures.compare_edited, spot_signatures.fingerprints, collocations.collocations):
         assert operator(odd).count() >= 0 and operator(odd.limit(0)).count() == 0
+
+
+def test_counted_phrases_leave_in_batches_of_bounded_size():
+    text = " ".join(f"w{n}" for n in range(2 * collocations.BATCH_ROWS + 1)) + "\n"
+    never = np.full(collocations.SLOTS, collocations.NEVER, np.uint8)
+    batches = list(collocations.count_chunk(pa.array([text]), pa.array(["en"]), never, 0, 2, 5))
+    assert [batch.num_rows for batch in batches] == [collocations.BATCH_ROWS, collocations.BATCH_ROWS, 1]
+    assert len({phrase for batch in batches for phrase in batch.column("phrase").to_pylist()}) == 2 * collocations.BATCH_ROWS + 1
