@@ -119,11 +119,23 @@ def document_measures(docs: DataFrame) -> DataFrame:
 
 
 def near_copies(texts: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
-    """(text_key) of the ``texts`` (text_key, host, sketch) that have too little text of their own."""
-    windows = F.explode(F.array_distinct(F.transform("sketch", lambda w: F.xxhash64("host", w))))
-    windows = stored(texts.select("text_key", F.size(F.array_distinct("sketch")).alias("size"), windows.alias("w")), "windows")
-    common = windows.groupBy("w").agg(F.count("*").alias("n")).filter(F.col("n") > line_limit // 2).select("w")
-    shared = windows.join(stored(common, "common-windows"), "w").groupBy("text_key", "size").agg(F.count("*").alias("n"))
+    """(text_key) of the ``texts`` (text_key, host, sketch) that have too little text of their own.
+
+    A text with so few windows of its own has a common one among any ``OWN_SHARE`` of its windows and one more. Most texts
+    have none there, so the other windows are looked up for few texts only.
+    """
+    windows = F.array_distinct(F.transform("sketch", lambda w: F.xxhash64("host", w)))
+    texts = stored(texts.select("text_key", windows.alias("windows")), "windows")
+    counts = texts.select(F.explode("windows").alias("w")).groupBy("w").agg(F.count("*").alias("n"))
+    common = stored(counts.filter(F.col("n") > line_limit // 2).select("w"), "common-windows")
+
+    def common_windows(rows: DataFrame, looked_up: Column) -> DataFrame:
+        return rows.select("text_key", F.size("windows").alias("size"), F.explode(looked_up).alias("w")).join(common, "w")
+
+    few = F.slice("windows", 1, F.floor(OWN_SHARE * F.size("windows")).cast("int") + 1)
+    likely = stored(common_windows(texts, few).select("text_key").distinct(), "likely-copies")
+    shared = common_windows(texts.join(likely, "text_key", "left_semi"), F.col("windows"))
+    shared = shared.groupBy("text_key", "size").agg(F.count("*").alias("n"))
     return shared.filter(F.col("n") > (1 - OWN_SHARE) * F.col("size")).select("text_key")
 
 
