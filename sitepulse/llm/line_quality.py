@@ -122,21 +122,23 @@ def near_copies(texts: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
     """(text_key) of the ``texts`` (text_key, host, sketch) that have too little text of their own.
 
     A text with so few windows of its own has a common one among any ``OWN_SHARE`` of its windows and one more. Most texts
-    have none there, so the other windows are looked up for few texts only.
+    have none there, so the other windows are looked up for few texts only. Of those, the windows of their own are counted:
+    near copies have hardly any, however many copies there are.
     """
     windows = F.array_distinct(F.transform("sketch", lambda w: F.xxhash64("host", w)))
     texts = stored(texts.select("text_key", windows.alias("windows")), "windows")
     counts = texts.select(F.explode("windows").alias("w")).groupBy("w").agg(F.count("*").alias("n"))
     common = stored(counts.filter(F.col("n") > line_limit // 2).select("w"), "common-windows")
 
-    def common_windows(rows: DataFrame, looked_up: Column) -> DataFrame:
-        return rows.select("text_key", F.size("windows").alias("size"), F.explode(looked_up).alias("w")).join(common, "w")
-
-    few = F.slice("windows", 1, F.floor(OWN_SHARE * F.size("windows")).cast("int") + 1)
-    likely = stored(common_windows(texts, few).select("text_key").distinct(), "likely-copies")
-    shared = common_windows(texts.join(likely, "text_key", "left_semi"), F.col("windows"))
-    shared = shared.groupBy("text_key", "size").agg(F.count("*").alias("n"))
-    return shared.filter(F.col("n") > (1 - OWN_SHARE) * F.col("size")).select("text_key")
+    size = F.size("windows")
+    few = F.floor(OWN_SHARE * size).cast("int") + 1
+    first = texts.select("text_key", size.alias("size"), few.alias("few"), F.explode(F.slice("windows", 1, few)).alias("w"))
+    likely = first.join(common, "w", "left_semi").groupBy("text_key", "size", "few").agg(F.count("*").alias("n"))
+    likely = stored(likely.select("text_key", "size", (F.col("few") - F.col("n")).alias("own")), "likely-copies")
+    others = texts.join(likely, "text_key", "left_semi").select("text_key", F.explode(F.slice("windows", few + 1, size)).alias("w"))
+    own = others.join(common, "w", "left_anti").groupBy("text_key").agg(F.count("*").alias("more"))
+    shared = F.col("size") - F.col("own") - F.coalesce("more", F.lit(0))
+    return likely.join(own, "text_key", "left").filter(shared > (1 - OWN_SHARE) * F.col("size")).select("text_key")
 
 
 def template_lines(measures: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
@@ -149,7 +151,8 @@ def template_lines(measures: DataFrame, line_limit: int = LINE_LIMIT) -> DataFra
     lines = F.explode(F.array_distinct(F.transform("lines", lambda x: x["h"])))
     held = texts.select("host", "text_key", lines.alias("h")).distinct()
     held = stored(held.join(stored(frequent(held), "frequent-lines"), ["host", "h"]), "line-holders")
-    holders = texts.groupBy("text_key", "host").agg(F.first("sketch").alias("sketch"))
+    # Grouped by the key of the join below, so that the sketches are shuffled once.
+    holders = texts.groupBy("text_key").agg(F.first("host").alias("host"), F.first("sketch").alias("sketch"))
     holders = holders.join(held.select("text_key").distinct(), "text_key", "left_semi")
     return frequent(held.join(near_copies(holders, line_limit), "text_key", "left_anti"))
 

@@ -80,3 +80,10 @@ def test_near_copies_equal_brute_force(spark):
     near = {key for key, s in sketches.items() if sum(held[w] > 5 for w in s) > (1 - line_quality.OWN_SHARE) * len(s)}
     texts = spark.createDataFrame([(k, "h", s) for k, s in sketches.items()], "text_key long, host string, sketch array<long>")
     assert {r.text_key for r in line_quality.near_copies(texts, 10).collect()} == near and 10 < len(near) < 110
+
+
+def test_looking_up_windows_never_adds_rows(spark):
+    texts = spark.range(50).selectExpr("id text_key", "'h' host", "sequence(1, 64) sketch")
+    near = line_quality.near_copies(texts, 10)
+    plan = near._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftAnti" in plan and "Join Inner" not in plan and near.count() == 50
