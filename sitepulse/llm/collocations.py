@@ -4,9 +4,13 @@ The texts are dealt into ``SHARDS`` shards, which are scanned in turn, again and
 after both phrases that it holds (all words but the last, all but the first) have reached the threshold, whatever their
 length, and until it has met every shard once. Short and long phrases are thus counted in the same scans.
 
+These scans count hashes, which take far less room between tasks than the phrases. They only rule phrases out: phrases with one
+hash are counted together, so none is missed. A last scan counts the phrases that are left, and the longest ones, by their
+words.
+
 When a phrase reached the threshold is kept in a table of ``SLOTS`` bytes, addressed by a hash. Every task reads this table,
 whose size does not depend on the texts. Two phrases with one slot can start the count of a phrase that never becomes
-frequent, which costs work but no accuracy: counts belong to the phrases themselves, and each phrase has one starting step.
+frequent, which costs work but no accuracy: each phrase has one starting step, and the last scan counts the phrases themselves.
 """
 
 from __future__ import annotations
@@ -41,7 +45,10 @@ READ_AS[65:91] += 32
 READ_AS[9] = SPACE
 READ_AS[[*b".,;:!?\n\x0b\x0c\r"]] = BREAK
 
-COUNTS = "lang string, phrase string, length int, slot int, started int, n bigint"
+WORD = r"[^\x20\x09.,;:!?\x0A-\x0D]+"
+HASHES = 1 << 40  # a multiple of SLOTS
+HASHED = "key bigint, n bigint"
+COUNTS = "lang string, phrase string, length int, n bigint"
 
 
 def spread(x: np.ndarray) -> np.ndarray:
@@ -63,50 +70,72 @@ def tally(keys: list[np.ndarray], sizes: list[int]) -> tuple[np.ndarray, np.ndar
     return first, np.bincount(code, minlength=len(known))
 
 
-def count_chunk(texts: pa.Array, langs: pa.Array, reached: np.ndarray, step: int, shards: int, longest: int) -> Iterator:
-    """Counts of the phrases that ``step`` has to count, in batches of up to ``BATCH_ROWS`` phrases of one length."""
-    words, word, text, piece = split_words(texts, READ_AS)
-    langs = langs.dictionary_encode()
-    lang = langs.indices.to_numpy()[text]
-    hashes = [pd.util.hash_array(a.to_numpy(zero_copy_only=False), categorize=False) for a in (words, langs.dictionary)]
+def growing_phrases(
+    words: pa.Array, word: np.ndarray, lang: np.ndarray, langs: pa.Array, piece: np.ndarray, reached: np.ndarray, longest: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length the places of all phrases whose parts have reached the threshold, with the phrases' hashes, the steps
+    after which their slots were reached, and their starting steps."""
+    hashes = [pd.util.hash_array(a.to_numpy(zero_copy_only=False), categorize=False) for a in (words, langs)]
     own = hashes[0][word]
     mark = spread(own + hashes[1][lang] * SPREAD) if len(word) else own
     at = np.arange(len(word))
     started = np.zeros(len(word), np.int64)
     for length in range(1, longest + 1):
+        seen = reached[(mark % np.uint64(SLOTS)).astype(np.int64)]
+        yield length, at, mark, seen, started
+        # Phrases one word longer, where both phrases they hold have reached the threshold.
+        ready = np.flatnonzero((at[1:] == at[:-1] + 1) & (seen[1:] != NEVER) & (seen[:-1] != NEVER))
+        ready = ready[piece[at[ready]] == piece[at[ready] + length]]
+        # A phrase starts after its parts, also where a part's slot was filled early by another phrase.
+        known = np.maximum(seen, started)
+        started = np.maximum(known[ready], known[ready + 1]) + 1
+        at, mark = at[ready], spread(mark[ready] * SPREAD + own[at[ready] + length])
+
+
+def hash_chunk(texts: pa.Array, langs: pa.Array, reached: np.ndarray, step: int, shards: int, longest: int) -> Iterator:
+    """Counts of the phrases that ``step`` has to count, by a key made of hash, starting step and length."""
+    words, word, text, piece = split_words(texts, READ_AS)
+    langs = langs.dictionary_encode()
+    lang = langs.indices.to_numpy()[text]
+    for length, _, mark, _, started in growing_phrases(words, word, lang, langs.dictionary, piece, reached, longest):
         now = np.flatnonzero((started <= step) & (step < started + shards))
         if now.size:
-            keys = [lang[at[now]], *[word[at[now] + k] for k in range(length)]]
+            keys = (mark[now] % np.uint64(HASHES)).astype(np.int64) << 12 | started[now] << 4 | length
+            first, n = tally([keys], [1])
+            yield pa.RecordBatch.from_arrays([pa.array(keys[first]), pa.array(n)], ["key", "n"])
+
+
+def count_chunk(texts: pa.Array, langs: pa.Array, reached: np.ndarray, step: int, shards: int, longest: int) -> Iterator:
+    """Counts of the phrases that can be frequent, in batches of up to ``BATCH_ROWS`` phrases of one length.
+
+    Left out are phrases that have met every shard before ``step`` without reaching the threshold.
+    """
+    words, word, text, piece = split_words(texts, READ_AS)
+    langs = langs.dictionary_encode()
+    lang = langs.indices.to_numpy()[text]
+    for length, at, _, seen, started in growing_phrases(words, word, lang, langs.dictionary, piece, reached, longest):
+        at = at[(length == longest) | (seen != NEVER) | (step < started + shards)]
+        if at.size:
+            keys = [lang[at], *[word[at + k] for k in range(length)]]
             first, n = tally(keys, [len(langs.dictionary), *[len(words)] * length])
             for start in range(0, len(n), BATCH_ROWS):
-                counted = now[first[start : start + BATCH_ROWS]]
-                place = at[counted]
+                place = at[first[start : start + BATCH_ROWS]]
                 parts = [words.take(pa.array(word[place + k])) for k in range(length)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         langs.dictionary.take(pa.array(lang[place])).cast(pa.string()),
                         pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())).cast(pa.string()),
                         pa.array(np.full(len(place), length, np.int32)),
-                        pa.array((mark[counted] % np.uint64(SLOTS)).astype(np.int32)),
-                        pa.array(started[counted].astype(np.int32)),
                         pa.array(n[start : start + BATCH_ROWS]),
                     ],
-                    ["lang", "phrase", "length", "slot", "started", "n"],
+                    ["lang", "phrase", "length", "n"],
                 )
-        # Phrases one word longer, where both phrases they hold have reached the threshold.
-        seen = reached[(mark % np.uint64(SLOTS)).astype(np.int64)]
-        ready = np.flatnonzero((at[1:] == at[:-1] + 1) & (seen[1:] != NEVER) & (seen[:-1] != NEVER))
-        ready = ready[piece[at[ready]] == piece[at[ready] + length]]
-        # A phrase starts after its parts, also where a part's slot was filled early by another phrase.
-        known = np.maximum(seen, started)
-        started = np.maximum(known[ready], known[ready + 1]) + 1
-        at, mark = at[ready], spread(mark[ready] * SPREAD + own[at[ready] + length])
 
 
-def count_step(texts: DataFrame, table: Broadcast, step: int, shards: int, longest: int) -> DataFrame:
-    """(lang, phrase, length, slot, started, n) of one shard, not yet added up."""
+def count_texts(texts: DataFrame, count, schema: str, table: Broadcast, step: int, shards: int, longest: int) -> DataFrame:
+    """What ``count`` (``hash_chunk`` or ``count_chunk``) finds in each chunk of ``texts``, not yet added up."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reached = np.frombuffer(zlib.decompress(table.value), np.uint8)
         for batch in batches:
             size = np.cumsum(pc.binary_length(batch.column("text")).to_numpy())
@@ -114,22 +143,26 @@ def count_step(texts: DataFrame, table: Broadcast, step: int, shards: int, longe
             for start, stop in zip(cuts, [*cuts[1:], len(size)]):
                 chunk = batch.slice(start, stop - start)
                 if chunk.num_rows:
-                    yield from count_chunk(chunk.column("text"), chunk.column("lang"), reached, step, shards, longest)
+                    yield from count(chunk.column("text"), chunk.column("lang"), reached, step, shards, longest)
+
+    return texts.select("lang", "text").mapInArrow(count_batches, schema)
 
-    return texts.select("lang", "text").mapInArrow(count, COUNTS)
 
+def reached_slots(keys: DataFrame, longest: int) -> tuple[np.ndarray, bool]:
+    """Distinct slots of ``keys``, and whether a phrase among them is shorter than ``longest``.
 
-def reached_slots(rows: DataFrame) -> np.ndarray:
-    """Distinct slots of ``rows``; they travel as bitmaps, so that at most ``SLOTS`` bits reach the driver."""
-    number = F.col("slot") + 1  # bitmaps count from 1
-    bits = rows.groupBy(F.bitmap_bucket_number(number).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")
+    The slots travel as bitmaps, so that at most ``SLOTS`` bits reach the driver.
+    """
+    number = F.shiftright("key", 12) % SLOTS + 1  # bitmaps count from 1
+    bits = keys.groupBy(F.bitmap_bucket_number(number).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits"), F.min(F.col("key") % 16).alias("length")
     )
-    found = [np.zeros(0, np.int64)]
+    found, shorter = [np.zeros(0, np.int64)], False
     for row in bits.toLocalIterator():
         places = np.flatnonzero(np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little"))
         found.append((row["bucket"] - 1) * len(row["bits"]) * 8 + places)
-    return np.concatenate(found)
+        shorter |= row["length"] < longest
+    return np.concatenate(found), shorter
 
 
 def frequent_phrases(
@@ -148,37 +181,40 @@ def frequent_phrases(
     )
     texts.write.partitionBy("shard").parquet(path)
     texts = spark.read.schema(texts.schema).parquet(path)
+    words = texts.groupBy("lang").agg(F.sum(F.regexp_count("text", F.lit(WORD))).cast("bigint").alias("n"))
+    words = stored(words.filter("n > 0"), "words")
+
+    def table() -> Broadcast:
+        return spark.sparkContext.broadcast(zlib.compress(reached, 1))  # mostly empty, so a few bytes per phrase
 
     reached = np.full(SLOTS, NEVER, np.uint8)
-    counting, frequent, words = None, [], None
-    step, last = 0, -1  # last: latest step after which a phrase reached the threshold
+    counting = None
+    step, last = 0, -1  # last: latest step after which a phrase reached the threshold that longer ones wait for
     while step <= last + shards:
-        table = spark.sparkContext.broadcast(zlib.compress(reached, 1))  # mostly empty, so a few bytes per phrase
-        rows = count_step(texts.filter(F.col("shard") == step % shards), table, step, shards, longest)
+        slots = table()
+        rows = count_texts(texts.filter(F.col("shard") == step % shards), hash_chunk, HASHED, slots, step, shards, longest - 1)
         rows = rows.withColumn("before", F.lit(0).cast("bigint"))
         if counting is not None:
-            rows = rows.union(counting.withColumn("before", F.col("n")))
-        sums = rows.groupBy("lang", "phrase").agg(
-            *[F.min(c).alias(c) for c in ("length", "slot", "started")], *[F.sum(c).alias(c) for c in ("n", "before")]
-        )
-        totals = stored(sums, "phrase-totals")
-        table.destroy()
+            rows = rows.union(counting.select("key", "n", F.col("n").alias("before")))
+        sums = rows.groupBy("key").agg(F.sum("n").alias("n"), F.sum("before").alias("before"))
+        new = (F.col("n") >= least) & (F.col("before") < least)
+        complete = F.shiftright("key", 4) % 256 + shards == step + 1
+        totals = stored(sums.filter(new | ~complete), "phrase-totals")
+        slots.destroy()
         if counting is not None:
             remove_work_dirs(counting)
-        slots = reached_slots(totals.filter((F.col("n") >= least) & (F.col("before") < least) & (F.col("length") < longest)))
-        if slots.size:
-            reached[slots], last = np.minimum(reached[slots], step), step
-        if step == shards - 1:
-            words = stored(totals.filter("length = 1").groupBy("lang").agg(F.sum("n").alias("n")), "words")
-        complete = F.col("started") + shards == step + 1
-        frequent.append(stored(totals.filter(complete & (F.col("n") >= least)).select("lang", "phrase", "length", "n"), "phrases"))
-        counting = totals.filter(~complete).drop("before")
+        found, shorter = reached_slots(totals.filter(new), longest - 1)
+        reached[found] = np.minimum(reached[found], step)
+        last = step if shorter else last
+        counting = totals.filter(~complete)
         step += 1
     remove_work_dirs(counting)
+    slots = table()
+    phrases = count_texts(texts, count_chunk, COUNTS, slots, step, shards, longest)
+    phrases = phrases.groupBy("lang", "phrase").agg(F.min("length").alias("length"), F.sum("n").alias("n"))
+    phrases = stored(phrases.filter(F.col("n") >= least), "phrases")
+    slots.destroy()
     remove_work_dirs(texts)
-    phrases = frequent[0]
-    for more in frequent[1:]:
-        phrases = phrases.union(more)
     return phrases, words
 
 

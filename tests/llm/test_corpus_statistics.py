@@ -173,3 +173,11 @@ def test_counted_phrases_leave_in_batches_of_bounded_size():
     batches = list(collocations.count_chunk(pa.array([text]), pa.array(["en"]), never, 0, 2, 5))
     assert [batch.num_rows for batch in batches] == [collocations.BATCH_ROWS, collocations.BATCH_ROWS, 1]
     assert len({phrase for batch in batches for phrase in batch.column("phrase").to_pylist()}) == 2 * collocations.BATCH_ROWS + 1
+
+
+def test_only_numbers_leave_a_task_until_rare_phrases_are_ruled_out():
+    never = np.full(collocations.SLOTS, collocations.NEVER, np.uint8)
+    texts, langs = pa.array(["Red red, blue\n", "red\n", "red\n"]), pa.array(["en", "en", "fr"])
+    (batch,) = collocations.hash_chunk(texts, langs, never, 0, 2, 4)
+    assert batch.schema.types == [pa.int64(), pa.int64()] and sorted(batch.column("n").to_pylist()) == [1, 1, 3]
+    assert not list(collocations.count_chunk(texts, langs, never, 2, 2, 5))
