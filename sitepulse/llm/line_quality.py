@@ -122,8 +122,7 @@ def near_copies(texts: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
     """(text_key) of the ``texts`` (text_key, host, sketch) that have too little text of their own.
 
     A text with so few windows of its own has a common one among any ``OWN_SHARE`` of its windows and one more. Most texts
-    have none there, so the other windows are looked up for few texts only. Of those, the windows of their own are counted:
-    near copies have hardly any, however many copies there are.
+    have none there, so the other windows are looked up for few texts only. No window of a text is looked up twice.
     """
     windows = F.array_distinct(F.transform("sketch", lambda w: F.xxhash64("host", w)))
     texts = stored(texts.select("text_key", windows.alias("windows")), "windows")
@@ -132,13 +131,13 @@ def near_copies(texts: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:
 
     size = F.size("windows")
     few = F.floor(OWN_SHARE * size).cast("int") + 1
-    first = texts.select("text_key", size.alias("size"), few.alias("few"), F.explode(F.slice("windows", 1, few)).alias("w"))
-    likely = first.join(common, "w", "left_semi").groupBy("text_key", "size", "few").agg(F.count("*").alias("n"))
-    likely = stored(likely.select("text_key", "size", (F.col("few") - F.col("n")).alias("own")), "likely-copies")
+    first = texts.select("text_key", size.alias("size"), F.explode(F.slice("windows", 1, few)).alias("w"))
+    likely = first.join(common, "w", "left_semi").groupBy("text_key", "size").agg(F.count("*").alias("n"))
+    likely = stored(likely, "likely-copies")
     others = texts.join(likely, "text_key", "left_semi").select("text_key", F.explode(F.slice("windows", few + 1, size)).alias("w"))
-    own = others.join(common, "w", "left_anti").groupBy("text_key").agg(F.count("*").alias("more"))
-    shared = F.col("size") - F.col("own") - F.coalesce("more", F.lit(0))
-    return likely.join(own, "text_key", "left").filter(shared > (1 - OWN_SHARE) * F.col("size")).select("text_key")
+    more = others.join(common, "w", "left_semi").groupBy("text_key").agg(F.count("*").alias("more"))
+    shared = F.col("n") + F.coalesce("more", F.lit(0))
+    return likely.join(more, "text_key", "left").filter(shared > (1 - OWN_SHARE) * F.col("size")).select("text_key")
 
 
 def template_lines(measures: DataFrame, line_limit: int = LINE_LIMIT) -> DataFrame:

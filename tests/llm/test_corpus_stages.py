@@ -86,4 +86,4 @@ def test_looking_up_windows_never_adds_rows(spark):
     texts = spark.range(50).selectExpr("id text_key", "'h' host", "sequence(1, 64) sketch")
     near = line_quality.near_copies(texts, 10)
     plan = near._jdf.queryExecution().optimizedPlan().toString()
-    assert "Join LeftAnti" in plan and "Join Inner" not in plan and near.count() == 50
+    assert "Join LeftSemi" in plan and "Join Inner" not in plan and near.count() == 50
