@@ -6,11 +6,12 @@ length, and until it has met every shard once. Short and long phrases are thus c
 
 These scans count hashes, which take far less room between tasks than the phrases. They only rule phrases out: phrases with one
 hash are counted together, so none is missed. A last scan counts the phrases that are left, and the longest ones, by their
-words.
+words. It has one task per core, and each adds up its phrases over all its texts before it passes them on.
 
-When a phrase reached the threshold is kept in a table of ``SLOTS`` bytes, addressed by a hash. Every task reads this table,
-whose size does not depend on the texts. Two phrases with one slot can start the count of a phrase that never becomes
-frequent, which costs work but no accuracy: each phrase has one starting step, and the last scan counts the phrases themselves.
+When a phrase reached the threshold is kept in a table of ``SLOTS`` bytes, in two slots addressed by a hash. Every task reads
+this table, whose size does not depend on the texts. A phrase whose slots are both filled by others can start the count of a
+phrase that never becomes frequent, which costs work but no accuracy: each phrase has one starting step, and the last scan
+counts the phrases themselves.
 """
 
 from __future__ import annotations
@@ -33,10 +34,11 @@ LEAST = 100
 LONGEST = 5
 SHARDS = 2
 TOP = 2000
-SLOTS = 1 << 23
+SLOTS = 1 << 24
 NEVER = 255  # in the table of slots: the threshold is not reached yet
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 BATCH_ROWS = 50_000  # phrases written out as strings at a time
+HELD_ROWS = 1_000_000  # phrases that a task holds to add up their counts
 
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 # Bytes as they count: A-Z in lower case, tabs as spaces, and punctuation and line ends as breaks between pieces.
@@ -47,6 +49,7 @@ READ_AS[[*b".,;:!?\n\x0b\x0c\r"]] = BREAK
 
 WORD = r"[^\x20\x09.,;:!?\x0A-\x0D]+"
 HASHES = 1 << 40  # a multiple of SLOTS
+SHIFTS = (0, 16)  # the two slots of a phrase are read from its hash at these bits
 HASHED = "key bigint, n bigint"
 COUNTS = "lang string, phrase string, length int, n bigint"
 
@@ -81,7 +84,8 @@ def growing_phrases(
     at = np.arange(len(word))
     started = np.zeros(len(word), np.int64)
     for length in range(1, longest + 1):
-        seen = reached[(mark % np.uint64(SLOTS)).astype(np.int64)]
+        number = (mark % np.uint64(HASHES)).astype(np.int64)
+        seen = np.maximum(*[reached[(number >> shift) % SLOTS] for shift in SHIFTS])
         yield length, at, mark, seen, started
         # Phrases one word longer, where both phrases they hold have reached the threshold.
         ready = np.flatnonzero((at[1:] == at[:-1] + 1) & (seen[1:] != NEVER) & (seen[:-1] != NEVER))
@@ -132,10 +136,39 @@ def count_chunk(texts: pa.Array, langs: pa.Array, reached: np.ndarray, step: int
                 )
 
 
+def added_up(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of ``count_chunk`` with equal phrases added up, holding about ``HELD_ROWS`` phrases at a time.
+
+    If there are more, the rarest leave early and can come again.
+    """
+    held, rows = [], 0
+    for batch in counts:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows > HELD_ROWS:
+            sums = phrase_sums(held)
+            if sums.num_rows > HELD_ROWS // 2:
+                sums = sums.sort_by([("n", "descending")])
+                yield from sums.slice(HELD_ROWS // 4).to_batches(BATCH_ROWS)
+                sums = sums.slice(0, HELD_ROWS // 4)
+            held, rows = sums.to_batches(), sums.num_rows
+    if held:
+        yield from phrase_sums(held).to_batches(BATCH_ROWS)
+
+
+def phrase_sums(counts: list[pa.RecordBatch]) -> pa.Table:
+    names = counts[0].schema.names
+    sums = pa.Table.from_batches(counts).group_by(names[:-1], use_threads=False).aggregate([("n", "sum")])
+    return sums.select([*names[:-1], "n_sum"]).rename_columns(names)
+
+
 def count_texts(texts: DataFrame, count, schema: str, table: Broadcast, step: int, shards: int, longest: int) -> DataFrame:
-    """What ``count`` (``hash_chunk`` or ``count_chunk``) finds in each chunk of ``texts``, not yet added up."""
+    """What ``count`` (``hash_chunk`` or ``count_chunk``) finds in ``texts``, chunk by chunk.
 
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Phrases are added up within each task. Hashes are not: most of them occur once.
+    """
+
+    def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reached = np.frombuffer(zlib.decompress(table.value), np.uint8)
         for batch in batches:
             size = np.cumsum(pc.binary_length(batch.column("text")).to_numpy())
@@ -145,6 +178,11 @@ def count_texts(texts: DataFrame, count, schema: str, table: Broadcast, step: in
                 if chunk.num_rows:
                     yield from count(chunk.column("text"), chunk.column("lang"), reached, step, shards, longest)
 
+    combine = added_up if count is count_chunk else iter
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return combine(count_chunks(batches))
+
     return texts.select("lang", "text").mapInArrow(count_batches, schema)
 
 
@@ -153,7 +191,9 @@ def reached_slots(keys: DataFrame, longest: int) -> tuple[np.ndarray, bool]:
 
     The slots travel as bitmaps, so that at most ``SLOTS`` bits reach the driver.
     """
-    number = F.shiftright("key", 12) % SLOTS + 1  # bitmaps count from 1
+    slots = F.array(*[F.shiftright("key", 12 + shift) % SLOTS for shift in SHIFTS])
+    keys = keys.select("key", F.explode(slots).alias("slot"))
+    number = F.col("slot") + 1  # bitmaps count from 1
     bits = keys.groupBy(F.bitmap_bucket_number(number).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits"), F.min(F.col("key") % 16).alias("length")
     )
@@ -210,7 +250,9 @@ def frequent_phrases(
         step += 1
     remove_work_dirs(counting)
     slots = table()
-    phrases = count_texts(texts, count_chunk, COUNTS, slots, step, shards, longest)
+    # Each task passes on every phrase of its texts, so with more tasks than cores there would only be more to shuffle.
+    texts_by_core = texts.coalesce(spark.sparkContext.defaultParallelism)
+    phrases = count_texts(texts_by_core, count_chunk, COUNTS, slots, step, shards, longest)
     phrases = phrases.groupBy("lang", "phrase").agg(F.min("length").alias("length"), F.sum("n").alias("n"))
     phrases = stored(phrases.filter(F.col("n") >= least), "phrases")
     slots.destroy()

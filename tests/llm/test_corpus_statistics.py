@@ -4,6 +4,7 @@ Texts and vectors are made up for the tests.
 """
 
 import re
+import zlib
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -181,3 +182,40 @@ def test_only_numbers_leave_a_task_until_rare_phrases_are_ruled_out():
     (batch,) = collocations.hash_chunk(texts, langs, never, 0, 2, 4)
     assert batch.schema.types == [pa.int64(), pa.int64()] and sorted(batch.column("n").to_pylist()) == [1, 1, 3]
     assert not list(collocations.count_chunk(texts, langs, never, 2, 2, 5))
+
+
+def test_a_task_passes_on_each_phrase_once(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "CHUNK_BYTES", 100)
+    docs = spark.createDataFrame([("red red blue\n", "en")] * 200, "text string, lang string").coalesce(1)
+    filled = spark.sparkContext.broadcast(zlib.compress(np.zeros(collocations.SLOTS, np.uint8)))
+    counts = collocations.count_texts(docs, collocations.count_chunk, collocations.COUNTS, filled, 2, 2, 5).collect()
+    wanted = {"red": 400, "blue": 200, "red red": 200, "red blue": 200, "red red blue": 200}
+    assert sorted((r.phrase, r.n) for r in counts) == sorted(wanted.items())
+
+
+def test_held_phrases_are_bounded_and_none_is_lost(monkeypatch):
+    monkeypatch.setattr(collocations, "HELD_ROWS", 40)
+    names = ["lang", "phrase", "length", "n"]
+    chunks = [[("en", f"w{k * k % (7 * i + 1)}", 1, k + 1) for k in range(30)] for i in range(20)]
+    batches = [pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], names) for rows in chunks]
+    wanted, found = Counter(), Counter()
+    for rows in chunks:
+        for _, phrase, _, n in rows:
+            wanted[phrase] += n
+    passed = [row for batch in collocations.added_up(iter(batches)) for row in batch.to_pylist()]
+    for row in passed:
+        found[row["phrase"]] += row["n"]
+    assert found == wanted and len(wanted) < len(passed) < 600
+
+
+def test_a_rare_phrase_needs_both_slots_filled_to_be_counted():
+    words, langs = pa.array(["red"]), pa.array(["en"])
+    none = np.zeros(1, np.int64)
+    never = np.full(collocations.SLOTS, collocations.NEVER, np.uint8)
+    (_, _, mark, _, _), *_ = collocations.growing_phrases(words, none, none, langs, none, never, 1)
+    first, second = [(int(mark[0]) % collocations.HASHES >> shift) % collocations.SLOTS for shift in collocations.SHIFTS]
+    for filled, seen in (([first], collocations.NEVER), ([second], collocations.NEVER), ([first, second], 0)):
+        reached = never.copy()
+        reached[filled] = 0
+        (_, _, _, found, _), *_ = collocations.growing_phrases(words, none, none, langs, none, reached, 1)
+        assert found.tolist() == [seen]
