@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitepulse.llm.common import BREAK, SPACE, read_table, split_words, stored, whole_text
+from sitepulse.llm.common import BREAK, SPACE, arrow_batches, read_table, split_words, stored, whole_text
 from sitepulse.session import new_work_dir, remove_work_dirs
 
 LEAST = 100
@@ -36,7 +36,8 @@ SHARDS = 2
 TOP = 2000
 SLOTS = 1 << 24
 NEVER = 255  # in the table of slots: the threshold is not reached yet
-CHUNK_BYTES = 1_000_000
+BATCH_BYTES = 4_000_000  # texts handed to Python at a time
+CHUNK_BYTES = 1_000_000  # texts split into words at a time
 BATCH_ROWS = 50_000  # phrases written out as strings at a time
 HELD_ROWS = 1_000_000  # phrases that a task holds to add up their counts
 
@@ -137,21 +138,22 @@ def count_chunk(texts: pa.Array, langs: pa.Array, reached: np.ndarray, step: int
 
 
 def added_up(counts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The counts of ``count_chunk`` with equal phrases added up, holding about ``HELD_ROWS`` phrases at a time.
+    """The counts of ``count_chunk`` with equal phrases added up, holding fewer than ``HELD_ROWS`` phrases at a time.
 
-    If there are more, the rarest leave early and can come again.
+    If there are more, the rarest leave early and can come again. New counts are added to the held ones before they take much
+    room themselves.
     """
-    held, rows = [], 0
+    held, fresh = [], 0
     for batch in counts:
         held.append(batch)
-        rows += batch.num_rows
-        if rows > HELD_ROWS:
+        fresh += batch.num_rows
+        if fresh > HELD_ROWS // 8:
             sums = phrase_sums(held)
             if sums.num_rows > HELD_ROWS // 2:
                 sums = sums.sort_by([("n", "descending")])
                 yield from sums.slice(HELD_ROWS // 4).to_batches(BATCH_ROWS)
                 sums = sums.slice(0, HELD_ROWS // 4)
-            held, rows = sums.to_batches(), sums.num_rows
+            held, fresh = sums.to_batches(), 0
     if held:
         yield from phrase_sums(held).to_batches(BATCH_ROWS)
 
@@ -239,7 +241,8 @@ def frequent_phrases(
         sums = rows.groupBy("key").agg(F.sum("n").alias("n"), F.sum("before").alias("before"))
         new = (F.col("n") >= least) & (F.col("before") < least)
         complete = F.shiftright("key", 4) % 256 + shards == step + 1
-        totals = stored(sums.filter(new | ~complete), "phrase-totals")
+        with arrow_batches(spark, BATCH_BYTES):
+            totals = stored(sums.filter(new | ~complete), "phrase-totals")
         slots.destroy()
         if counting is not None:
             remove_work_dirs(counting)
@@ -254,7 +257,8 @@ def frequent_phrases(
     texts_by_core = texts.coalesce(spark.sparkContext.defaultParallelism)
     phrases = count_texts(texts_by_core, count_chunk, COUNTS, slots, step, shards, longest)
     phrases = phrases.groupBy("lang", "phrase").agg(F.min("length").alias("length"), F.sum("n").alias("n"))
-    phrases = stored(phrases.filter(F.col("n") >= least), "phrases")
+    with arrow_batches(spark, BATCH_BYTES):
+        phrases = stored(phrases.filter(F.col("n") >= least), "phrases")
     slots.destroy()
     remove_work_dirs(texts)
     return phrases, words

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def arrow_batches(spark: SparkSession, size: int) -> Iterator[None]:
+    """Within this context rows reach Python functions in batches of about ``size`` bytes, and at least one row.
+
+    Otherwise a batch holds a number of rows, and its memory, which is taken several times over, grows with their texts.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def whole_text(column: str = "text") -> Column:
     """The text as a string; a missing text counts as an empty one."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

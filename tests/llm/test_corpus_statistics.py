@@ -219,3 +219,33 @@ def test_a_rare_phrase_needs_both_slots_filled_to_be_counted():
         reached[filled] = 0
         (_, _, _, found, _), *_ = collocations.growing_phrases(words, none, none, langs, none, reached, 1)
         assert found.tolist() == [seen]
+
+
+def test_texts_reach_python_in_batches_of_bounded_size(spark, monkeypatch):
+    def checked(count):
+        def chunk(texts, *rest):
+            assert texts.buffers()[2].size < 40_000
+            yield from count(texts, *rest)
+
+        return chunk
+
+    monkeypatch.setattr(collocations, "BATCH_BYTES", 20_000)
+    for name in ("hash_chunk", "count_chunk"):
+        monkeypatch.setattr(collocations, name, checked(getattr(collocations, name)))
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting, None)
+    docs = spark.createDataFrame([(i, "red blue. " * 200, "en") for i in range(100)], SCHEMA).coalesce(1)
+    phrases, _ = collocations.frequent_phrases(docs)
+    assert {(r.phrase, r.n) for r in phrases.collect()} == {("red", 20_000), ("blue", 20_000), ("red blue", 20_000)}
+    assert spark.conf.get(setting, None) == before
+
+
+def test_new_counts_are_added_up_before_they_fill_a_task(monkeypatch):
+    sizes = []
+    add = collocations.phrase_sums
+    monkeypatch.setattr(collocations, "HELD_ROWS", 80)
+    monkeypatch.setattr(collocations, "phrase_sums", lambda held: sizes.append(sum(b.num_rows for b in held)) or add(held))
+    rows = [("en", f"w{k}", 1, 1) for k in range(10)]
+    batch = pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["lang", "phrase", "length", "n"])
+    found = [row["n"] for part in collocations.added_up(iter([batch] * 20)) for row in part.to_pylist()]
+    assert found == [20] * 10 and max(sizes) <= 40
