@@ -12,8 +12,10 @@ import pytest
 
 from sitepulse.operators import detection, forecast, frames
 from sitepulse.plans import exchange, labels
+from sitepulse.session import materialised
 from sitepulse.sources import files
 from sitepulse.sources.sinks import write_text_files
+from test_plans import plan_text
 
 
 def write(folder, contents):
@@ -44,6 +46,26 @@ def test_ping_layouts_of_providers(spark, scratch):
     assert spark.read.parquet(f"{scratch}/out").where("lat = 8").count() == 2
 
 
+def test_ping_headers_are_read_once(spark, scratch, monkeypatch):
+    write(scratch, {"in/a.csv": "mmsi,lat\n1,2\nmmsi,lat\n1\n\"\",\n1,2\n", "in/none.csv": "\n"})
+    scans, read = [], files.csv_headers
+    monkeypatch.setattr(files, "csv_headers", lambda *args: scans.append(args) or read(*args))
+    report = exchange.unify_ping_layouts(spark, f"{scratch}/in", f"{scratch}/out")
+    assert len(scans) == 1 and "MapInPandas" not in plan_text(report)
+    lacking = ["lon", "speed", "time", "vessel_type"]
+    assert sorted(map(tuple, report.collect())) == [
+        ("a.csv", 4, lacking, 1, 2.0, None, None, 0),
+        ("none.csv", 0, sorted([*lacking, "lat", "mmsi"]), 0, None, None, None, 0),
+    ]
+
+
+def test_lines_are_not_shuffled_to_their_headers(spark, scratch):
+    write(scratch, {"in/a.csv": "mmsi,lat\n1,2\n"})
+    headers = materialised(files.csv_headers(spark, f"{scratch}/in"), "headers")
+    plan = plan_text(files.scan_headed_csv(spark, f"{scratch}/in", headers=headers))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_damaged_annotations_cost_only_themselves(spark, scratch):
     record = {
         "image_name": "é 1.jpg", "annotated_path": "a\\b.jpg", "timestamp": "2025-01-01T10:00:00.000123", "total_detections": 3,
