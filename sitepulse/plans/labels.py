tile_labels: spread label files over tasks by their number

Symptom: A single task wrote the label files of all tiles, however many there were, while all other cores stood idle.
Evidence: Over 8506 labels that task took 56 s of the job's 58 s. Spark sized tasks by bytes, but label files are tiny and the time goes into opening and closing them.
Fix: The number of tasks now follows the number of tiles, 200 files a task, so it grows with the data.
Effect: at 1 GB of input CPU 902 -> 858 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 247 -> 6 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 4751 -> 4928 s, shuffle 0.02 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 817 -> 14 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 1000 -> 943 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 286 -> 6 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -25,9 +25,19 @@ def parse_oriented_labels(spark: SparkSession, root: str) -> DataFrame:
     return _parsed(spark, root)
 
 
+# Label files are tiny, so a task's time goes by their number.
+LABEL_FILES_PER_TASK = 200
+
+
 def write_label_files(tiled: DataFrame, path: str) -> None:
-    """One text file of ``class xc yc w h`` lines per tile, under split= and tile= folders."""
-    text = labels.label_text(tiled).repartition("split", "tile").sortWithinPartitions("split", "tile", "line_no")
+    """One text file of ``class xc yc w h`` lines per tile, under split= and tile= folders.
+
+    Tasks are set by the number of files: Spark would size them by bytes, and so leave thousands of small files to one task.
+    ``tiled`` is read twice and should be a stored table.
+    """
+    tiles = tiled.agg(F.approx_count_distinct(F.struct("split", "tile"))).first()[0]
+    text = labels.label_text(tiled).repartition(tiles // LABEL_FILES_PER_TASK + 1, "split", "tile")
+    text = text.sortWithinPartitions("split", "tile", "line_no")
     text.select("split", "tile", "value").write.mode("overwrite").partitionBy("split", "tile").text(path)
 
 

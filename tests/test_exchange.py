@@ -168,6 +168,28 @@ def test_training_sets_are_written_with_lists_and_report(spark, scratch):
     }
 
 
+def test_label_files_are_spread_over_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(labels, "LABEL_FILES_PER_TASK", 4)
+    columns = "split string, tile string, line_no int, class_id int, xc double, yc double, w double, h double"
+    rows = [("train", f"t{tile}", line, line, 0.5, 0.25, 1.0, 0.0) for tile in range(30) for line in (2, 1)]
+    rows += [("train", "t0", 2, 2, 0.5, 0.25, 1.0, 0.0), (None, "t0", 1, None, 0.5, 0.25, 1.0, None)]
+    labels.write_label_files(spark.createDataFrame(rows, columns), f"{scratch}/files")
+    found = {folder[len(scratch) + 7:]: [n for n in names if n.endswith(".txt")] for folder, _, names in os.walk(f"{scratch}/files")}
+    found = {folder: names for folder, names in found.items() if names}
+    assert len(found) == 31 and all(len(names) == 1 for names in found.values())
+    assert len({names[0].split("-")[1] for names in found.values()}) > 3
+    first, second = "1 0.500000 0.250000 1.000000 0.000000\n", "2 0.500000 0.250000 1.000000 0.000000\n"
+
+    def text(folder):
+        with open(f"{scratch}/files/{folder}/{found[folder][0]}") as f:
+            return f.read()
+
+    assert text("split=train/tile=t0") == first + second + second and text("split=train/tile=t29") == first + second
+    assert text("split=__HIVE_DEFAULT_PARTITION__/tile=t0") == "null 0.500000 0.250000 1.000000 null\n"
+    labels.write_label_files(spark.createDataFrame([], columns), f"{scratch}/none")
+    assert not [name for name in os.listdir(f"{scratch}/none") if name.startswith("split")]
+
+
 def test_tiles_travel_as_fragments(spark):
     pixels = [("i", t, 0, 10 * t, 5, 5 + y, 10 * t + x, 100 * t + 10 * y + x) for t in range(3) for y in range(4) for x in range(6)]
     table = spark.createDataFrame(pixels, "image_id string, tile_row int, tile_col int, x0 int, y0 int, y int, x int, gray int")
